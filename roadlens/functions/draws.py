@@ -25,7 +25,7 @@ def _cols(keys) -> list[Column]:
 def keyed_uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     """Uniform draw in (0, 1), strictly inside both bounds."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), *_cols(keys))
-    return (F.bitwise_and(h, F.lit(_MASK)).cast("double") + F.lit(0.5)) / F.lit(float(1 << _MANTISSA_BITS))
+    return (h.bitwiseAND(F.lit(_MASK)).cast("double") + F.lit(0.5)) / F.lit(float(1 << _MANTISSA_BITS))
 
 
 def keyed_normal(seed: int, purpose: str, *keys: Column | str) -> Column:

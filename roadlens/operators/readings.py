@@ -72,7 +72,12 @@ def with_bucket_volume(df: DataFrame, keys: Iterable[str] = ("segment_id", "buck
     """
     keys = list(keys)
     volumes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(volumes, keys, "inner")
+    renamed = volumes.select(*[F.col(k).alias(f"_v_{k}") for k in keys], name)
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(renamed[f"_v_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(renamed, cond, "inner").drop(*[f"_v_{k}" for k in keys])
 
 
 def root4_features(df: DataFrame) -> DataFrame:

@@ -53,6 +53,8 @@ def rows_of_duck(con, sql, columns):
 
 
 def _same(a, b, rel=1e-9, abs_=1e-9):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
