@@ -106,8 +106,10 @@ def expand_vehicle_rows(volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra:
     ``id`` numbers each ``(segment_id, forecast_day)``'s vehicles 1, 2, ...
     in bucket order: the running volume of earlier buckets (a window over at
     most 96 buckets) plus the position.  Buckets are cut into chunks of
-    ``chunk`` vehicles and the chunks hash-partitioned before expansion, so
-    a bucket holding a large share of all vehicles is expanded by many tasks.
+    ``chunk`` vehicles and the chunks range-partitioned by time before
+    expansion, so a bucket holding a large share of all vehicles is expanded
+    by many tasks, and each task covers few days (few output folders when
+    the rows are written per day).
     """
     extra = list(extra)
     day = Window.partitionBy("segment_id", "forecast_day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +118,7 @@ def expand_vehicle_rows(volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra:
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("volume") - 1) / F.lit(chunk)).cast("long")))
     )
     n = int(volumes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(n, "segment_id", "bucket", "_chunk")
+    spread = chunks.repartitionByRange(n, "forecast_day", "bucket", "segment_id", "_chunk")
     lo = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk), F.col("volume"))
     rows = spread.withColumn("_pos", F.explode(F.sequence(lo, hi)))
