@@ -3,8 +3,10 @@ single-partition window.
 
 A window without ``partitionBy`` (or one partitioned by a day) sends every
 row of the group through one task.  These operators instead split the data
-into ordered ranges, number or rank rows inside each range in parallel, and
-add each range's offset, taken from a small table with one row per range.
+into ordered ranges at approximate quantiles (``Bucketizer``), number or
+rank rows inside each range in parallel, and add each range's offset, taken
+from a small table with one row per range.  Ranges are computed from the
+values themselves, so a retried task lands every row in the same range.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-_LOCAL_MASK = (1 << _LOCAL_BITS) - 1
-
 
 def _ranges(spark_df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -28,42 +27,53 @@ def _ranges(spark_df: DataFrame, requested: int | None) -> int:
     return max(1, int(conf))
 
 
+def _splits(df: DataFrame, column: str, pieces: int, relative_error: float = 1e-3) -> list[float]:
+    """Strictly increasing Bucketizer splits cutting ``column`` into about
+    ``pieces`` ranges of equal row counts (only these numbers reach the
+    driver)."""
+    probs = [i / pieces for i in range(1, pieces)]
+    cuts = df.approxQuantile(column, probs, relative_error) if probs else []
+    inner = sorted({float(c) for c in cuts if c is not None and math.isfinite(c)})
+    return [-math.inf, *inner, math.inf]
+
+
 def gapless_row_number(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
     name: str = "id",
-    ranges: int | None = None,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, 3 ... within each ``partition_by`` group in
     ``order_by`` order, without gaps, like ``row_number()`` but without
     putting a whole group in one task.
 
-    Rows are range-partitioned on ``partition_by + order_by`` and sorted
-    inside each range; each row's position inside its range comes from
-    ``monotonically_increasing_id``.  A small table of ``(range, group)``
-    counts, one row per range a group touches, gives each range's offset
-    within its group.  ``order_by`` must make rows unique inside a group, so
-    recomputing a lost task reproduces the same numbers.
+    The last ordering key (numeric, unique within a group, such as a row id)
+    is cut into ranges at approximate quantiles.  A block is a group, its
+    leading ordering keys and one such range; blocks are small even when one
+    group or one leading key holds a large share of all rows.  Block sizes,
+    prefix-summed per group over the small block table, give each block's
+    offset, and ``row_number`` inside the block adds the rest.  Every step
+    is a function of the data alone, so recomputing a lost task reproduces
+    the same numbers.  Leading ordering keys should be coarse (a bucket
+    time), so the block table stays far smaller than the rows.
     """
-    keys = [*partition_by, *order_by]
-    n = _ranges(df, ranges)
-    indexed = (
-        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_mid", _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)))
+    *lead, tie = order_by
+    splits = _splits(df.select(tie).where(F.col(tie).isNotNull()), tie, _ranges(df, pieces))
+    blocked = Bucketizer(splits=splits, inputCol="_tie_d", outputCol="_block", handleInvalid="keep").transform(
+        df.withColumn("_tie_d", F.col(tie).cast("double"))
     )
-    pieces = indexed.groupBy("_range", *partition_by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    block_keys = [*partition_by, *lead, "_block"]
+    sizes = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"))
+    prior = Window.partitionBy(*partition_by).orderBy(*[F.col(k).asc_nulls_first() for k in [*lead, "_block"]]).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = indexed.join(offsets, ["_range", *partition_by], "inner") if partition_by else indexed.join(offsets, ["_range"])
-    return joined.withColumn(
-        name, F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)
-    ).drop("_mid", "_range", "_local", "_n", "_first", "_offset")
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0))).drop("_n")
+    within = Window.partitionBy(*block_keys).orderBy(F.col(tie).asc_nulls_first())
+    joined = blocked.join(offsets, [blocked[k].eqNullSafe(offsets[k]) for k in block_keys], "inner")
+    for k in block_keys:
+        joined = joined.drop(offsets[k])
+    return joined.withColumn(name, F.col("_offset") + F.row_number().over(within)).drop("_block", "_offset", "_tie_d")
 
 
 def value_ranks(df: DataFrame, value: str, ranges: int | None = None, relative_error: float = 1e-3) -> DataFrame:
