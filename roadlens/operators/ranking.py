@@ -116,24 +116,66 @@ class NoQualifyingValue(ValueError):
     """Raised when no value reaches the requested percent rank."""
 
 
+def order_statistic(df: DataFrame, value: str, r: int, n: int, collect_limit: int = 100_000, accuracy: int = 10_000) -> tuple[float, float | None]:
+    """The ``r``-th smallest non-null ``value`` (1-based) of ``n``, and the
+    smallest value strictly above it (None when there is none).
+
+    Distributed selection: a mergeable quantile sketch brackets the answer,
+    exact counts confirm the bracket, and once a bracket holds at most
+    ``collect_limit`` rows its values are sorted on the driver.  Each round
+    is two aggregates without a shuffle of rows and shrinks the bracket by
+    a factor of about ``accuracy / 6``.
+    """
+    col = F.col(value)
+    lo = hi = None
+    below, size, margin = 0, n, 3.0 / accuracy
+    while size > collect_limit:
+        sub = df if lo is None else df.where(col.between(lo, hi))
+        q = (r - below) / size
+        probs = [max(0.0, q - margin), min(1.0, q + margin)]
+        a, b = sub.agg(F.percentile_approx(value, F.array(*[F.lit(x) for x in probs]), F.lit(accuracy))).first()[0]
+        c = sub.agg(F.count(F.when(col < a, 1)).alias("lt"), F.count(F.when(col <= b, 1)).alias("le")).first()
+        if below + c["lt"] < r <= below + c["le"] and c["le"] - c["lt"] < size:
+            below, lo, hi, size = below + c["lt"], a, b, c["le"] - c["lt"]
+            margin = 3.0 / accuracy
+        elif margin >= 1.0:
+            break
+        else:
+            margin = min(1.0, margin * 8)
+    sub = df if lo is None else df.where(col.between(lo, hi))
+    values = sorted(row[0] for row in sub.select(value).collect())
+    x_r = values[r - below - 1]
+    above = next((v for v in values[r - below :] if v > x_r), None)
+    if above is None:
+        above = df.where(col > F.lit(x_r)).agg(F.min(value)).first()[0]
+    return x_r, above
+
+
 def rank_threshold(df: DataFrame, value: str, p: float) -> tuple[float, int]:
     """Smallest ``value`` whose percent rank is at least ``p``, and the row
-    count ``n``.  Exact: ``r = ceil(p x (n - 1))`` in rational arithmetic; the
-    threshold is the smallest value with at least ``r`` rows strictly below
-    it.  Raises :class:`NoQualifyingValue` when none qualifies."""
-    ranks = value_ranks(df, value)
-    n = ranks.agg(F.sum("rows")).first()[0] or 0
+    count ``n``.  Exact: with ``r = ceil(p x (n - 1))`` in rational
+    arithmetic, the threshold is the smallest value with at least ``r`` rows
+    strictly below it, which is the smallest value above the ``r``-th
+    smallest.  Raises :class:`NoQualifyingValue` when none qualifies."""
+    clean = df.select(value).where(F.col(value).isNotNull() & ~F.isnan(value))
+    stats = clean.agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo")).first()
+    n = int(stats["n"])
     if n == 0:
         raise NoQualifyingValue(f"no rows with a {value} to rank")
+    target = Fraction(str(p))
     if n == 1:
-        if Fraction(str(p)) <= 0:
-            return ranks.agg(F.min(value)).first()[0], 1
+        if target <= 0:
+            return float(stats["lo"]), 1
         raise NoQualifyingValue(f"a single {value} has percent rank 0, below p = {p}")
-    r = math.ceil(Fraction(str(p)) * (n - 1))
-    found = ranks.where(F.col("below") >= r).agg(F.min(value)).first()[0]
-    if found is None:
+    r = math.ceil(target * (n - 1))
+    if r <= 0:
+        return float(stats["lo"]), n
+    if r > n - 1:
+        raise NoQualifyingValue(f"no {value} reaches percent rank {p} over {n} rows")
+    _, above = order_statistic(clean, value, r, n)
+    if above is None:
         raise NoQualifyingValue(f"no {value} reaches percent rank {p} over {n} rows")
-    return float(found), int(n)
+    return float(above), n
 
 
 def approx_rank_threshold(df: DataFrame, value: str, p: float, rank_error: float) -> tuple[float, int]:

@@ -21,8 +21,10 @@ from roadlens.functions.timecols import cyclic_cos, cyclic_sin, shard_time, slot
 def distinct_readings(readings: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per ``reading_id`` over ``columns``.
 
-    The dedup is a hash aggregate on ``reading_id`` with map-side partial
-    aggregation, so a much-repeated reading collapses before the shuffle.
+    Only the needed columns are projected first, so the long diagnostic text
+    never reaches the shuffle.  The shuffle is keyed by ``reading_id`` alone
+    (evenly spread however skewed segments or buckets are), and map-side
+    partial deduplication collapses a much-repeated reading before it.
     """
     cols = ["reading_id"] + [c for c in columns if c != "reading_id"]
     return readings.select(*cols).dropDuplicates(["reading_id"])

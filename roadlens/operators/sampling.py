@@ -24,9 +24,12 @@ from roadlens.config import (
 from roadlens.functions.draws import keyed_normal, keyed_uniform
 from roadlens.functions.timecols import bucket_at_slot, weekday_flag
 
-# Volume draws are redrawn while negative; this many keyed attempts leave a
-# chance below 2^-64 that a cell with a non-negative mean finds none (it then
-# gets 0).
+# Volume draws are redrawn while negative.  Each attempt fails with chance
+# below 1/2 when the mean is not negative.  The first FIRST_ATTEMPTS draws
+# are one short-circuit expression; the rare cells where all fail are
+# resolved by exploding the remaining attempts, up to VOLUME_ATTEMPTS in all,
+# which leaves a chance below 2^-64 that a cell finds none (it then gets 0).
+FIRST_ATTEMPTS = 4
 VOLUME_ATTEMPTS = 64
 # Vehicles per generated chunk when expanding bucket volumes into rows, so a
 # very busy bucket is spread over many tasks.
@@ -79,24 +82,36 @@ def sample_volume(cells: DataFrame, profile: DataFrame, seed: int, keys: Sequenc
     """Draw each cell's vehicle count from its slot's volume profile
     (``mean_volume``, ``stddev_volume`` per ``segment_id, slot``).
 
-    A normal draw truncated toward zero, redrawn while negative: the first of
-    a fixed sequence of keyed draws above -1.  A null deviation gives
+    A normal draw truncated toward zero, redrawn while negative: the first
+    of a fixed sequence of keyed draws above -1.  A null deviation gives
     ``floor(mean)``; a cell without a profile gets 0.
     """
     prof = profile.select("segment_id", "slot", F.col("mean_volume").alias("_m"), F.col("stddev_volume").alias("_s"))
     joined = cells.join(prof, ["segment_id", "slot"], "left")
     key_cols = [F.col(k) for k in keys]
-    attempts = F.transform(
-        F.sequence(F.lit(0), F.lit(VOLUME_ATTEMPTS - 1)),
-        lambda i: F.col("_m") + F.col("_s") * keyed_normal(seed, "volume", *key_cols, i),
+
+    def draw(attempt: Column) -> Column:
+        return F.col("_m") + F.col("_s") * keyed_normal(seed, "volume", *key_cols, attempt)
+
+    first = F.coalesce(*[F.when(draw(F.lit(i)) > F.lit(-1.0), draw(F.lit(i))) for i in range(FIRST_ATTEMPTS)])
+    fixed = F.when(F.col("_m").isNull(), F.lit(0)).when(F.col("_s").isNull() | (F.col("_s") == 0), _trunc_nonneg(F.col("_m")))
+    staged = joined.withColumn("_fixed", fixed).withColumn("_x", F.when(F.col("_fixed").isNull(), first))
+    settled = staged.where(F.col("_fixed").isNotNull() | F.col("_x").isNotNull()).withColumn(
+        "volume", F.coalesce(F.col("_fixed"), _trunc_nonneg(F.col("_x")))
+    )
+    cell_cols = [c for c in staged.columns if c not in ("_fixed", "_x")]
+    pending = staged.where(F.col("_fixed").isNull() & F.col("_x").isNull()).select(*cell_cols)
+    tries = pending.withColumn("_try", F.explode(F.sequence(F.lit(FIRST_ATTEMPTS), F.lit(VOLUME_ATTEMPTS - 1)))).withColumn(
+        "_x", draw(F.col("_try"))
     )
-    first_valid = F.filter(attempts, lambda x: x > F.lit(-1.0))[0]
-    volume = (
-        F.when(F.col("_m").isNull(), F.lit(0))
-        .when(F.col("_s").isNull() | (F.col("_s") == 0), _trunc_nonneg(F.col("_m")))
-        .otherwise(F.coalesce(_trunc_nonneg(first_valid), F.lit(0)))
+    ok = F.col("_x") > F.lit(-1.0)
+    resolved = tries.groupBy(*cell_cols).agg(F.min_by(F.when(ok, F.col("_x")), F.when(ok, F.col("_try"))).alias("_x")).withColumn(
+        "volume", F.coalesce(_trunc_nonneg(F.col("_x")), F.lit(0))
     )
-    return joined.withColumn("volume", volume.cast("long")).drop("_m", "_s")
+    out_cols = [*cell_cols, "volume"]
+    return settled.select(*out_cols).unionByName(resolved.select(*out_cols)).withColumn(
+        "volume", F.col("volume").cast("long")
+    ).drop("_m", "_s")
 
 
 def expand_vehicle_rows(volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra: Sequence[str] = ()) -> DataFrame:

@@ -44,6 +44,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that a job scans several times to the shared work folder
+    and read it back: later passes read compact columnar files (with column
+    pruning) instead of recomputing the lineage, and a lost executor costs a
+    re-read, not a recomputation."""
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

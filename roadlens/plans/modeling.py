@@ -47,7 +47,7 @@ from roadlens.operators.models import (
 from roadlens.operators.ranking import approx_rank_threshold, percent_rank, rank_threshold
 from roadlens.operators.readings import with_bucket_volume
 from roadlens.operators.regimes import assign_regimes, fit_regimes, label_with_centres
-from roadlens.plans.common import readings, work_dir
+from roadlens.plans.common import materialize, readings, work_dir
 
 _USABLE_CTE = """
 u AS (SELECT DISTINCT reading_id, segment_id, shard_name, vehicle_type, velocity, accident FROM sensor_readings WHERE velocity > 0),
@@ -220,7 +220,7 @@ def _one_row(spark: SparkSession, p: float, n: int, t: float) -> DataFrame:
 def travel_time_threshold(spark: SparkSession, root: str, p: float = THRESHOLD_RANK) -> DataFrame:
     """The exact travel-time threshold at percent rank ``p``: one row with
     ``p``, the usable row count and the threshold."""
-    t, n = _threshold(usable(spark, root), p)
+    t, n = _threshold(materialize(usable(spark, root).select("travel_time"), "travel_times"), p)
     return _one_row(spark, p, n, t)
 
 
@@ -242,7 +242,7 @@ def approx_travel_time_threshold(
 def threshold_split(spark: SparkSession, root: str) -> DataFrame:
     """Each usable reading routed to the primary (slower, above the
     threshold) or secondary velocity model."""
-    u = usable(spark, root)
+    u = materialize(usable(spark, root).select("reading_id", "travel_time"), "travel_times")
     t, _ = _threshold(u)
     return u.select(
         "reading_id",
@@ -276,7 +276,7 @@ def kmeans_regimes(spark: SparkSession, root: str) -> DataFrame:
     """Three traffic regimes learned by k-means on (velocity, travel time),
     numbered by ascending speed; the fitted centres are written beside the
     labels for scoring new rows."""
-    u = usable(spark, root).select("reading_id", "velocity", "travel_time")
+    u = materialize(usable(spark, root).select("reading_id", "velocity", "travel_time"), "regime_points")
     centres = fit_regimes(u)
     out = work_dir(spark, "regime_centres")
     spark.createDataFrame(
@@ -357,7 +357,9 @@ def predict_velocity(df: DataFrame, threshold: float, primary=GIVEN_PRIMARY_MODE
 
 
 def _velocity_inputs(spark: SparkSession, root: str, centres=DEFAULT_CENTRES) -> DataFrame:
-    return model_features(assign_regimes(usable(spark, root), centres))
+    """Usable readings with regimes and velocity-model features, written
+    once: the threshold, fits and predictions all scan them."""
+    return materialize(model_features(assign_regimes(materialize(usable(spark, root), "usable"), centres)), "velocity_inputs")
 
 
 def velocity_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -495,13 +497,16 @@ def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:
     model-quality table under ``out_root``, and return the fitted
     parameters.
 
-    The usable readings are written once as a feature table; every fit and
-    profile reads that table, so a lost executor recomputes from files.
+    Readings are deduplicated once and written; the labelled feature table is
+    written once too.  Every fit and profile scans those files, so passes
+    are cheap and a lost executor re-reads files instead of recomputing.
     """
     out_root = out_root.rstrip("/")
-    base = usable(spark, root, ["accident"])
-    base.write.mode("overwrite").parquet(f"{out_root}/usable")
-    u = spark.read.parquet(f"{out_root}/usable")
+    readings(spark, root, ["segment_id", "shard_name", "velocity", "accident"]).write.mode("overwrite").parquet(f"{out_root}/readings")
+    once = spark.read.parquet(f"{out_root}/readings")
+    u = once.where(F.col("velocity") > 0).withColumns(
+        {"travel_time": F.lit(300.0) / F.col("velocity"), "slot": slot_of("bucket")}
+    ).withColumns({"interval_cos": cyclic_cos("slot"), "interval_sin": cyclic_sin("slot")})
 
     centres = fit_regimes(u.select("velocity", "travel_time"))
     labelled = label_with_centres(u, centres)
@@ -522,9 +527,9 @@ def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:
     metrics = metrics_rows(spark, sil, confusion_metrics(scored), error_metrics(predicted))
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/model_metrics")
 
-    profiles.volume_distribution(
-        readings(spark, root, ["segment_id", "shard_name"]).where(F.col("bucket").isNotNull()), ["segment_id"]
-    ).write.mode("overwrite").parquet(f"{out_root}/volume_profile")
+    profiles.volume_distribution(once.where(F.col("bucket").isNotNull()), ["segment_id"]).write.mode("overwrite").parquet(
+        f"{out_root}/volume_profile"
+    )
     profiles.regime_slot_shares(feats, ["segment_id", "slot"], share_name="share").write.mode("overwrite").parquet(
         f"{out_root}/regime_profile"
     )
