@@ -37,12 +37,18 @@ def _splits(df: DataFrame, column: str, pieces: int, relative_error: float = 1e-
     return [-math.inf, *inner, math.inf]
 
 
+def tie_splits(df: DataFrame, tie: str, pieces: int | None = None) -> list[float]:
+    """Quantile ranges of a tiebreak key for :func:`gapless_row_number`."""
+    return _splits(df.select(tie).where(F.col(tie).isNotNull()), tie, _ranges(df, pieces))
+
+
 def gapless_row_number(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
     name: str = "id",
     pieces: int | None = None,
+    splits: Sequence[float] | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, 3 ... within each ``partition_by`` group in
     ``order_by`` order, without gaps, like ``row_number()`` but without
@@ -56,11 +62,14 @@ def gapless_row_number(
     offset, and ``row_number`` inside the block adds the rest.  Every step
     is a function of the data alone, so recomputing a lost task reproduces
     the same numbers.  Leading ordering keys should be coarse (a bucket
-    time), so the block table stays far smaller than the rows.
+    time), so the block table stays far smaller than the rows.  ``splits``
+    (from :func:`tie_splits`) may be passed in to reuse one set of ranges
+    across several calls.
     """
     *lead, tie = order_by
-    splits = _splits(df.select(tie).where(F.col(tie).isNotNull()), tie, _ranges(df, pieces))
-    blocked = Bucketizer(splits=splits, inputCol="_tie_d", outputCol="_block", handleInvalid="keep").transform(
+    if splits is None:
+        splits = tie_splits(df, tie, pieces)
+    blocked = Bucketizer(splits=list(splits), inputCol="_tie_d", outputCol="_block", handleInvalid="keep").transform(
         df.withColumn("_tie_d", F.col(tie).cast("double"))
     )
     block_keys = [*partition_by, *lead, "_block"]

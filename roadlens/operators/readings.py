@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.measures import root4, travel_time
@@ -18,16 +18,21 @@ from roadlens.functions.text import clean_vehicle_type
 from roadlens.functions.timecols import cyclic_cos, cyclic_sin, shard_time, slot_of, weekday_flag
 
 
-def distinct_readings(readings: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row per ``reading_id`` over ``columns``.
+def distinct_readings(readings: DataFrame, columns: Iterable[str], where: Column | None = None) -> DataFrame:
+    """One row per ``reading_id`` over ``columns``, optionally only readings
+    satisfying ``where``.
 
-    Only the needed columns are projected first, so the long diagnostic text
-    never reaches the shuffle.  The shuffle is keyed by ``reading_id`` alone
-    (evenly spread however skewed segments or buckets are), and map-side
-    partial deduplication collapses a much-repeated reading before it.
+    Copies of a reading are whole-row repeats, so a row predicate holds for
+    all copies or none and can run before deduplication: it reaches the
+    Parquet scan as a pushed filter and shrinks the shuffle.  Only the needed
+    columns are projected, so the long diagnostic text never reaches the
+    shuffle.  The shuffle is keyed by ``reading_id`` alone (evenly spread
+    however skewed segments or buckets are), and map-side partial
+    deduplication collapses a much-repeated reading before it.
     """
     cols = ["reading_id"] + [c for c in columns if c != "reading_id"]
-    return readings.select(*cols).dropDuplicates(["reading_id"])
+    source = readings if where is None else readings.where(where)
+    return source.select(*cols).dropDuplicates(["reading_id"])
 
 
 def with_bucket(readings: DataFrame, name: str = "bucket") -> DataFrame:
@@ -43,11 +48,7 @@ def usable_readings(readings: DataFrame, columns: Iterable[str] = ()) -> DataFra
     """Readings once per ``reading_id`` with velocity above 0, plus
     ``travel_time = 300 / velocity``."""
     cols = list(dict.fromkeys(["velocity", *columns]))
-    return (
-        distinct_readings(readings, cols)
-        .where(F.col("velocity") > 0)
-        .withColumn("travel_time", travel_time("velocity"))
-    )
+    return distinct_readings(readings, cols, F.col("velocity") > 0).withColumn("travel_time", travel_time("velocity"))
 
 
 def clean_types(df: DataFrame, column: str = "vehicle_type") -> DataFrame:

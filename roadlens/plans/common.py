@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.readings import distinct_readings
@@ -15,10 +15,12 @@ from roadlens.sources.tables import read_table
 from roadlens.functions.timecols import shard_time, slot_of
 
 
-def readings(spark: SparkSession, root: str, columns) -> DataFrame:
-    """Readings once per ``reading_id`` over ``columns``, with ``bucket``,
-    the time named by ``shard_name``, when ``shard_name`` is among them."""
-    df = distinct_readings(read_table(spark, root, "sensor_readings"), columns)
+def readings(spark: SparkSession, root: str, columns, where: Column | None = None) -> DataFrame:
+    """Readings once per ``reading_id`` over ``columns`` (only those
+    satisfying the row predicate ``where``, applied before deduplication),
+    with ``bucket``, the time named by ``shard_name``, when ``shard_name`` is
+    among them."""
+    df = distinct_readings(read_table(spark, root, "sensor_readings"), columns, where)
     if "shard_name" in columns:
         df = df.withColumn("bucket", shard_time("shard_name"))
     return df

@@ -40,8 +40,8 @@ def _rate(accidents, vehicles):
 def accident_details(spark: SparkSession, root: str) -> DataFrame:
     """Readings involved in accidents, with their bucket time, speed and
     cleaned vehicle type."""
-    r = readings(spark, root, ["segment_id", "shard_name", "velocity", "vehicle_type", "accident"])
-    return r.where(F.col("accident") == 1).select(
+    r = readings(spark, root, ["segment_id", "shard_name", "velocity", "vehicle_type"], F.col("accident") == 1)
+    return r.select(
         "reading_id", "segment_id", F.col("bucket").alias("datetime"), "velocity", clean_vehicle_type("vehicle_type").alias("vehicle_type")
     )
 
@@ -57,9 +57,9 @@ FROM rb WHERE accident = 1
 def accident_hour_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Accident buckets per segment and hour of day, every hour of every known
     segment included (0 when none)."""
-    r = readings(spark, root, ["segment_id", "shard_name", "accident"])
+    r = readings(spark, root, ["segment_id", "shard_name"], F.col("accident") == 1)
     hits = (
-        r.where((F.col("accident") == 1) & F.col("bucket").isNotNull())
+        r.where(F.col("bucket").isNotNull())
         .select("segment_id", "bucket")
         .distinct()
         .groupBy("segment_id", F.hour("bucket").alias("hour"))
@@ -162,8 +162,8 @@ FROM v LEFT JOIN road_segments s USING (segment_id)
 def event_time_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Each timed reading's pass time floored to the 15-minute grid, beside
     the bucket of the shard it was stored in."""
-    r = readings(spark, root, ["shard_name", "passed_at"])
-    return r.where(F.col("passed_at").isNotNull()).select(
+    r = readings(spark, root, ["shard_name", "passed_at"], F.col("passed_at").isNotNull())
+    return r.select(
         "reading_id",
         "passed_at",
         floor_to_bucket("passed_at").alias("event_bucket"),
@@ -425,7 +425,7 @@ GROUP BY t.segment_id, t.day_type, p.period
 def speed_band_risk(spark: SparkSession, root: str) -> DataFrame:
     """Per speed band: readings, observed accidents and the accidents the
     band's reference risk expects."""
-    r = readings(spark, root, ["velocity", "accident"]).where(F.col("velocity") > 0)
+    r = readings(spark, root, ["velocity", "accident"], F.col("velocity") > 0)
     return band_risk(r)
 
 
@@ -450,10 +450,9 @@ def vehicle_type_encoding_by_bucket(spark: SparkSession, root: str) -> DataFrame
     Codes are computed on the distinct ``(segment, bucket, type)`` table,
     whose groups hold a handful of types, then joined back to the readings.
     """
-    r = readings(spark, root, ["segment_id", "shard_name", "vehicle_type"]).withColumn(
+    r = readings(spark, root, ["segment_id", "shard_name", "vehicle_type"], F.col("vehicle_type").isNotNull()).withColumn(
         "vehicle_type", clean_vehicle_type("vehicle_type")
     )
-    r = r.where(F.col("vehicle_type").isNotNull())
     types = r.select("segment_id", "bucket", "vehicle_type").distinct()
     w = Window.partitionBy("segment_id", "bucket").orderBy("vehicle_type")
     codes = types.withColumn("bucket_encoding", (F.dense_rank().over(w) - 1).cast("int"))
@@ -474,10 +473,10 @@ FROM c WHERE vehicle_type IS NOT NULL
 def time_of_day_summary(spark: SparkSession, root: str) -> DataFrame:
     """Speed and travel-time profile per segment, slot and vehicle type over
     all days."""
-    r = readings(spark, root, ["segment_id", "shard_name", "velocity", "vehicle_type"])
+    usable = (F.col("velocity") > 0) & F.col("vehicle_type").isNotNull()
+    r = readings(spark, root, ["segment_id", "shard_name", "velocity", "vehicle_type"], usable)
     r = (
-        r.where(F.col("velocity") > 0)
-        .withColumn("travel_time", travel_time("velocity"))
+        r.withColumn("travel_time", travel_time("velocity"))
         .withColumn("vehicle_type", clean_vehicle_type("vehicle_type"))
         .where(F.col("vehicle_type").isNotNull())
         .withColumn("slot", slot_of("bucket"))

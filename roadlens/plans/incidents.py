@@ -35,7 +35,7 @@ def incident_slowdown_report(spark: SparkSession, root: str) -> DataFrame:
     """Per segment and capacity factor (1 for unaffected buckets): buckets,
     readings, mean speed and mean volume.  Readings are aggregated to
     buckets before the affected-bucket table is joined."""
-    r = readings(spark, root, ["segment_id", "shard_name", "velocity"]).where(F.col("velocity") > 0)
+    r = readings(spark, root, ["segment_id", "shard_name", "velocity"], F.col("velocity") > 0)
     per_bucket = r.groupBy("segment_id", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("velocity").alias("sv"))
     affected = impact(read_table(spark, root, "incidents")).select("segment_id", "bucket", "capacity_factor")
     tagged = per_bucket.join(affected, ["segment_id", "bucket"], "left").withColumn(

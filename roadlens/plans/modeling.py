@@ -79,7 +79,7 @@ thr AS (SELECT min(travel_time) AS t, (SELECT count(*) FROM uf) AS n FROM pr WHE
 def usable(spark: SparkSession, root: str, extra=()) -> DataFrame:
     """Usable readings with bucket, slot and its cyclic encoding."""
     cols = list(dict.fromkeys(["segment_id", "shard_name", "velocity", *extra]))
-    r = readings(spark, root, cols).where(F.col("velocity") > 0)
+    r = readings(spark, root, cols, F.col("velocity") > 0)
     return r.withColumns(
         {
             "travel_time": F.lit(300.0) / F.col("velocity"),
