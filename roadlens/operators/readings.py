@@ -87,3 +87,29 @@ def root4_features(df: DataFrame) -> DataFrame:
     return df.withColumn("root4_velocity", root4("velocity")).withColumn(
         "root4_travel_time", root4("travel_time")
     )
+
+
+def speeders(df: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Rows at or above the speeding threshold (70 mph by default)."""
+    from roadlens.config import SPEEDER_MPH
+
+    return df.where(F.col("velocity") >= F.lit(float(SPEEDER_MPH if threshold is None else threshold)))
+
+
+def cast_schema(df: DataFrame, category: str, narrow: bool = False) -> DataFrame:
+    """Type a text-typed observation or forecast table: ``id``, the category
+    column (``vehicle_encoding`` or ``cluster_num``) and ``accident`` as
+    integers, velocity and travel time as doubles (``narrow`` gives 32-bit
+    floats).  Values that do not parse become null."""
+    measure = "float" if narrow else "double"
+    casts = {c: F.col(c).try_cast("int") for c in ("id", category, "accident") if c in df.columns}
+    casts.update({c: F.col(c).try_cast(measure) for c in ("velocity", "travel_time") if c in df.columns})
+    return df.withColumns(casts)
+
+
+def drop_invalid_features(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Rows whose model features are all present and not NaN."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return df.where(cond)
