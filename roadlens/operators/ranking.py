@@ -89,9 +89,10 @@ def value_ranks(df: DataFrame, value: str, ranges: int | None = None, relative_e
     """One row per distinct non-null ``value``: its row count ``rows`` and
     ``below``, the number of rows with a strictly smaller value.
 
-    Distinct values are split into ranges at approximate quantiles (a few
-    hundred numbers reach the driver); a window inside each range and one
-    offset per range give exact counts.  Ties collapse to one row before any
+    Distinct values are split into ranges at approximate quantiles; a window
+    inside each range and one offset per range give exact counts.  Only the
+    range bounds and per-range totals (a few numbers per range) reach the
+    driver.  Ties collapse to one row before any
     shuffle, so a value held by a third of the rows costs nothing extra.
     """
     counts = df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
@@ -103,12 +104,13 @@ def value_ranks(df: DataFrame, value: str, ranges: int | None = None, relative_e
     bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep").transform(counts)
     inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("_below_in_range", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
-    totals = bucketed.groupBy("_range").agg(F.sum("rows").alias("_range_rows"))
-    prior = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_range_rows").over(prior), F.lit(0)))
-    return within.join(F.broadcast(offsets.select("_range", "_offset")), "_range").select(
-        value, "rows", (F.col("_offset") + F.col("_below_in_range")).alias("below")
-    )
+    totals = {int(r["_range"]): int(r["n"]) for r in bucketed.groupBy("_range").agg(F.sum("rows").alias("n")).collect()}
+    offsets, running = [], 0
+    for k in range(len(splits) - 1):
+        offsets.append(running)
+        running += totals.get(k, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range").cast("int") + 1)
+    return within.select(value, "rows", (offset + F.col("_below_in_range")).alias("below"))
 
 
 def percent_rank(df: DataFrame, value: str, name: str = "percent_rank") -> DataFrame:
