@@ -513,3 +513,57 @@ SELECT segment_id, (hour(bucket) * 4 + minute(bucket) // 15)::INT AS slot,
        count(*) AS count, avg(v) AS mean_volume, stddev_samp(v) AS stddev_volume
 FROM v GROUP BY segment_id, slot, interval_cos, interval_sin
 """
+
+
+def weekday_slot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic per segment, day type (weekday Monday-Friday, or weekend) and
+    slot, kept apart because pooling both blurs rush hours: the catalog days
+    of that type, readings, mean bucket volume over those days (a day with
+    no reading counts as 0), mean speed of readings above 0 and the speeding
+    percentage."""
+    from roadlens.operators.rules import day_type
+
+    shards = valid_shards(read_table(spark, root, "shard_tables"))
+    days = (
+        shards.select("day")
+        .distinct()
+        .groupBy(day_type(F.col("day").cast("timestamp_ntz")).alias("day_type"))
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    r = readings(spark, root, ["segment_id", "shard_name", "velocity"])
+    per_slot = (
+        r.where(F.col("bucket").isNotNull())
+        .groupBy("segment_id", day_type("bucket").alias("day_type"), slot_of("bucket").alias("slot"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg(F.when(F.col("velocity") > 0, F.col("velocity"))).alias("mean_velocity"),
+            profiles.count_if(F.col("velocity") >= SPEEDER_MPH).alias("speeders"),
+        )
+    )
+    out = per_slot.join(F.broadcast(days), "day_type", "left")
+    return out.select(
+        "segment_id",
+        "day_type",
+        "slot",
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+        "readings",
+        F.when(F.col("days") > 0, F.col("readings") / F.col("days")).alias("mean_volume"),
+        "mean_velocity",
+        (F.lit(100.0) * F.col("speeders") / F.col("readings")).alias("speeding_pct"),
+    )
+
+
+WEEKDAY_SLOT_PROFILE_SQL = f"""
+WITH {_READINGS_CTE}, {_VALID_SHARDS_CTE},
+d AS (SELECT CASE WHEN isodow(day) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type, count(*) AS days
+      FROM (SELECT DISTINCT shard_time::DATE AS day FROM vs) GROUP BY ALL),
+p AS (SELECT segment_id, CASE WHEN isodow(bucket) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+             (hour(bucket) * 4 + minute(bucket) // 15)::INT AS slot, count(*) AS readings,
+             avg(velocity) FILTER (WHERE velocity > 0) AS mean_velocity,
+             count(*) FILTER (WHERE velocity >= 70) AS speeders
+      FROM rb WHERE bucket IS NOT NULL GROUP BY ALL)
+SELECT p.segment_id, p.day_type, p.slot, coalesce(d.days, 0)::BIGINT AS days, p.readings,
+       CASE WHEN d.days > 0 THEN p.readings / d.days END AS mean_volume, p.mean_velocity,
+       100.0 * p.speeders / p.readings AS speeding_pct
+FROM p LEFT JOIN d USING (day_type)
+"""

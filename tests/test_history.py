@@ -24,6 +24,7 @@ CASES = [
     ("vehicle_type_encoding_by_bucket", history.VEHICLE_TYPE_ENCODING_BY_BUCKET_SQL),
     ("time_of_day_summary", history.TIME_OF_DAY_SUMMARY_SQL),
     ("volume_distribution", history.VOLUME_DISTRIBUTION_SQL),
+    ("weekday_slot_profile", history.WEEKDAY_SLOT_PROFILE_SQL),
 ]
 
 
