@@ -78,11 +78,6 @@ def _lloyd_means(df: DataFrame, centres: Centres, x: str, y: str) -> dict[int, t
     return {r["_c"]: (r["mx"], r["my"], r["n"]) for r in rows}
 
 
-def _log_fit(model) -> None:
-    import logging
-    logging.getLogger(__name__).info("k-means: %s iterations", model.summary.numIter if model.hasSummary else "?")
-
-
 def fit_regimes(
     df: DataFrame,
     k: int = REGIMES,
@@ -106,7 +101,6 @@ def fit_regimes(
     try:
         features = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(points)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features").fit(features)
-        _log_fit(model)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         for _ in range(polish_rounds):
             means = _lloyd_means(points, centres, x, y)

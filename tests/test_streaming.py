@@ -8,7 +8,6 @@ import datetime as dt
 import pytest
 
 from roadlens.plans import streams
-from roadlens.sources.tables import SENSOR_READINGS
 from roadlens.streaming import feeds
 from tests.oracle import assert_same_rows, duck
 
