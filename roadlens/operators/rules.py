@@ -116,6 +116,25 @@ def closure_factor(lanes_open: Column | str) -> Column:
     return F.when(lanes == 0, F.lit(FULL_CLOSURE_LANES / LANES)).otherwise(lanes.cast("double") / F.lit(float(LANES)))
 
 
+def incident_steps(incidents: DataFrame) -> DataFrame:
+    """One row per incident and affected bucket: ``incident_id, segment_id,
+    lanes_open, step, bucket``, where step 1 is the bucket after the one
+    the incident was reported in.  Incidents are taken once per id, with
+    known lanes and duration."""
+    once = incidents.select("incident_id", "segment_id", "reported_at", "lanes_open", "duration_minutes").dropDuplicates(
+        ["incident_id"]
+    )
+    valid = once.where(F.col("lanes_open").isNotNull() & F.col("duration_minutes").isNotNull()).withColumn(
+        "_steps", F.floor(F.col("duration_minutes") / BUCKET_MINUTES).cast("int")
+    )
+    return (
+        valid.where(F.col("_steps") >= 1)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("_steps"))))
+        .withColumn("bucket", F.timestamp_add("MINUTE", F.col("step") * BUCKET_MINUTES, floor_to_bucket("reported_at")))
+        .select("incident_id", "segment_id", "lanes_open", "step", "bucket")
+    )
+
+
 def incident_impact(incidents: DataFrame) -> DataFrame:
     """One row per ``(segment_id, bucket)`` affected by an incident: the
     smallest capacity factor among the incidents affecting it and their
@@ -126,18 +145,7 @@ def incident_impact(incidents: DataFrame) -> DataFrame:
     expanded with ``explode(sequence)`` (at most duration / 15 rows per
     incident) and merged with a partial aggregate.
     """
-    once = incidents.select("incident_id", "segment_id", "reported_at", "lanes_open", "duration_minutes").dropDuplicates(
-        ["incident_id"]
-    )
-    valid = once.where(F.col("lanes_open").isNotNull() & F.col("duration_minutes").isNotNull()).withColumn(
-        "_steps", F.floor(F.col("duration_minutes") / BUCKET_MINUTES).cast("int")
-    )
-    expanded = (
-        valid.where(F.col("_steps") >= 1)
-        .withColumn("_step", F.explode(F.sequence(F.lit(1), F.col("_steps"))))
-        .withColumn("bucket", F.timestamp_add("MINUTE", F.col("_step") * BUCKET_MINUTES, floor_to_bucket("reported_at")))
-        .withColumn("_factor", closure_factor("lanes_open"))
-    )
+    expanded = incident_steps(incidents).withColumn("_factor", closure_factor("lanes_open"))
     return expanded.groupBy("segment_id", "bucket").agg(
         F.min("_factor").alias("capacity_factor"), F.count_distinct("incident_id").alias("incidents")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.rules import incident_impact as impact
+from roadlens.operators.rules import incident_steps
 from roadlens.plans.common import readings
 from roadlens.sources.tables import read_table
 
@@ -64,3 +65,45 @@ SELECT segment_id, capacity_factor, count(DISTINCT bucket) AS buckets, count(*)
        avg(velocity) AS mean_velocity, count(*) / count(DISTINCT bucket) AS mean_volume
 FROM t GROUP BY ALL
 """
+
+
+def incident_recovery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How traffic recovers during a lane closure: per lanes left open and
+    step (1 = the first bucket after the one the incident was reported in),
+    the incidents reaching that step, the readings in their buckets, and
+    mean speed and volume.  Readings are aggregated to buckets before the
+    join with the expanded incident steps."""
+    r = readings(spark, root, ["segment_id", "shard_name", "velocity"], F.col("velocity") > 0)
+    per_bucket = r.groupBy("segment_id", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("velocity").alias("sv"))
+    steps = incident_steps(read_table(spark, root, "incidents"))
+    joined = steps.join(per_bucket, ["segment_id", "bucket"], "left")
+    out = joined.groupBy("lanes_open", "step").agg(
+        F.count_distinct("incident_id").alias("incidents"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("readings"),
+        (F.sum("sv") / F.sum("n")).alias("mean_velocity"),
+    )
+    return out.select(
+        F.col("lanes_open").cast("int"),
+        F.col("step").cast("int"),
+        "incidents",
+        F.col("readings").cast("long"),
+        "mean_velocity",
+        (F.col("readings") / F.col("incidents")).alias("mean_volume"),
+    )
+
+
+INCIDENT_RECOVERY_PROFILE_SQL = """
+WITH i AS (SELECT DISTINCT incident_id, segment_id, reported_at, lanes_open, duration_minutes FROM incidents
+           WHERE lanes_open IS NOT NULL AND duration_minutes IS NOT NULL),
+s AS (SELECT i.incident_id, i.segment_id, i.lanes_open, k.step,
+             time_bucket(INTERVAL 15 MINUTE, i.reported_at) + to_minutes(15 * k.step) AS bucket
+      FROM i, LATERAL (SELECT unnest(range(1, (duration_minutes // 15) + 1)) AS step) k),
+r AS (SELECT DISTINCT reading_id, segment_id, try_strptime(shard_name, 'dt_%Y_%m_%d_%H_%M_%S') AS bucket, velocity
+      FROM sensor_readings WHERE velocity > 0),
+b AS (SELECT segment_id, bucket, count(*) AS n, sum(velocity) AS sv FROM r GROUP BY ALL)
+SELECT s.lanes_open::INT AS lanes_open, s.step::INT AS step, count(DISTINCT s.incident_id) AS incidents,
+       coalesce(sum(b.n), 0)::BIGINT AS readings, sum(b.sv) / sum(b.n) AS mean_velocity,
+       coalesce(sum(b.n), 0) / count(DISTINCT s.incident_id) AS mean_volume
+FROM s LEFT JOIN b USING (segment_id, bucket)
+GROUP BY ALL
+"""

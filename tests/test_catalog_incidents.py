@@ -14,6 +14,7 @@ CASES = [
     (quality.reading_quality_quarantine, quality.READING_QUALITY_QUARANTINE_SQL),
     (incidents.incident_impact, incidents.INCIDENT_IMPACT_SQL),
     (incidents.incident_slowdown_report, incidents.INCIDENT_SLOWDOWN_REPORT_SQL),
+    (incidents.incident_recovery_profile, incidents.INCIDENT_RECOVERY_PROFILE_SQL),
 ]
 
 
