@@ -60,17 +60,37 @@ def time_of_day_summary(df: DataFrame, keys: Sequence[str] = ("segment_id", "slo
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), *eight_stats())
 
 
-def volume_distribution(df: DataFrame, keys: Sequence[str] = ("segment_id",), ts: str = "bucket") -> DataFrame:
-    """Per ``keys`` and slot: the distribution of bucket volume seen by a
-    reading.  Each reading carries ``v``, its bucket's volume, so a bucket
-    weighs by its own volume: ``mean = sum(v^2) / sum(v)`` over buckets, and
-    the sample deviation is taken over readings.
+def volume_distribution(
+    df: DataFrame, keys: Sequence[str] = ("segment_id",), ts: str = "bucket", weighting: str = "row"
+) -> DataFrame:
+    """Per ``keys`` and slot: the distribution of bucket volume.
+
+    With ``weighting="row"`` (the profile forecasts draw from) it is the
+    volume seen by a reading: each reading carries ``v``, its bucket's
+    volume, so a bucket weighs by its own volume, ``mean = sum(v^2) /
+    sum(v)``, and the sample deviation is taken over readings.  With
+    ``weighting="bucket"`` every observed bucket weighs the same.
 
     Works on the bucket-volume table (one row per bucket), in two passes so
     the deviation does not suffer cancellation.
     """
     keys = list(keys)
     buckets = bucket_volume(df, [*keys, ts], "v").withColumn("slot", slot_of(ts))
+    if weighting == "bucket":
+        out = buckets.groupBy(*keys, "slot").agg(
+            F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean_volume"), F.stddev_samp("v").alias("stddev_volume")
+        )
+        return out.select(
+            *keys,
+            "slot",
+            cyclic_cos("slot").alias("interval_cos"),
+            cyclic_sin("slot").alias("interval_sin"),
+            "count",
+            "mean_volume",
+            "stddev_volume",
+        )
+    if weighting != "row":
+        raise ValueError(f"weighting must be 'row' or 'bucket', not {weighting!r}")
     v = F.col("v").cast("double")
     means = buckets.groupBy(*keys, "slot").agg(
         F.sum("v").alias("count"), (F.sum(v * v) / F.sum(v)).alias("mean_volume")
@@ -138,3 +158,42 @@ def log_time_stats(df: DataFrame, keys: Sequence[str] = ("scenario",)) -> DataFr
             F.stddev_samp(F.log("travel_time")).alias("stddev_log_time"),
         )
     )
+
+
+def accident_rate(df: DataFrame, keys: Sequence[str] = (), unit: str = "row", ts: str = "bucket") -> DataFrame:
+    """Accidents per million vehicle-miles per ``keys``: accident rows
+    (``unit="row"``) or distinct buckets holding an accident
+    (``unit="bucket"``), over ``vehicles x 5 / 10^6``."""
+    from roadlens.config import SEGMENT_MILES, VEHICLE_MILES_UNIT
+
+    hit = F.col("accident") == 1
+    if unit == "row":
+        events = count_if(hit)
+    elif unit == "bucket":
+        events = F.count_distinct(F.when(hit, F.col(ts)))
+    else:
+        raise ValueError(f"unit must be 'row' or 'bucket', not {unit!r}")
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles"), events.alias("accidents"))
+    return out.withColumn(
+        "accident_rate", F.col("accidents") / (F.col("vehicles") * F.lit(SEGMENT_MILES) / F.lit(VEHICLE_MILES_UNIT))
+    )
+
+
+def speeding_rate(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Percentage of readings at or above the speeding threshold per
+    ``keys``."""
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles"), count_if(F.col("velocity") >= SPEEDER_MPH).alias("speeders"))
+    return out.withColumn("speeding_pct", F.lit(100.0) * F.col("speeders") / F.col("vehicles"))
+
+
+def weighted_mean_speed(bucket_stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Volume-weighted mean of bucket mean speeds (buckets with a null mean
+    skipped) per ``keys``, and the travel time ``300 / mean`` it implies."""
+    from roadlens.config import MINUTES_PER_SEGMENT_MPH
+
+    out = bucket_stats.groupBy(*keys).agg(
+        (F.sum(F.col("mean_velocity") * F.col("volume")) / F.sum(F.when(F.col("mean_velocity").isNotNull(), F.col("volume")))).alias(
+            "mean_velocity"
+        )
+    )
+    return out.withColumn("implied_minutes", F.lit(MINUTES_PER_SEGMENT_MPH) / F.col("mean_velocity"))

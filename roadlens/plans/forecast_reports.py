@@ -25,6 +25,7 @@ from roadlens.functions.timecols import cyclic_cos, cyclic_sin, slot_of
 from roadlens.operators import profiles
 from roadlens.operators.models import risk_probability, silhouette_by_group
 from roadlens.plans.common import forecasts, readings, work_dir
+from roadlens.sources.files import json_summary_sink
 from roadlens.sources.forecasts import parse_forecasts, unparsed_time_count
 from roadlens.sources.tables import read_table
 
@@ -409,17 +410,7 @@ def export_summaries(f: DataFrame, out_root: str) -> dict[str, str]:
     """Write each result set as JSON Lines partitioned by scenario.  Dynamic
     partition overwrite replaces exactly the scenarios present in ``f``, as a
     whole, and leaves other scenarios' results alone."""
-    paths = {}
-    for name, df in summary_results(f).items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("scenario")
-            .json(path)
-        )
-        paths[name] = path
-    return paths
+    return json_summary_sink(summary_results(f), out_root)
 
 
 def read_summary(spark: SparkSession, path: str, name: str) -> DataFrame:
