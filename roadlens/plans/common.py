@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,12 +55,43 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop filesystem (local,
+    HDFS, object stores), through the session's Hadoop configuration."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (parents included)."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return set()
+    return {str(st.getPath().getName()) for st in fs.listStatus(p)}
+
+
+def remove_marker(spark: SparkSession, path: str) -> None:
+    """Delete one marker file this library wrote (never a folder)."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        fs.delete(p, False)
 
 
 def bounded(df: DataFrame, limit: int, what: str) -> DataFrame:

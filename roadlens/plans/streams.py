@@ -4,18 +4,18 @@ end, and the sink's contents returned."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans.common import local_path, work_dir
+from roadlens.plans.common import is_dir, work_dir
 from roadlens.sources.tables import read_table, table_path
 from roadlens.streaming import feeds
 
 
-def _source(root: str) -> tuple[str, str | None]:
+def _source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """A folder of arriving files is the stream source itself; a single file
+    is read from its folder with a file-name filter."""
     path = table_path(root, "sensor_readings")
-    if os.path.isdir(local_path(path)):
+    if is_dir(spark, path):
         return path, None
     return root, "sensor_readings.parquet"
 
@@ -24,7 +24,7 @@ def stream_observation_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Readings ingested as a stream into the day-partitioned observation
     table, retransmissions dropped."""
     base = work_dir(spark, "stream_ingest")
-    source, glob = _source(root)
+    source, glob = _source(spark, root)
     return feeds.ingest_observations(spark, source, f"{base}/table", f"{base}/checkpoint", glob)
 
 
@@ -41,7 +41,7 @@ def stream_accident_feed(spark: SparkSession, root: str) -> DataFrame:
     """Each accident reading emitted once as it arrives, with its segment's
     road name."""
     base = work_dir(spark, "stream_accidents")
-    source, glob = _source(root)
+    source, glob = _source(spark, root)
     segments = read_table(spark, root, "road_segments")
     return feeds.accident_feed(spark, source, segments, f"{base}/feed", f"{base}/checkpoint", glob)
 
@@ -58,7 +58,7 @@ def stream_bucket_stats(spark: SparkSession, root: str, lateness_minutes: int =
     """Per-segment, per-bucket statistics maintained from the readings
     stream, dropping readings that arrive too late."""
     base = work_dir(spark, "stream_bucket_stats")
-    source, glob = _source(root)
+    source, glob = _source(spark, root)
     return feeds.bucket_stats_stream(spark, source, f"{base}/out", f"{base}/checkpoint", lateness_minutes, glob)
 
 
