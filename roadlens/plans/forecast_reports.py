@@ -8,6 +8,8 @@ scenarios; each scenario is scored on its own rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,8 @@ from roadlens.sources.files import json_summary_sink
 from roadlens.sources.forecasts import parse_forecasts, unparsed_time_count
 from roadlens.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 # Reference SQL (DuckDB): stored rows once per key, typed.
 _FORECAST_CTE = """
 f0 AS (SELECT DISTINCT * FROM forecast_rows),
@@ -45,8 +49,12 @@ fs AS (SELECT *, (hour(bucket) * 4 + minute(bucket) // 15)::INT AS slot FROM f)
 def typed_forecast_read(spark: SparkSession, root: str) -> DataFrame:
     """Stored forecast rows, repeats kept, with the time parsed from either
     format and the regime as an integer; rows whose time does not parse are
-    left out (see :func:`unparsed_forecast_times`)."""
+    left out, and their number is logged (see
+    :func:`unparsed_forecast_times`)."""
     raw = read_table(spark, root, "forecast_rows")
+    skipped = unparsed_time_count(raw)
+    if skipped:
+        LOG.warning("%d stored forecast rows have a time that does not parse; they are left out", skipped)
     return parse_forecasts(raw).where(F.col("bucket").isNotNull())
 
 

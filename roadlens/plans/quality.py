@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import quality
-from roadlens.plans.common import readings
+from roadlens.plans.common import readings, work_dir
 
 _COLUMNS = ["segment_id", "shard_name", "passed_at", "vehicle_type", "velocity", "accident"]
 
@@ -20,9 +20,12 @@ def split_readings(spark: SparkSession, root: str, quarantine_path: str, clean_p
 
 
 def reading_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every reading that breaks a rule, once per reason it breaks."""
-    r = readings(spark, root, _COLUMNS).drop("bucket")
-    return quality.quarantine(r)
+    """Every reading that breaks a rule, once per reason it breaks.  The
+    quarantine and the rule-abiding readings are written to their own
+    tables; the quarantine is returned as read back."""
+    base = work_dir(spark, "reading_quality")
+    bad, _ = split_readings(spark, root, f"{base}/quarantine", f"{base}/passing")
+    return bad
 
 
 READING_QUALITY_QUARANTINE_SQL = """

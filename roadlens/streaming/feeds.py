@@ -13,6 +13,8 @@ the last committed batch ended.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ from roadlens.functions.timecols import shard_time
 from roadlens.sources.tables import SENSOR_READINGS
 
 DEDUP_DELAY = "6 hours"
+LOG = logging.getLogger(__name__)
 
 
 def readings_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -171,6 +174,7 @@ def bucket_stats_stream(
 
     query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(query)
+    LOG.info("bucket statistics stream dropped %d readings as too late", dropped_late(spark, out_root))
     return bucket_stats_result(spark, out_root)
 
 
