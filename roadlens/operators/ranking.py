@@ -85,7 +85,9 @@ def gapless_row_number(
     return joined.withColumn(name, F.col("_offset") + F.row_number().over(within)).drop("_block", "_offset", "_tie_d")
 
 
-def value_ranks(df: DataFrame, value: str, ranges: int | None = None, relative_error: float = 1e-3) -> DataFrame:
+def value_ranks(
+    df: DataFrame, value: str, ranges: int | None = None, relative_error: float = 1e-3, with_total: bool = False
+) -> DataFrame | tuple[DataFrame, int]:
     """One row per distinct non-null ``value``: its row count ``rows`` and
     ``below``, the number of rows with a strictly smaller value.
 
@@ -110,14 +112,14 @@ def value_ranks(df: DataFrame, value: str, ranges: int | None = None, relative_e
         offsets.append(running)
         running += totals.get(k, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range").cast("int") + 1)
-    return within.select(value, "rows", (offset + F.col("_below_in_range")).alias("below"))
+    ranked = within.select(value, "rows", (offset + F.col("_below_in_range")).alias("below"))
+    return (ranked, running) if with_total else ranked
 
 
 def percent_rank(df: DataFrame, value: str, name: str = "percent_rank") -> DataFrame:
     """Each row's ``(rows with a strictly smaller value) / (n - 1)``, 0 when
     ``n = 1``; ties share the lowest rank.  Rows with a null value get null."""
-    ranks = value_ranks(df, value)
-    total = df.where(F.col(value).isNotNull() & ~F.isnan(value)).count()
+    ranks, total = value_ranks(df, value, with_total=True)
     denom = max(total - 1, 1)
     ranked = ranks.select(value, (F.col("below") / F.lit(float(denom))).alias(name))
     return df.join(ranked, value, "left")
