@@ -34,12 +34,17 @@ def shard_time(name: Column | str) -> Column:
     return F.when(n.rlike(SHARD_NAME_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
+def _whole_minute(t: Column) -> Column:
+    """The zone-less time truncated to its minute, built from its fields so
+    no session time zone is involved."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
+
+
 def is_grid_time(ts: Column | str) -> Column:
-    """True when a time starts a 15-minute bucket (minute 0/15/30/45, second 0)."""
+    """True when a time starts a 15-minute bucket (minute 0/15/30/45, no
+    seconds or fractions)."""
     t = _col(ts)
-    return (F.minute(t) % BUCKET_MINUTES == 0) & (F.second(t) == 0) & (
-        F.date_trunc("second", t) == t
-    )
+    return (F.minute(t) % BUCKET_MINUTES == 0) & (t == _whole_minute(t))
 
 
 def shard_name_of(ts: Column | str) -> Column:
@@ -62,7 +67,7 @@ def floor_to_bucket(ts: Column | str, minutes: int = BUCKET_MINUTES) -> Column:
     t = _col(ts)
     minute_of_day = F.hour(t) * 60 + F.minute(t)
     floored = minute_of_day - minute_of_day % minutes
-    return F.timestamp_add("MINUTE", floored, F.date_trunc("day", t))
+    return F.timestamp_add("MINUTE", floored, F.to_date(t).cast("timestamp_ntz"))
 
 
 def slot_of(ts: Column | str) -> Column:
