@@ -12,7 +12,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadlens.config import (
     BASELINE_SCENARIO,
@@ -423,8 +422,7 @@ def export_summaries(f: DataFrame, out_root: str) -> dict[str, str]:
 
 def read_summary(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read every part file of one written result set with its schema."""
-    schema = T._parse_datatype_string(SUMMARY_SCHEMAS[name])
-    return spark.read.schema(schema.add("scenario", T.StringType())).json(path)
+    return spark.read.schema(SUMMARY_SCHEMAS[name] + ", scenario string").json(path)
 
 
 def forecast_summary_export(spark: SparkSession, root: str) -> DataFrame:

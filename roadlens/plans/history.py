@@ -96,8 +96,8 @@ def bucket_stats(spark: SparkSession, root: str) -> DataFrame:
     span = shards.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     segments = read_table(spark, root, "road_segments").select("segment_id")
     if span["lo"] is None:
-        return shards.join(segments, F.lit(False)).select(
-            "segment_id", F.col("shard_time").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in ("volume", "speeders", "accidents")], F.lit(None).cast("double").alias("mean_velocity")
+        return spark.createDataFrame(
+            [], "segment_id bigint, bucket timestamp_ntz, volume bigint, speeders bigint, accidents bigint, mean_velocity double"
         )
     days = segments.select("segment_id", F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("day"))
     grid = days.join(shards, "day")
