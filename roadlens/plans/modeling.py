@@ -356,9 +356,11 @@ def predict_velocity(df: DataFrame, threshold: float, primary=GIVEN_PRIMARY_MODE
 
 
 def _velocity_inputs(spark: SparkSession, root: str, centres=DEFAULT_CENTRES) -> DataFrame:
-    """Usable readings with regimes and velocity-model features, written
-    once: the threshold, fits and predictions all scan them."""
-    return materialize(model_features(assign_regimes(materialize(usable(spark, root), "usable"), centres)), "velocity_inputs")
+    """Usable readings with regimes, accident flag and velocity-model
+    features, written once: the threshold, fits, predictions and metrics
+    all scan them."""
+    base = materialize(usable(spark, root, ["accident"]), "usable")
+    return materialize(model_features(assign_regimes(base, centres)), "velocity_inputs")
 
 
 def velocity_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -484,10 +486,13 @@ def metrics_rows(spark: SparkSession, silhouette, cls: DataFrame, reg: DataFrame
 
 def model_metrics_table(spark: SparkSession, root: str) -> DataFrame:
     """One table of model quality for the given models: regime silhouette,
-    accident-risk F1/precision/recall (label 0) and velocity errors."""
-    labelled = assign_regimes(usable(spark, root), DEFAULT_CENTRES).withColumn("_all", F.lit(1))
-    sil = silhouette_by_group(labelled, ["_all"]).first()["silhouette"]
-    return metrics_rows(spark, sil, classification_metrics(spark, root), regression_metrics(spark, root))
+    accident-risk F1/precision/recall (label 0) and velocity errors, all
+    from one written table of usable readings."""
+    inputs = _velocity_inputs(spark, root)
+    sil = silhouette_by_group(inputs.withColumn("_all", F.lit(1)), ["_all"]).first()["silhouette"]
+    cls = confusion_metrics(score_risk(inputs.where(F.col("accident").isin(0, 1))))
+    t, _ = _threshold(inputs)
+    return metrics_rows(spark, sil, cls, error_metrics(predict_velocity(inputs, t)))
 
 
 def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:

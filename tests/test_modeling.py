@@ -115,3 +115,13 @@ def test_risk_fit_and_metrics_table(spark, sf0001):
     got = {(r["model"], r["metric"]): r["value"] for r in table}
     cls = md.classification_metrics(spark, sf0001).first()
     assert got[("logistic_regression", "f1")] == pytest.approx(cls["f1"])
+
+
+def test_metrics_table_agrees_with_each_metric_job(spark, sf0001):
+    got = {(r["model"], r["metric"]): r["value"] for r in md.model_metrics_table(spark, sf0001).collect()}
+    cls = md.classification_metrics(spark, sf0001).first()
+    reg = md.regression_metrics(spark, sf0001).first()
+    assert got[("logistic_regression", "precision_by_label")] == pytest.approx(cls["precision_0"])
+    assert got[("logistic_regression", "recall_by_label")] == pytest.approx(cls["recall_0"])
+    for k in ("rmse", "mse", "mae", "r2"):
+        assert got[("linear_regression", k)] == pytest.approx(reg[k])
