@@ -28,7 +28,6 @@ def _pooled(values):
 
 def test_sample_volume_bounds_and_repeatability(spark, sf001):
     a = fc.sample_volume(spark, sf001)
-    rows = a.join(fc.history_volume_profile(spark, sf001).withColumnRenamed("slot", "pslot"), "segment_id", "left")
     got = {(r["segment_id"], r["bucket"]): r["volume"] for r in a.collect()}
     assert all(isinstance(v, int) and v >= 0 for v in got.values())
     spark.conf.set("spark.sql.shuffle.partitions", "5")
@@ -45,7 +44,6 @@ def test_sample_volume_bounds_and_repeatability(spark, sf001):
     for r in exact:
         want = 0 if r["mean_volume"] is None else math.floor(r["mean_volume"])
         assert r["volume"] == want
-    del rows
 
 
 def test_volume_draw_moments(spark):
@@ -66,7 +64,10 @@ def test_volume_draw_moments(spark):
 def test_sample_cluster_respects_shares(spark, sf001):
     drawn = fc.sample_cluster(spark, sf001)
     cdf = fc.regime_cdf_from_history(spark, sf001).collect()
-    allowed = {(r["segment_id"], r["slot"]): {b["c"] for i, b in enumerate(r["_bounds"]) if b["hi"] > (r["_bounds"][i - 1]["hi"] if i else 0.0)} for r in cdf}
+    allowed = {}
+    for r in cdf:
+        bounds = r["_bounds"]
+        allowed[(r["segment_id"], r["slot"])] = {b["c"] for i, b in enumerate(bounds) if b["hi"] > (bounds[i - 1]["hi"] if i else 0.0)}
     for r in drawn.collect():
         key = (r["segment_id"], r["slot"])
         if key not in allowed:
