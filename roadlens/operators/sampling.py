@@ -162,13 +162,22 @@ def cumulative_shares(shares: DataFrame, group: Sequence[str] = ("segment_id", "
 
 
 def sample_cluster(
-    rows: DataFrame, bounds: DataFrame, seed: int, keys: Sequence[str], group: Sequence[str] = ("segment_id", "slot"), name: str = "drawn_cluster"
+    rows: DataFrame,
+    bounds: DataFrame,
+    seed: int,
+    keys: Sequence[str],
+    group: Sequence[str] = ("segment_id", "slot"),
+    name: str = "drawn_cluster",
+    fallback: Column | None = None,
 ) -> DataFrame:
     """Draw each row's regime from its group's shares: the first regime whose
-    cumulative bound exceeds a keyed uniform.  Null when the group has no
-    profile; a regime with share 0 is never drawn."""
+    cumulative bound exceeds a keyed uniform.  A row whose group has no
+    profile uses ``fallback`` bounds (a column of the same shape) when
+    given, else gets null; a regime with share 0 is never drawn."""
     u = keyed_uniform(seed, "regime", *keys)
     joined = rows.join(bounds, list(group), "left").withColumn("_u", u)
+    if fallback is not None:
+        joined = joined.withColumn("_bounds", F.coalesce(F.col("_bounds"), fallback))
     pick = F.filter("_bounds", lambda b: F.col("_u") < b["hi"])[0]["c"]
     return joined.withColumn(name, pick.cast("int")).drop("_bounds", "_u")
 

@@ -182,8 +182,22 @@ def project_forecast(
     cells = sampling.forecast_cells(volume_profile.select("segment_id").distinct(), start, days)
     volumes = sampling.sample_volume(cells, volume_profile, seed)
     vehicles = sampling.expand_vehicle_rows(volumes).withColumn("slot", (F.hour("bucket") * 4 + F.floor(F.minute("bucket") / 15)).cast("int"))
+    # Regime shares and travel-time profiles come from the segment's slot; a
+    # segment-slot with no usable history falls back to the slot pooled over
+    # all segments, then to the whole history (three regimes, inlined).
+    by_slot = spark.read.parquet(f"{out}/regime_profile_by_slot")
+    overall = params["overall_regimes"]
     cdf = sampling.cumulative_shares(regime_profile, ["segment_id", "slot"])
-    vehicles = sampling.sample_cluster(vehicles, cdf, seed, ["segment_id", "forecast_day", "id"], name="cluster_num")
+    cdf_slot = sampling.cumulative_shares(by_slot, ["slot"]).withColumnRenamed("_bounds", "_slot_bounds")
+    running, overall_bounds = 0.0, []
+    for i, (c, share, _, _) in enumerate(overall):
+        running += share
+        overall_bounds.append(F.struct(F.lit(int(c)).alias("c"), F.lit(1.0 if i == len(overall) - 1 else running).alias("hi")))
+    vehicles = vehicles.join(cdf_slot, ["slot"], "left")
+    fallback = F.coalesce(F.col("_slot_bounds"), F.array(*overall_bounds)) if overall_bounds else F.col("_slot_bounds")
+    vehicles = sampling.sample_cluster(
+        vehicles, cdf, seed, ["segment_id", "forecast_day", "id"], name="cluster_num", fallback=fallback
+    ).drop("_slot_bounds")
     key = [F.col("segment_id"), F.col("forecast_day"), F.col("id")]
     vehicles = vehicles.withColumns(
         {
@@ -197,7 +211,26 @@ def project_forecast(
     time_profile = regime_profile.select(
         "segment_id", "slot", "cluster_num", F.col("mean_cluster_time").alias("_m"), F.col("stddev_cluster_time").alias("_s")
     )
-    vehicles = vehicles.join(time_profile, ["segment_id", "slot", "cluster_num"], "left")
+    slot_profile = by_slot.select(
+        "slot", "cluster_num", F.col("mean_cluster_time").alias("_ms"), F.col("stddev_cluster_time").alias("_ss")
+    )
+    overall_m = {int(c): m for c, _, m, _ in overall}
+    overall_s = {int(c): sd for c, _, _, sd in overall}
+
+    def by_regime(values: dict) -> F.Column:
+        expr = F.lit(None).cast("double")
+        for c, v in values.items():
+            expr = F.when(F.col("cluster_num") == c, F.lit(v).cast("double")).otherwise(expr)
+        return expr
+
+    vehicles = (
+        vehicles.join(time_profile, ["segment_id", "slot", "cluster_num"], "left")
+        .join(slot_profile, ["slot", "cluster_num"], "left")
+        .withColumn("_use_segment", F.col("_m").isNotNull())
+        .withColumn("_m", F.coalesce("_m", "_ms", by_regime(overall_m)))
+        .withColumn("_s", F.when(F.col("_use_segment"), F.col("_s")).otherwise(F.coalesce("_ss", by_regime(overall_s))))
+        .drop("_ms", "_ss", "_use_segment")
+    )
     names = sampling.scenario_names(scenarios)
     mult = bounded(scenario_multipliers(scenarios), BROADCAST_ROW_LIMIT, "scenario multipliers")
     rows = _with_multiplier(sampling.fan_out_scenarios(vehicles, names), mult)

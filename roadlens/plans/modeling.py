@@ -537,6 +537,10 @@ def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:
     profiles.regime_slot_shares(feats, ["segment_id", "slot"], share_name="share").write.mode("overwrite").parquet(
         f"{out_root}/regime_profile"
     )
+    profiles.regime_slot_shares(feats, ["slot"], share_name="share").write.mode("overwrite").parquet(
+        f"{out_root}/regime_profile_by_slot"
+    )
+    overall = profiles.regime_slot_shares(feats.withColumn("_all", F.lit(1)), ["_all"], share_name="share").collect()
     slow = profiles.log_time_stats(feats.where(F.col("cluster_num") == 0).withColumn("_all", F.lit(1)), ["_all"]).first()
     params = {
         "centres": centres,
@@ -546,6 +550,9 @@ def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:
         "risk": risk,
         "slow_log_mean": slow["mean_log_time"] if slow else None,
         "slow_log_stddev": slow["stddev_log_time"] if slow else None,
+        "overall_regimes": sorted(
+            (r["cluster_num"], r["share"], r["mean_cluster_time"], r["stddev_cluster_time"]) for r in overall
+        ),
         "out_root": out_root,
     }
     return params

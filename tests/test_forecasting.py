@@ -124,3 +124,23 @@ def test_scenario_forecast_end_to_end(spark, sf0001):
     assert per.where((F.col("n") != F.col("mx")) | (F.col("mn") != 1)).count() == 0
     counts = {r["scenario"]: r["count"] for r in out.groupBy("scenario").count().collect()}
     assert len(set(counts.values())) == 1
+
+
+def test_forecast_summaries_are_consistent(spark, sf001):
+    from roadlens.plans.forecast_reports import summary_results
+    from roadlens.functions.timecols import slot_of
+
+    out = fc.scenario_forecast(spark, sf001).withColumnRenamed("datetime", "bucket").withColumn("slot", slot_of("bucket"))
+    res = summary_results(out)
+    sizes = {(r["scenario"], r["cluster_num"]): r["n"] for r in res["cluster_summary"].groupBy("scenario", "cluster_num").agg(F.sum("count").alias("n")).collect()}
+    freqs = {(r["scenario"], r["cluster_num"]): r["n"] for r in res["cluster_frequencies"].groupBy("scenario", "cluster_num").agg(F.sum("frequency").alias("n")).collect()}
+    assert sizes == freqs
+    totals = {r["scenario"]: r["n"] for r in out.groupBy("scenario").agg(F.count("*").alias("n")).collect()}
+    volumes = {r["scenario"]: r["n"] for r in res["volume_distribution"].groupBy("scenario").agg(F.sum("count").alias("n")).collect()}
+    assert totals == volumes
+    assert out.where(F.col("cluster_num").isNull()).count() == 0
+    # Regimes are numbered by ascending speed, so with the rules unchanged
+    # their mean travel times fall with the regime number.
+    times = out.where(F.col("scenario") == "no_solution").groupBy("cluster_num").agg(F.avg("travel_time").alias("t")).collect()
+    ordered = [r["t"] for r in sorted(times, key=lambda r: r["cluster_num"])]
+    assert ordered == sorted(ordered, reverse=True)
