@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,14 +33,15 @@ def forecasts(spark: SparkSession, root: str) -> DataFrame:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written tables, under the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``).  When the session names
-    none, as in a local test, a temporary folder becomes the checkpoint
-    folder."""
-    base = spark.sparkContext.getCheckpointDir()
+    none, the folder lies under ``/tmp`` of the default Hadoop filesystem;
+    on a cluster that must not be a local disk, since other machines would
+    not see the files."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="roadlens-")
-        spark.sparkContext.setCheckpointDir(base)
+        p, fs = _hadoop_path(spark, "/tmp/roadlens-work")
+        base = str(p.makeQualified(fs.getUri(), fs.getWorkingDirectory()))
+        if base.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{base.rstrip('/')}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
