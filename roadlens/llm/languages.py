@@ -8,9 +8,11 @@ change of language, labels the spans of a mixed text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.rows import append_columns, sample_rows
 
 #: Labelled texts that the letter runs are learned from at most, and most runs kept for each language.
-TRAINING_ROWS, RUNS = 8000, 20_000
+TRAINING_ROWS, RUNS = 4000, 20_000
 #: What a change of language costs, in the logarithm of a probability.
 SWITCH = 12.0
 #: Words whose scores a task remembers; beyond that it starts anew.
@@ -50,7 +52,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 def script_of(word: str) -> str:
     """The script of a word's first letter; ``other`` outside the ranges."""
-    c = ord(word[0])
+    return _script(word[0])
+
+
+@lru_cache(10_000)
+def _script(letter: str) -> str:
+    c = ord(letter)
     return next((name for name, first, last in SCRIPTS if first <= c <= last), "other")
 
 
@@ -78,9 +85,12 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", most_rows: int = T
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter = Counter()
+            words: dict[str, Counter] = defaultdict(Counter)
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for word, n in Counter(_WORD.findall(text.lower())).items():
+                words[lang].update(_WORD.findall(text.lower()))
+            counts: Counter = Counter()
+            for lang, found in words.items():
+                for word, n in found.items():
                     counts[lang, f"#{script_of(word)}"] += n
                     for run in runs_of(word):
                         counts[lang, run] += n
@@ -108,32 +118,41 @@ class Labeller:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.number = {run: i for i, run in enumerate(model.runs)}
+        self.runs = np.array([*model.runs.values(), model.unseen])
         self._forget()
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(self.model.languages)), np.float32)
-
-    def _score(self, word: str) -> int:
-        """The row that holds a word's scores."""
-        m, lower = self.model, word.lower()
-        row = len(self.rows)
-        if row == len(self.scores):
+        self.scores = np.zeros((4096, len(self.model.languages)), np.float32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Score words that are new to this task."""
+        lower = [w.lower()[:64] for w in words]
+        runs = [runs_of(w) for w in lower]
+        numbers = np.fromiter(map(self.number.get, chain.from_iterable(runs), repeat(len(self.number))), np.int64)
+        first = np.cumsum([0, *map(len, runs[:-1])])
+        own = np.add.reduceat(self.runs[numbers], first, axis=0)
+        scripts = [script_of(w) for w in lower]
+        for script in set(scripts):
+            allowed = self.model.scripts.get(script)
+            if allowed is not None and not allowed.all() and allowed.any():
+                rows = np.array([s == script for s in scripts])
+                own[np.ix_(rows, ~allowed)] = own[rows].min() - 10
+        own -= own.max(1, keepdims=True)
+        at = len(self.rows)
+        while at + len(words) > len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        own = sum(m.runs.get(r, m.unseen) for r in runs_of(lower[:64]))
-        allowed = m.scripts.get(script_of(lower))
-        if allowed is not None and allowed.any():
-            own = np.where(allowed, own, own.min() - 10)
-        self.scores[row] = own - own.max()
-        self.rows[word] = row
-        return row
+        self.scores[at : at + len(words)] = own
+        self.rows.update(zip(words, range(at, at + len(words))))
 
     def path(self, words: list[str]) -> np.ndarray:
         """The most likely language of each word, as its number."""
         if len(self.rows) > REMEMBERED:
             self._forget()
-        rows = self.rows
-        scores = self.scores_of([r if (r := rows.get(w)) is not None else self._score(w) for w in words])
+        if new := list(dict.fromkeys(w for w in words if w not in self.rows)):
+            self._learn(new)
+        scores = self.scores[np.fromiter(map(self.rows.get, words), np.int64, len(words))]
         best = int(scores.sum(0).argmax())
         # A stretch in another language must gain more than a switch costs; if none does, one language holds.
         gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, best : best + 1]]), axis=0, dtype=np.float64)
@@ -153,9 +172,6 @@ class Labeller:
             state = came[i, state]
         return out
 
-    def scores_of(self, rows: list[int]) -> np.ndarray:
-        return self.scores[rows]
-
     def label(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
         """The main language, the share of letters in it, and the spans
         (start, end, language) of the text."""

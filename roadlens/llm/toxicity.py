@@ -29,8 +29,10 @@ from roadlens.plans.common import materialize
 TRAINING_ROWS = 20_000
 #: Most terms and exception phrases of a lexicon; those with the largest weights stay.
 LEXICON_TERMS = 5000
-#: A term must be this many times as frequent among toxic texts (as a logarithm).
-LEAST_WEIGHT = 1.5
+#: A term must be this many times as frequent among toxic texts (as a logarithm), and be in so many of them.
+LEAST_WEIGHT, LEAST_TEXTS = 2.5, 4
+#: Lengths of word beginnings that can be terms; such a term ends with ``*`` and stands for all its forms.
+STEMS = range(5, 9)
 
 #: Digits and signs that stand for letters, and letters of other scripts that look like Latin ones.
 DIGITS = dict(zip("013457@$", "oieastas"))
@@ -77,7 +79,8 @@ class Scorer:
         self.lexicon = lexicon
         self.automaton = ahocorasick.Automaton()
         for term, weight in lexicon.weights.items():
-            self.automaton.add_word(f" {term} ", (len(term) + 2, weight))
+            sought = f" {term[:-1]}" if term[-1] == "*" else f" {term} "
+            self.automaton.add_word(sought, (len(sought), weight))
         for phrase in lexicon.exceptions:
             self.automaton.add_word(f" {phrase} ", (len(phrase) + 2, 0.0))
         if len(self.automaton):
@@ -90,13 +93,23 @@ class Scorer:
         if not found:
             return 0.0, 0
         excused = [(end - size, end) for end, (size, weight) in found if not weight]
-        terms = [weight for end, (size, weight) in found if weight and not any(a <= end - size and end <= b for a, b in excused)]
-        return 100 * sum(terms) / folded.count(" "), len(terms)
+        words: dict[int, float] = {}  # by where a word begins, the greatest weight of its terms
+        for end, (size, weight) in found:
+            begin = end - size
+            if weight and not any(a <= begin and end <= b for a, b in excused):
+                words[begin] = max(weight, words.get(begin, 0.0))
+        return 100 * sum(words.values()) / folded.count(" "), len(words)
 
     def score(self, density: float) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.lexicon.offset + self.lexicon.slope * math.log1p(density)))))
 
 
+def _terms(folded: str) -> set[str]:
+    """The words of a folded text and their beginnings."""
+    words = set(folded.split())
+    return words | {f"{w[:n]}*" for w in words for n in STEMS if n < len(w)}
+
+
 def _counted(labelled: DataFrame, terms_of) -> DataFrame:
     """In how many toxic and clean texts each term occurs; texts are counted
     in each task before terms are shuffled."""
@@ -129,12 +142,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     if not n_toxic or not n_clean:
         return Lexicon({}, [], 1.0, -5.0)
     weight = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1)))
-    terms = _counted(texts, lambda folded: set(folded.split())).where("toxic >= 2").withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
+    terms = _counted(texts, _terms).where(F.col("toxic") >= LEAST_TEXTS).withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
     weights = {r["term"]: r["weight"] for r in terms.orderBy(F.desc("weight"), "term").limit(LEXICON_TERMS).collect()}
 
     def phrases(folded: str) -> set[str]:
         words = folded.split()
-        return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in weights or b in weights}
+        known = {w for w in set(words) if any(t in weights for t in _terms(w))}
+        return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in known or b in known}
 
     harmless = _counted(texts, phrases).where(F.col("clean") >= F.greatest(F.lit(3), F.col("toxic") * n_clean / n_toxic))
     exceptions = [r["term"] for r in harmless.orderBy(F.desc("clean"), "term").limit(LEXICON_TERMS).collect()]
