@@ -150,13 +150,16 @@ class Labeller:
         """The most likely language of each word, as its number."""
         if len(self.rows) > REMEMBERED:
             self._forget()
-        if new := list(dict.fromkeys(w for w in words if w not in self.rows)):
-            self._learn(new)
-        scores = self.scores[np.fromiter(map(self.rows.get, words), np.int64, len(words))]
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(rows < 0)):
+            self._learn(list(dict.fromkeys([words[i] for i in new.tolist()])))
+            rows[new] = [self.rows[words[i]] for i in new.tolist()]
+        scores = self.scores[rows]
         best = int(scores.sum(0).argmax())
         # A stretch in another language must gain more than a switch costs; if none does, one language holds.
-        gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, best : best + 1]]), axis=0, dtype=np.float64)
-        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH:
+        gain = np.zeros((scores.shape[1], len(words) + 1), np.float32)
+        np.cumsum(scores.T - scores[:, best], axis=1, out=gain[:, 1:])
+        if (gain - np.minimum.accumulate(gain, axis=1)).max() <= SWITCH:
             return np.full(len(words), best)
         came = np.zeros(scores.shape, np.int32)
         now, own = np.zeros(scores.shape[1]), np.arange(scores.shape[1])
@@ -179,15 +182,15 @@ class Labeller:
         if not words or not self.model.languages:
             return UNKNOWN, 0.0, []
         path = self.path(words)
+        if (path == path[0]).all():
+            lang = self.model.languages[path[0]]
+            return lang, 1.0, [(text.index(words[0]), text.rindex(words[-1]) + len(words[-1]), lang)]
         letters = np.bincount(path, np.fromiter(map(len, words), np.int64, len(words)), len(self.model.languages))
         main = int(letters.argmax())
         turns = np.flatnonzero(np.diff(path)) + 1
-        if len(turns):
-            at = [m.span() for m in _WORD.finditer(text)]
-            first, last = [0, *turns.tolist()], [*(turns - 1).tolist(), len(words) - 1]
-            spans = [(at[a][0], at[b][1], self.model.languages[path[a]]) for a, b in zip(first, last)]
-        else:
-            spans = [(text.index(words[0]), text.rindex(words[-1]) + len(words[-1]), self.model.languages[main])]
+        at = [m.span() for m in _WORD.finditer(text)]
+        first, last = [0, *turns.tolist()], [*(turns - 1).tolist(), len(words) - 1]
+        spans = [(at[a][0], at[b][1], self.model.languages[path[a]]) for a, b in zip(first, last)]
         return self.model.languages[main], float(letters[main] / letters.sum()), spans
 
 
