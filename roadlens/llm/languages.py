@@ -161,18 +161,16 @@ class Labeller:
         np.cumsum(scores.T - scores[:, best], axis=1, out=gain[:, 1:])
         if (gain - np.minimum.accumulate(gain, axis=1)).max() <= SWITCH:
             return np.full(len(words), best)
-        came = np.zeros(scores.shape, np.int32)
-        now, own = np.zeros(scores.shape[1]), np.arange(scores.shape[1])
-        for i, row in enumerate(scores):
-            top = int(now.argmax())
-            switch = now < now[top] - SWITCH
-            came[i] = np.where(switch, top, own)
-            now = np.where(switch, now[top] - SWITCH, now) + row
-        out = np.zeros(len(words), np.int64)
-        state = int(now.argmax())
+        came, now = [], [0.0] * scores.shape[1]
+        for row in scores.tolist():
+            top = max(now)
+            least, lead = top - SWITCH, now.index(top)
+            came.append([k if v >= least else lead for k, v in enumerate(now)])
+            now = [(v if v >= least else least) + x for v, x in zip(now, row)]
+        state, out = now.index(max(now)), np.zeros(len(words), np.int64)
         for i in range(len(words) - 1, -1, -1):
             out[i] = state
-            state = came[i, state]
+            state = came[i][state]
         return out
 
     def label(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
