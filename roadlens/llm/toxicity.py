@@ -136,7 +136,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     """
     chosen = sample_rows(labels.groupBy(key).agg(F.max("label").cast("int").alias("label")).where(F.col(key).isNotNull() & F.col("label").isNotNull()), key, most_rows)
     # Written first, so that Spark knows how few they are and doesn't shuffle the texts.
-    texts = materialize(docs.where("text is not null").join(materialize(chosen, "chosen_labels"), key).select("text", "label"), "labelled_texts")
+    texts = materialize(docs.select(key, "text").where("text is not null").join(materialize(chosen, "chosen_labels"), key).select("text", "label"), "labelled_texts")
     totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic or not n_clean:
