@@ -121,7 +121,4 @@ BAND_RATE_UNIT = 200_000.0
 # Bucket capacity before speeds drop, for three lanes.
 DEFAULT_CAPACITY = 750
 
-# Largest rule or dimension table a job broadcasts without further thought.
-BROADCAST_ROW_LIMIT = 100_000
-
 TWO_PI = 2.0 * math.pi

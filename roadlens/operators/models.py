@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.config import BROADCAST_ROW_LIMIT, GIVEN_RISK_MODEL
+from roadlens.config import GIVEN_RISK_MODEL
 from roadlens.functions.measures import fourth_power
 
 
@@ -220,13 +220,10 @@ def silhouette_by_group(
         F.sum("_y").alias("sy"),
         F.sum(F.col("_x") * F.col("_x") + F.col("_y") * F.col("_y")).alias("q"),
     )
-    size = moments.count()
-    if size > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{size} (group, cluster) moments exceed the broadcast limit {BROADCAST_ROW_LIMIT}")
     per_group = moments.groupBy(*group).agg(
         F.collect_list(F.struct(F.col("_c").alias("c"), "n", "sx", "sy", "q")).alias("cl")
     )
-    joined = pts.join(F.broadcast(per_group), group, "inner")
+    joined = pts.join(per_group, group, "inner")
     norm = F.col("_x") * F.col("_x") + F.col("_y") * F.col("_y")
 
     def mean_d(m):

@@ -129,39 +129,36 @@ class NoQualifyingValue(ValueError):
     """Raised when no value reaches the requested percent rank."""
 
 
-def order_statistic(df: DataFrame, value: str, r: int, n: int, collect_limit: int = 100_000, accuracy: int = 10_000) -> tuple[float, float | None]:
+def order_statistic(df: DataFrame, value: str, r: int, n: int, accuracy: int = 10_000) -> tuple[float, float | None]:
     """The ``r``-th smallest non-null ``value`` (1-based) of ``n``, and the
     smallest value strictly above it (None when there is none).
 
-    Distributed selection: a mergeable quantile sketch brackets the answer,
-    exact counts confirm the bracket, and once a bracket holds at most
-    ``collect_limit`` rows its values are sorted on the driver.  Each round
-    is two aggregates without a shuffle of rows and shrinks the bracket by
-    a factor of about ``accuracy / 6``.
+    Distributed selection: a mergeable quantile sketch proposes values near the
+    answer and exact counts place the answer at or between them.  Each round is
+    two aggregates without a shuffle of rows and leaves a range smaller by a
+    factor of about ``accuracy``; a value held by any number of rows is settled
+    by its counts, so no rows reach the driver.
     """
     col = F.col(value)
-    lo = hi = None
-    below, size, margin = 0, n, 3.0 / accuracy
-    while size > collect_limit:
-        sub = df if lo is None else df.where(col.between(lo, hi))
-        q = (r - below) / size
-        probs = [max(0.0, q - margin), min(1.0, q + margin)]
-        a, b = sub.agg(F.percentile_approx(value, F.array(*[F.lit(x) for x in probs]), F.lit(accuracy))).first()[0]
-        c = sub.agg(F.count(F.when(col < a, 1)).alias("lt"), F.count(F.when(col <= b, 1)).alias("le")).first()
-        if below + c["lt"] < r <= below + c["le"] and c["le"] - c["lt"] < size:
-            below, lo, hi, size = below + c["lt"], a, b, c["le"] - c["lt"]
-            margin = 3.0 / accuracy
-        elif margin >= 1.0:
-            break
-        else:
-            margin = min(1.0, margin * 8)
-    sub = df if lo is None else df.where(col.between(lo, hi))
-    values = sorted(row[0] for row in sub.select(value).collect())
-    x_r = values[r - below - 1]
-    above = next((v for v in values[r - below :] if v > x_r), None)
-    if above is None:
-        above = df.where(col > F.lit(x_r)).agg(F.min(value)).first()[0]
-    return x_r, above
+    sub, below, size = df, 0, n
+    while True:
+        q = (r - below - 0.5) / size
+        probs = F.array(*[F.lit(min(1.0, max(0.0, q + d / accuracy))) for d in (-3, 0, 3)])
+        tried = sorted(set(sub.agg(F.percentile_approx(value, probs, F.lit(accuracy))).first()[0]))
+        counts = [c for t in tried for c in (F.count(F.when(col < t, 1)), F.count(F.when(col <= t, 1)))]
+        found = sub.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first()
+        low, high, skipped, upto = None, None, 0, size
+        for i, t in enumerate(tried):
+            less, most = found[2 * i], found[2 * i + 1]
+            if below + less < r <= below + most:
+                return t, df.where(col > F.lit(t)).agg(F.min(value)).first()[0]
+            if r > below + most:
+                low, skipped = t, most
+            elif high is None:
+                high, upto = t, less
+        sub = sub if low is None else sub.where(col > F.lit(low))
+        sub = sub if high is None else sub.where(col < F.lit(high))
+        below, size = below + skipped, upto - skipped
 
 
 def rank_threshold(df: DataFrame, value: str, p: float) -> tuple[float, int]:

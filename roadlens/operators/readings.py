@@ -26,13 +26,16 @@ def distinct_readings(readings: DataFrame, columns: Iterable[str], where: Column
     all copies or none and can run before deduplication: it reaches the
     Parquet scan as a pushed filter and shrinks the shuffle.  Only the needed
     columns are projected, so the long diagnostic text never reaches the
-    shuffle.  The shuffle is keyed by ``reading_id`` alone (evenly spread
+    shuffle.  The shuffle is keyed by ``reading_id`` first (evenly spread
     however skewed segments or buckets are), and map-side partial
     deduplication collapses a much-repeated reading before it.
     """
     cols = ["reading_id"] + [c for c in columns if c != "reading_id"]
     source = readings if where is None else readings.where(where)
-    return source.select(*cols).dropDuplicates(["reading_id"])
+    rows = source.select(*cols)
+    # Copies agree in every column; texts as keys keep this a hash aggregate.
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != "reading_id"]
+    return rows.dropDuplicates(["reading_id", *texts])
 
 
 def with_bucket(readings: DataFrame, name: str = "bucket") -> DataFrame:

@@ -10,12 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.config import DEFAULT_CENTRES, KMEANS_MAX_ITER, KMEANS_SEED, KMEANS_TOL, REGIMES
+from roadlens.config import DEFAULT_CENTRES, KMEANS_MAX_ITER, KMEANS_TOL, REGIMES
 
 Centres = Sequence[tuple[float, float]]
 
@@ -80,34 +78,27 @@ def _lloyd_means(df: DataFrame, centres: Centres, x: str, y: str) -> dict[int, t
 
 def fit_regimes(
     df: DataFrame,
-    k: int = REGIMES,
-    seed: int = KMEANS_SEED,
+    start: Centres = DEFAULT_CENTRES,
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
     x: str = "velocity",
     y: str = "travel_time",
-    polish_rounds: int = 20,
 ) -> list[tuple[float, float]]:
     """Fit k-means on unscaled ``(x, y)`` and return centres ordered by
     ascending velocity (index = regime number).
 
-    MLlib's k-means (k-means|| initialisation, ``seed``, ``max_iter``,
-    ``tol``) finds the centres; a few further Lloyd rounds, each one
-    aggregate over k keys, settle them so each centre is exactly the mean of
-    the readings nearest to it.
+    The rounds begin at ``start``, so the same readings give the same regimes
+    whatever their partitioning.  Each round is one aggregate over k keys; they
+    end after ``max_iter`` or when no centre moves by more than ``tol``.
     """
     points = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    centres = [(float(a), float(b)) for a, b in start]
     try:
-        features = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(points)
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features").fit(features)
-        centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        for _ in range(polish_rounds):
+        for _ in range(max_iter):
             means = _lloyd_means(points, centres, x, y)
-            moved = [(means[i][0], means[i][1]) if i in means else centres[i] for i in range(len(centres))]
-            settled = all(
-                abs(a - b) <= 1e-12 * (1.0 + abs(b)) for m, c in zip(moved, centres) for a, b in zip(m, c)
-            )
+            moved = [(means[i][0], means[i][1]) if i in means else c for i, c in enumerate(centres)]
+            settled = all(abs(a - b) <= tol for m, c in zip(moved, centres) for a, b in zip(m, c))
             centres = moved
             if settled:
                 break

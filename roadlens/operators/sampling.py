@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.config import (
-    BROADCAST_ROW_LIMIT,
     FORECAST_DAYS,
     FORECAST_START,
     SLOTS_PER_DAY,
@@ -51,13 +50,8 @@ def forecast_cells(segments: DataFrame, start: str = FORECAST_START, days: int =
 
 
 def scenario_names(scenarios: DataFrame) -> list[str]:
-    """Names from a policy rule table, after checking it is small enough to
-    fan out to every row."""
-    names = scenarios.select("scenario").distinct()
-    n = names.count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{n} scenarios exceed the fan-out limit {BROADCAST_ROW_LIMIT}")
-    return sorted(r["scenario"] for r in names.collect())
+    """Names from a policy rule table, the list that every row is copied for."""
+    return sorted(r["scenario"] for r in scenarios.select("scenario").distinct().collect())
 
 
 def fan_out_scenarios(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -92,11 +92,3 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     p, fs = _hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         fs.delete(p, False)
-
-
-def bounded(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """Check a table is small enough to broadcast, then mark it so."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, above the broadcast limit {limit}")
-    return F.broadcast(df)

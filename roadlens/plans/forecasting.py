@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.config import BASELINE_SCENARIO, BROADCAST_ROW_LIMIT, FORECAST_DAYS, FORECAST_SEED, FORECAST_START
+from roadlens.config import BASELINE_SCENARIO, FORECAST_DAYS, FORECAST_SEED, FORECAST_START
 from roadlens.functions.draws import keyed_normal, keyed_uniform
 from roadlens.functions.measures import root4
 from roadlens.functions.timecols import cyclic_cos, cyclic_sin, weekday_flag
@@ -23,7 +23,7 @@ from roadlens.operators import profiles, sampling
 from roadlens.operators.models import risk_probability, two_segment_root, predicted_velocity
 from roadlens.operators.regimes import assign_regimes
 from roadlens.operators.rules import scenario_multipliers
-from roadlens.plans.common import bounded, forecasts, readings, work_dir
+from roadlens.plans.common import forecasts, readings, work_dir
 from roadlens.plans.modeling import fit_history_models, usable
 from roadlens.sources.tables import read_table
 
@@ -93,8 +93,7 @@ def _baseline_profile(rows: DataFrame, baseline: str = BASELINE_SCENARIO) -> Dat
 
 
 def _multipliers(spark: SparkSession, root: str) -> DataFrame:
-    table = scenario_multipliers(read_table(spark, root, "policy_scenarios"))
-    return bounded(table, BROADCAST_ROW_LIMIT, "scenario multipliers")
+    return scenario_multipliers(read_table(spark, root, "policy_scenarios"))
 
 
 def _with_multiplier(rows: DataFrame, mult: DataFrame) -> DataFrame:
@@ -136,10 +135,11 @@ def sample_slow_travel_time(spark: SparkSession, root: str, seed: int = FORECAST
     rows = forecasts(spark, root)
     m, s = slow_log_parameters(rows)
     picked = _with_multiplier(rows.where(F.col("cluster_num") == 0), _multipliers(spark, root))
-    if m is None or s is None:
+    if m is None:
         mu = sigma = F.lit(None).cast("double")
     else:
-        mu, sigma = sampling.slow_time_parameters(m, s, F.col("multiplier"))
+        mu, sigma = sampling.slow_time_parameters(m, s or 0.0, F.col("multiplier"))
+        sigma = F.lit(None).cast("double") if s is None else sigma
     z = keyed_normal(seed, "slow_time", *[F.col(k) for k in FORECAST_KEY])
     return picked.select(
         "scenario", "forecast_day", "id", mu.alias("mu"), sigma.alias("sigma"), sampling.draw_slow_travel_time(mu, sigma, z).alias("drawn_time")
@@ -232,7 +232,7 @@ def project_forecast(
         .drop("_ms", "_ss", "_use_segment")
     )
     names = sampling.scenario_names(scenarios)
-    mult = bounded(scenario_multipliers(scenarios), BROADCAST_ROW_LIMIT, "scenario multipliers")
+    mult = scenario_multipliers(scenarios)
     rows = _with_multiplier(sampling.fan_out_scenarios(vehicles, names), mult)
 
     m, s = params.get("slow_log_mean"), params.get("slow_log_stddev")

@@ -204,7 +204,7 @@ def history_exploration_indicators(spark: SparkSession, root: str) -> DataFrame:
         _rate("accident_buckets", "vehicles").alias("accident_rate"),
         (F.lit(100.0) * F.col("speeders") / F.col("vehicles")).alias("speeding_pct"),
         "mean_velocity",
-        (F.lit(MINUTES_PER_SEGMENT_MPH) / F.col("mean_velocity")).alias("implied_minutes"),
+        F.try_divide(F.lit(MINUTES_PER_SEGMENT_MPH), F.col("mean_velocity")).alias("implied_minutes"),
     )
 
 
@@ -325,8 +325,8 @@ FROM rb WHERE bucket IS NOT NULL GROUP BY ALL
 
 
 def _bucket_times(spark: SparkSession, root: str) -> DataFrame:
-    r = readings(spark, root, ["shard_name"])
-    return r.select("bucket").where(F.col("bucket").isNotNull()).distinct()
+    names = read_table(spark, root, "sensor_readings").select("shard_name").distinct()
+    return names.select(shard_time("shard_name").alias("bucket")).where(F.col("bucket").isNotNull())
 
 
 def time_parts(spark: SparkSession, root: str) -> DataFrame:

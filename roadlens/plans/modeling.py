@@ -161,8 +161,8 @@ def build_history_features(spark: SparkSession, root: str, out_root: str) -> Dat
     profiles.volume_distribution(
         r.where(F.col("bucket").isNotNull()), ["segment_id"]
     ).write.mode("overwrite").parquet(f"{out_root}/volume_distribution")
-    table.where(F.col("accident") == 1).select(
-        F.col("bucket").alias("datetime"), "segment_id", "velocity", "vehicle_type"
+    r.where(F.col("accident") == 1).select(
+        F.col("bucket").alias("datetime"), "segment_id", "velocity", clean_vehicle_type("vehicle_type").alias("vehicle_type")
     ).write.mode("overwrite").parquet(f"{out_root}/accident_details")
     return table
 

@@ -25,7 +25,6 @@ from roadlens.functions.text import clean_vehicle_type
 from roadlens.functions.timecols import shard_time
 from roadlens.sources.tables import SENSOR_READINGS
 
-DEDUP_DELAY = "6 hours"
 LOG = logging.getLogger(__name__)
 
 
@@ -40,17 +39,11 @@ def readings_stream(spark: SparkSession, source: str, file_glob: str | None = No
     return reader.parquet(source)
 
 
-def drop_retransmissions(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Keep the first arrival of each ``reading_id``; copies arriving within
-    ``delay`` (by ``received_at``) of it are dropped.  Watermarks run on
-    zone-aware time, so the arrival time is read in the session time zone
-    for that purpose only."""
-    return (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .drop("_arrival")
-    )
+def drop_retransmissions(stream: DataFrame) -> DataFrame:
+    """Keep the first arrival of each ``reading_id``, however late a reading or
+    its copy arrives.  The state holds the id of every reading so far, so use
+    the RocksDB state store for long-running streams."""
+    return stream.dropDuplicates(["reading_id"])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -107,7 +100,7 @@ def accident_feed(
     (a stream-static join with the small segment table); process what has
     arrived, then return everything emitted so far."""
     accidents = readings_stream(spark, source, file_glob, max_files_per_trigger).where(F.col("accident") == 1)
-    names = F.broadcast(segments.select("segment_id", "road_name"))
+    names = segments.select("segment_id", "road_name")
     rows = drop_retransmissions(accidents).join(names, "segment_id", "left").select(
         "reading_id",
         "segment_id",

@@ -46,14 +46,14 @@ def test_shard_names_round_trip(spark, times):
 
 
 def test_malformed_names_and_times_give_null(spark):
-    names = ["dt_2024_02_30_00_00_00", "dt_2024_06_15_12_00_00_copy", "DT_2024_06_15_12_00_00", "dt_2024_6_15_12_00_00", None, "x"]
+    names = ["dt_2024_02_30_00_00_00", "dt_2024_06_15_12_00_00_copy", "DT_2024_06_15_12_00_00", "dt_2024_06_15_12_14_60", "dt_2024_6_15_12_00_00", None, "x"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert all(r[0] is None for r in df.select(timecols.shard_time("n")).collect())
-    texts = ["2024-07-11T18:15:00.000Z", "2024-07-11 18:15:00", "2024-07-11T18:15:00", "2024/07/11 18:15:00", "2024-13-01 00:00:00", None]
+    texts = ["2024-07-11T18:15:00.000Z", "2024-07-11 18:15:00", "2024-07-11T18:15:00", "2024-07-11 18:15:60", "2024-07-11T18:15:00.100Z", "2024/07/11 18:15:00", "2024-13-01 00:00:00", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(timecols.parse_forecast_time("s")).collect()]
-    assert got[0] == got[1] == got[2] == dt.datetime(2024, 7, 11, 18, 15)
-    assert got[3:] == [None, None, None]
+    assert got[0] == got[1] == dt.datetime(2024, 7, 11, 18, 15)
+    assert got[2:] == [None] * 6
 
 
 def test_travel_time_needs_positive_velocity(spark):

@@ -34,9 +34,17 @@ def test_order_statistic_bracketing_rounds(spark):
     df = spark.range(120_000).selectExpr("cast(id % 991 as double) / 7 as t")
     values = sorted(((i % 991) / 7) for i in range(120_000))
     r = 24_000
-    x_r, above = ranking.order_statistic(df, "t", r, len(values), collect_limit=500)
-    assert x_r == values[r - 1]
-    assert above == min(v for v in values if v > x_r)
+    for r in (1, r, len(values) - 1, len(values)):
+        x_r, above = ranking.order_statistic(df, "t", r, len(values), accuracy=100)
+        assert x_r == values[r - 1]
+        assert above == min((v for v in values if v > x_r), default=None)
+
+
+def test_order_statistic_when_one_value_holds_most_rows(spark):
+    df = spark.range(100_000).selectExpr("cast(if(id % 10 < 9, 5000, id % 997) as double) as t")
+    values = sorted(5000.0 if i % 10 < 9 else float(i % 997) for i in range(100_000))
+    for r in (9_000, 10_001, 99_999):
+        assert ranking.order_statistic(df, "t", r, len(values), accuracy=100)[0] == values[r - 1]
 
 
 def test_gapless_numbers_with_a_dominant_group(spark):

@@ -56,3 +56,13 @@ def test_cast_and_clean_helpers(spark):
     assert typed.collect()[1]["id"] is None
     assert drop_invalid_features(typed, ["velocity", "travel_time"]).count() == 1
     assert speeders(typed.withColumn("velocity", F.lit(70.0))).count() == 2
+
+
+def test_results_of_a_scenario_are_replaced_as_a_whole(spark, tmp_path):
+    from roadlens.sources.files import json_summary_sink
+
+    rows = lambda *names: spark.createDataFrame([(n, 1) for n in names], "scenario string, n int")
+    json_summary_sink({"summary": rows("a", "b", "c"), "accidents": rows("a", "b", "c")}, str(tmp_path))
+    paths = json_summary_sink({"summary": rows("a", "b"), "accidents": rows("b")}, str(tmp_path))
+    left = spark.read.schema("n int, scenario string").json(paths["accidents"])
+    assert {r["scenario"] for r in left.collect()} == {"b", "c"}
