@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlens.config import MINUTES_PER_SEGMENT_MPH, SEGMENT_MILES, SPEEDER_MPH, VEHICLE_MILES_UNIT
 from roadlens.functions.measures import travel_time
 from roadlens.functions.text import clean_vehicle_type
-from roadlens.functions.timecols import floor_to_bucket, slot_of
+from roadlens.functions.timecols import floor_to_bucket, shard_time, slot_of
 from roadlens.operators import profiles
 from roadlens.operators.rules import congestion, speed_band_risk as band_risk, tag_periods as tag
 from roadlens.plans.common import readings
