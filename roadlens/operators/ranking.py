@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -34,7 +36,8 @@ def _splits(df: DataFrame, column: str, pieces: int, relative_error: float = 1e-
     probs = [i / pieces for i in range(1, pieces)]
     cuts = df.approxQuantile(column, probs, relative_error) if probs else []
     inner = sorted({float(c) for c in cuts if c is not None and math.isfinite(c)})
-    return [-math.inf, *inner, math.inf]
+    # Without a finite cut (no rows, or one range) any value serves: a Bucketizer needs one.
+    return [-math.inf, *(inner or [0.0]), math.inf]
 
 
 def tie_splits(df: DataFrame, tie: str, pieces: int | None = None) -> list[float]:
@@ -98,11 +101,7 @@ def value_ranks(
     shuffle, so a value held by a third of the rows costs nothing extra.
     """
     counts = df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
-    n = _ranges(df, ranges)
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(counts.approxQuantile(value, probs, relative_error))) if probs else []
-    splits = [-math.inf, *[c for c in cuts if math.isfinite(c)], math.inf]
-    splits = sorted(set(splits))
+    splits = _splits(counts, value, _ranges(df, ranges), relative_error)
     bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep").transform(counts)
     inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("_below_in_range", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
@@ -199,3 +198,43 @@ def approx_rank_threshold(df: DataFrame, value: str, p: float, rank_error: float
     if row["n"] == 0:
         raise NoQualifyingValue(f"no rows with a {value} to rank")
     return float(row["t"]), int(row["n"])
+
+
+def group_percentiles(
+    df: DataFrame, keys: Sequence[str], value: str, shares: dict[str, tuple[int, int]], pieces: int | None = None
+) -> DataFrame:
+    """Per ``keys`` group: ``rows``, the ``mean`` of ``value``, and for each
+    named share ``(a, b)`` the value in place ``ceil(a x rows / b)`` when
+    sorted ascending (never interpolated).
+
+    Equal values are counted before they are shuffled.  The values are then cut
+    into ranges; the few totals per range tell which range holds a place, and
+    only that range of a group is sorted.  So no task sorts a whole group.
+    """
+    null_safe = lambda left, right, names: [left[k].eqNullSafe(right[k]) for k in names]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    splits = _splits(df, value, _ranges(df, pieces))
+    cut = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep").transform(counts)
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"), F.sum(F.col("_n") * F.col(value)).alias("_sum"))
+    totals = totals.select(
+        *keys,
+        "_range",
+        "_size",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_size").over(group).alias("rows"),
+        (F.sum("_sum").over(group) / F.sum("_size").over(group)).alias("mean"),
+    )
+    place = {name: F.expr(f"(rows * {a} + {b - 1}) div {b}") for name, (a, b) in shares.items()}
+    holds = {name: (p > F.col("_before")) & (p <= F.col("_before") + F.col("_size")) for name, p in place.items()}
+    wanted = totals.where(reduce(or_, holds.values()))
+    found = cut.join(wanted, null_safe(cut, wanted, [*keys, "_range"]))
+    for k in [*keys, "_range"]:
+        found = found.drop(wanted[k])
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy(value))
+    return (
+        found.withColumn("_upto", upto)
+        .groupBy(*keys, "rows", "mean")
+        .agg(*[F.min(F.when(holds[name] & (F.col("_upto") >= p), F.col(value))).alias(name) for name, p in place.items()])
+    )
