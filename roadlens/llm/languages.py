@@ -79,9 +79,9 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", most_rows: int = TRAINING_ROWS) -> LanguageModel:
     """A model from ``labelled`` (``key``, ``text``, ``lang``), of which at most
-    ``most_rows`` rows, chosen by a hash of their key, are used.  Rows with a
+    ``most_rows`` rows, chosen by hash, are used.  Rows with a
     null text or language teach nothing."""
-    texts = sample_rows(labelled.where("text is not null and lang is not null"), key, most_rows).select("text", "lang")
+    texts = sample_rows(labelled.where("text is not null and lang is not null").select(key, "text", "lang"), most_rows).select("text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

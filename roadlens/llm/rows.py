@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.plans.common import materialize
+
 
 def append_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` appended.
@@ -33,11 +35,15 @@ def append_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.
     return df.select(*kept.columns, *again).mapInArrow(run, schema)
 
 
-def sample_rows(df: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``df``, or all if it has no more.
+def sample_rows(df: DataFrame, most: int) -> DataFrame:
+    """About ``most`` distinct rows of ``df``, or all if it has no more.
 
-    A row is taken by the hash of its ``key``, so the same rows are taken
-    whatever the partitioning.  Rows with a null key share one hash.
+    A row is taken by the hash of all its columns, so the same rows are taken
+    whatever the partitioning.  Of equal rows one stays, so the sample is small
+    even if most rows are copies of one.
     """
-    share = most / max(df.count(), 1)
-    return df if share >= 1 else df.where(F.abs(F.xxhash64(key) % 1_000_003) < int(share * 1_000_003))
+    last = min(int(most / max(df.count(), 1) * 2**64), 2**64 - 1) - 2**63
+    chosen = df.withColumn("__hash", F.xxhash64(*df.columns)).where(F.col("__hash") <= F.lit(last))
+    repeated = materialize(chosen.groupBy("__hash").count().where("count > 1").select("__hash"), "repeated_rows")
+    once = chosen.join(repeated, "__hash", "left_semi").dropDuplicates(["__hash"])
+    return chosen.join(repeated, "__hash", "left_anti").unionByName(once).drop("__hash")

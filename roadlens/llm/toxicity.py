@@ -129,12 +129,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
     """A lexicon from ``docs`` (``key``, ``text``) and ``labels`` (``key``,
     ``label`` 0 or 1).
 
-    At most ``most_rows`` labels, chosen by a hash of their key, are used.  A key
+    At most ``most_rows`` labels, chosen by hash, are used.  A key
     that is labelled both ways counts as toxic.  Null keys, texts and labels
     teach nothing.  Without toxic or clean texts the lexicon is empty and every
     score is the same low value.
     """
-    chosen = sample_rows(labels.groupBy(key).agg(F.max("label").cast("int").alias("label")).where(F.col(key).isNotNull() & F.col("label").isNotNull()), key, most_rows)
+    chosen = sample_rows(labels.groupBy(key).agg(F.max("label").cast("int").alias("label")).where(F.col(key).isNotNull() & F.col("label").isNotNull()), most_rows)
     # Written first, so that Spark knows how few they are and doesn't shuffle the texts.
     texts = materialize(docs.select(key, "text").where("text is not null").join(materialize(chosen, "chosen_labels"), key).select("text", "label"), "labelled_texts")
     totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}

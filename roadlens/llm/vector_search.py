@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.rows import sample_rows
 from roadlens.plans.common import materialize
 
 #: Vectors of one tree, and of one leaf; queries that are sent to the tasks at a time.
@@ -123,8 +124,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "v
     if width is None or not width["n"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     usable = materialize(usable.where(F.size("v") == width["n"]), "fixed_point_vectors")
-    share = min(1.0, SEEDS / max(1, usable.count()))
-    seeds = usable.where(F.abs(F.xxhash64("id") % 1_000_003) <= int(share * 1_000_003)).select("id", "v").toPandas()
+    seeds = sample_rows(usable.select("id", "v"), SEEDS).toPandas()
     seed_ids, seed_vectors = seeds["id"].to_numpy(np.int64), np.array(seeds["v"].tolist(), np.float64).reshape(len(seeds), -1)
     queries = usable.where("asks").groupBy("id").agg(F.min("v").alias("v"))
     found = None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadlens.llm import vector_search
 from roadlens.llm.personal_data import KINDS, SpanModel, learn_spans, named_spans, redacted, with_personal_data
 from roadlens.llm.preference import preference_records, preference_turns
+from roadlens.llm.rows import sample_rows
 from roadlens.llm.url_filter import Rule, judge_urls
 
 
@@ -77,6 +78,14 @@ def test_model_adds_loose_spans_only_beside_strict_ones(spark):
     assert with_personal_data(docs, always).select(named_spans("personal_spans")).first()[0] == "phone:5:17,phone:25:40"
 
 
+def test_samples_stay_small_beside_many_copies(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") >= 1000, F.col("id")).alias("key"), F.when(F.col("id") >= 1000, F.lit("a")).alias("text"))
+    found = [sorted(map(tuple, sample_rows(rows.repartition(n), 300).collect()), key=str) for n in (1, 5)]
+    assert found[0] == found[1] and 120 < len(found[0]) < 280
+    assert sample_rows(rows, 5000).count() == 2001
+    assert sample_rows(rows.limit(0), 10).count() == 0
+
+
 @pytest.fixture
 def turns(spark):
     # Made-up chats.
