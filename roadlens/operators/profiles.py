@@ -71,8 +71,8 @@ def volume_distribution(
     sum(v)``, and the sample deviation is taken over readings.  With
     ``weighting="bucket"`` every observed bucket weighs the same.
 
-    Works on the bucket-volume table (one row per bucket), in two passes so
-    the deviation does not suffer cancellation.
+    Works on the bucket-volume table (one row per bucket).  The mean is found
+    first, so that the deviation does not suffer cancellation.
     """
     keys = list(keys)
     buckets = bucket_volume(df, [*keys, ts], "v").withColumn("slot", slot_of(ts))
@@ -92,16 +92,14 @@ def volume_distribution(
     if weighting != "row":
         raise ValueError(f"weighting must be 'row' or 'bucket', not {weighting!r}")
     v = F.col("v").cast("double")
-    means = buckets.groupBy(*keys, "slot").agg(
-        F.sum("v").alias("count"), (F.sum(v * v) / F.sum(v)).alias("mean_volume")
-    )
+    of_slot = Window.partitionBy(*keys, "slot")
     spread = (
-        buckets.join(means, [*keys, "slot"])
+        buckets.withColumn("_mean", F.sum(v * v).over(of_slot) / F.sum(v).over(of_slot))
         .groupBy(*keys, "slot")
         .agg(
-            F.first("count").alias("count"),
-            F.first("mean_volume").alias("mean_volume"),
-            F.sum(v * (v - F.col("mean_volume")) * (v - F.col("mean_volume"))).alias("_ss"),
+            F.sum("v").alias("count"),
+            F.first("_mean").alias("mean_volume"),
+            F.sum(v * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_ss"),
         )
     )
     return spread.select(

@@ -18,7 +18,7 @@ from roadlens.functions.text import clean_vehicle_type
 from roadlens.functions.timecols import floor_to_bucket, shard_time, slot_of
 from roadlens.operators import profiles
 from roadlens.operators.rules import congestion, speed_band_risk as band_risk, tag_periods as tag
-from roadlens.plans.common import readings
+from roadlens.plans.common import materialize, readings
 from roadlens.sources.catalog import valid_shards
 from roadlens.sources.tables import read_table
 
@@ -450,9 +450,8 @@ def vehicle_type_encoding_by_bucket(spark: SparkSession, root: str) -> DataFrame
     Codes are computed on the distinct ``(segment, bucket, type)`` table,
     whose groups hold a handful of types, then joined back to the readings.
     """
-    r = readings(spark, root, ["segment_id", "shard_name", "vehicle_type"], F.col("vehicle_type").isNotNull()).withColumn(
-        "vehicle_type", clean_vehicle_type("vehicle_type")
-    )
+    r = readings(spark, root, ["segment_id", "shard_name", "vehicle_type"], F.col("vehicle_type").isNotNull())
+    r = materialize(r.withColumn("vehicle_type", clean_vehicle_type("vehicle_type")), "typed_readings")
     types = r.select("segment_id", "bucket", "vehicle_type").distinct()
     w = Window.partitionBy("segment_id", "bucket").orderBy("vehicle_type")
     codes = types.withColumn("bucket_encoding", (F.dense_rank().over(w) - 1).cast("int"))

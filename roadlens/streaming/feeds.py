@@ -2,8 +2,8 @@
 
 Sources are folders of Parquet files read with the declared reading schema.
 Retransmitted readings (same ``reading_id``, every column equal, so also
-the same ``received_at``) are dropped with watermark-bounded
-deduplication: the state keeps a reading id only for the watermark delay.
+the same ``received_at``) are dropped, however late they arrive: the state
+keeps the id of every reading.
 Sinks are exactly-once on restart: file sinks commit through their metadata
 log, and ``foreachBatch`` writes each micro-batch to a folder named by its
 batch id, which a replayed batch simply overwrites.  Every job keeps its

@@ -49,6 +49,21 @@ def test_jdbc_shard_scan_batches_and_tags(spark):
         raise AssertionError("unsafe name accepted")
 
 
+def test_loading_replaces_the_table_and_reads_it_in_ranges(spark):
+    from roadlens.plans.loading import load_observations
+    from roadlens.sources.jdbc import DERBY_OBSERVATION_DDL, OBSERVATION_READ_SCHEMA
+
+    day = dt.datetime(2024, 6, 1)
+    rows = [(day.date(), i, i * 7, 1, day, None if i % 2 else "car", 0, 50.0, 6.0, 0) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, OBSERVATION_READ_SCHEMA)
+    url = "jdbc:derby:memory:roadlens_load;create=true"
+    for part in (df.where("id <= 40"), df):
+        back = load_observations(part, url, "OBSERVATIONS", column_types=DERBY_OBSERVATION_DDL, rows_each=30)
+        assert sorted(map(str, back.collect())) == sorted(map(str, part.collect()))
+    assert back.select(F.spark_partition_id()).distinct().count() == 4
+    assert load_observations(df.limit(0), url, "OBSERVATIONS", column_types=DERBY_OBSERVATION_DDL).count() == 0
+
+
 def test_cast_and_clean_helpers(spark):
     df = spark.createDataFrame([("1", "2", "0", "61.5", "4.8"), ("x", "1", "1", "nan", None)], "id string, cluster_num string, accident string, velocity string, travel_time string")
     typed = cast_schema(df, "cluster_num")
