@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.config import SPEEDER_MPH
+from roadlens.config import MINUTES_PER_SEGMENT_MPH, SEGMENT_MILES, SPEEDER_MPH, VEHICLE_MILES_UNIT
 from roadlens.functions.timecols import cyclic_cos, cyclic_sin, slot_of
 
 
@@ -158,40 +158,33 @@ def log_time_stats(df: DataFrame, keys: Sequence[str] = ("scenario",)) -> DataFr
     )
 
 
-def accident_rate(df: DataFrame, keys: Sequence[str] = (), unit: str = "row", ts: str = "bucket") -> DataFrame:
-    """Accidents per million vehicle-miles per ``keys``: accident rows
-    (``unit="row"``) or distinct buckets holding an accident
-    (``unit="bucket"``), over ``vehicles x 5 / 10^6``."""
-    from roadlens.config import SEGMENT_MILES, VEHICLE_MILES_UNIT
-
-    hit = F.col("accident") == 1
-    if unit == "row":
-        events = count_if(hit)
-    elif unit == "bucket":
-        events = F.count_distinct(F.when(hit, F.col(ts)))
-    else:
-        raise ValueError(f"unit must be 'row' or 'bucket', not {unit!r}")
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles"), events.alias("accidents"))
-    return out.withColumn(
-        "accident_rate", F.col("accidents") / (F.col("vehicles") * F.lit(SEGMENT_MILES) / F.lit(VEHICLE_MILES_UNIT))
+def accident_rate(accidents: Column | str, vehicles: Column | str) -> Column:
+    """Accidents per million vehicle-miles."""
+    accidents, vehicles = (F.col(c) if isinstance(c, str) else c for c in (accidents, vehicles))
+    return accidents / (vehicles * F.lit(SEGMENT_MILES) / F.lit(VEHICLE_MILES_UNIT))
+
+
+def exploration_indicators(buckets: DataFrame, keys: Sequence[str] = ("segment_id",)) -> DataFrame:
+    """Per ``keys``, from the indicators of each bucket: accident rate
+    (counting buckets with an accident), percentage of speeders, the mean of
+    bucket mean speeds weighted by volume (buckets without one skipped), and
+    the travel time that speed implies."""
+    speed, volume = F.col("mean_velocity"), F.col("volume")
+    out = buckets.groupBy(*keys).agg(
+        F.sum("volume").cast("long").alias("vehicles"),
+        F.sum("speeders").cast("long").alias("speeders"),
+        F.sum("accidents").cast("long").alias("accident_rows"),
+        F.count(F.when((F.col("accidents") > 0) & F.col("bucket").isNotNull(), 1)).alias("accident_buckets"),
+        (F.sum(speed * volume) / F.sum(F.when(speed.isNotNull(), volume))).alias("mean_velocity"),
     )
-
-
-def speeding_rate(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Percentage of readings at or above the speeding threshold per
-    ``keys``."""
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles"), count_if(F.col("velocity") >= SPEEDER_MPH).alias("speeders"))
-    return out.withColumn("speeding_pct", F.lit(100.0) * F.col("speeders") / F.col("vehicles"))
-
-
-def weighted_mean_speed(bucket_stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Volume-weighted mean of bucket mean speeds (buckets with a null mean
-    skipped) per ``keys``, and the travel time ``300 / mean`` it implies."""
-    from roadlens.config import MINUTES_PER_SEGMENT_MPH
-
-    out = bucket_stats.groupBy(*keys).agg(
-        (F.sum(F.col("mean_velocity") * F.col("volume")) / F.sum(F.when(F.col("mean_velocity").isNotNull(), F.col("volume")))).alias(
-            "mean_velocity"
-        )
+    return out.select(
+        *keys,
+        "vehicles",
+        "speeders",
+        "accident_rows",
+        "accident_buckets",
+        accident_rate("accident_buckets", "vehicles").alias("accident_rate"),
+        (F.lit(100.0) * F.col("speeders") / F.col("vehicles")).alias("speeding_pct"),
+        "mean_velocity",
+        F.try_divide(F.lit(MINUTES_PER_SEGMENT_MPH), F.col("mean_velocity")).alias("implied_minutes"),
     )
-    return out.withColumn("implied_minutes", F.lit(MINUTES_PER_SEGMENT_MPH) / F.col("mean_velocity"))

@@ -13,10 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.measures import root4, travel_time
-from roadlens.functions.text import clean_vehicle_type
-from roadlens.functions.timecols import cyclic_cos, cyclic_sin, shard_time, slot_of, weekday_flag
-
 
 def distinct_readings(readings: DataFrame, columns: Iterable[str], where: Column | None = None) -> DataFrame:
     """One row per ``reading_id`` over ``columns``, optionally only readings
@@ -38,36 +34,6 @@ def distinct_readings(readings: DataFrame, columns: Iterable[str], where: Column
     return rows.dropDuplicates(["reading_id", *texts])
 
 
-def with_bucket(readings: DataFrame, name: str = "bucket") -> DataFrame:
-    """Add the bucket start named by ``shard_name``."""
-    return readings.withColumn(name, shard_time("shard_name"))
-
-
-def with_slot(df: DataFrame, ts: str = "bucket", name: str = "slot") -> DataFrame:
-    return df.withColumn(name, slot_of(ts))
-
-
-def usable_readings(readings: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
-    """Readings once per ``reading_id`` with velocity above 0, plus
-    ``travel_time = 300 / velocity``."""
-    cols = list(dict.fromkeys(["velocity", *columns]))
-    return distinct_readings(readings, cols, F.col("velocity") > 0).withColumn("travel_time", travel_time("velocity"))
-
-
-def clean_types(df: DataFrame, column: str = "vehicle_type") -> DataFrame:
-    return df.withColumn(column, clean_vehicle_type(column))
-
-
-def time_features(df: DataFrame, ts: str = "bucket") -> DataFrame:
-    """Weekday flag, integer slot and its cyclic encoding."""
-    return (
-        df.withColumn("weekday", weekday_flag(ts))
-        .withColumn("interval_index", slot_of(ts))
-        .withColumn("interval_cos", cyclic_cos("interval_index"))
-        .withColumn("interval_sin", cyclic_sin("interval_index"))
-    )
-
-
 def with_bucket_volume(df: DataFrame, keys: Iterable[str] = ("segment_id", "bucket"), name: str = "count") -> DataFrame:
     """Attach each row's bucket volume (rows sharing ``keys``).
 
@@ -86,12 +52,6 @@ def with_bucket_volume(df: DataFrame, keys: Iterable[str] = ("segment_id", "buck
     return df.join(renamed, cond, "inner").drop(*[f"_v_{k}" for k in keys])
 
 
-def root4_features(df: DataFrame) -> DataFrame:
-    return df.withColumn("root4_velocity", root4("velocity")).withColumn(
-        "root4_travel_time", root4("travel_time")
-    )
-
-
 def speeders(df: DataFrame, threshold: float | None = None) -> DataFrame:
     """Rows at or above the speeding threshold (70 mph by default)."""
     from roadlens.config import SPEEDER_MPH

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlens.operators.readings import distinct_readings
 from roadlens.sources.forecasts import distinct_forecasts

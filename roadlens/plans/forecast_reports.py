@@ -18,15 +18,13 @@ from roadlens.config import (
     FORECAST_DAYS,
     HISTORY_DAYS,
     HISTORY_START,
-    SEGMENT_MILES,
     SPEEDER_MPH,
-    VEHICLE_MILES_UNIT,
 )
 from roadlens.functions.timecols import cyclic_cos, cyclic_sin, slot_of
 from roadlens.operators import profiles
 from roadlens.operators.models import risk_probability, silhouette_by_group
 from roadlens.plans.common import forecasts, readings, work_dir
-from roadlens.sources.files import json_summary_sink
+from roadlens.sources.files import json_summary_scan, json_summary_sink
 from roadlens.sources.forecasts import parse_forecasts, unparsed_time_count
 from roadlens.sources.tables import read_table
 
@@ -180,7 +178,7 @@ def scenario_scorecard(spark: SparkSession, root: str) -> DataFrame:
         F.col("vehicles").cast("long"),
         F.col("speeders").cast("long"),
         F.coalesce("accidents", F.lit(0)).cast("long").alias("accidents"),
-        (F.col("accidents") / (F.col("vehicles") * F.lit(SEGMENT_MILES) / F.lit(VEHICLE_MILES_UNIT))).alias("accident_rate"),
+        profiles.accident_rate("accidents", "vehicles").alias("accident_rate"),
         (F.lit(100.0) * F.col("speeders") / F.col("vehicles")).alias("speeding_pct"),
         "mean_minutes",
     )
@@ -268,7 +266,7 @@ def forecast_expected_accidents(spark: SparkSession, root: str) -> DataFrame:
         F.sum("p").alias("expected_accidents"),
     )
     return out.withColumn(
-        "expected_rate", F.col("expected_accidents") / (F.col("rows") * F.lit(SEGMENT_MILES) / F.lit(VEHICLE_MILES_UNIT))
+        "expected_rate", profiles.accident_rate("expected_accidents", "rows")
     )
 
 
@@ -422,7 +420,7 @@ def export_summaries(f: DataFrame, out_root: str) -> dict[str, str]:
 
 def read_summary(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read every part file of one written result set with its schema."""
-    return spark.read.schema(SUMMARY_SCHEMAS[name] + ", scenario string").json(path)
+    return json_summary_scan(spark, path, SUMMARY_SCHEMAS[name] + ", scenario string")
 
 
 def forecast_summary_export(spark: SparkSession, root: str) -> DataFrame:

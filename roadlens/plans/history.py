@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.config import MINUTES_PER_SEGMENT_MPH, SEGMENT_MILES, SPEEDER_MPH, VEHICLE_MILES_UNIT
+from roadlens.config import SPEEDER_MPH
 from roadlens.functions.measures import travel_time
 from roadlens.functions.text import clean_vehicle_type
 from roadlens.functions.timecols import floor_to_bucket, shard_time, slot_of
@@ -33,10 +33,6 @@ rb AS (SELECT *, CASE WHEN regexp_full_match(shard_name, 'dt_[0-9]{4}_[0-9]{2}_[
 """
 
 
-def _rate(accidents, vehicles):
-    return F.col(accidents) / (F.col(vehicles) * F.lit(SEGMENT_MILES) / F.lit(VEHICLE_MILES_UNIT))
-
-
 def accident_details(spark: SparkSession, root: str) -> DataFrame:
     """Readings involved in accidents, with their bucket time, speed and
     cleaned vehicle type."""
@@ -185,27 +181,7 @@ def history_exploration_indicators(spark: SparkSession, root: str) -> DataFrame:
     buckets), speeding share, the volume-weighted mean of bucket mean
     speeds, and the travel time that speed implies."""
     r = readings(spark, root, ["segment_id", "shard_name", "velocity", "accident"])
-    per_bucket = profiles.bucket_indicators(r, ["segment_id", "bucket"])
-    out = per_bucket.groupBy("segment_id").agg(
-        F.sum("volume").alias("vehicles"),
-        F.sum("speeders").alias("speeders"),
-        F.sum("accidents").alias("accident_rows"),
-        F.count(F.when((F.col("accidents") > 0) & F.col("bucket").isNotNull(), 1)).alias("accident_buckets"),
-        (F.sum(F.col("mean_velocity") * F.col("volume")) / F.sum(F.when(F.col("mean_velocity").isNotNull(), F.col("volume")))).alias(
-            "mean_velocity"
-        ),
-    )
-    return out.select(
-        "segment_id",
-        F.col("vehicles").cast("long"),
-        F.col("speeders").cast("long"),
-        F.col("accident_rows").cast("long"),
-        F.col("accident_buckets").cast("long"),
-        _rate("accident_buckets", "vehicles").alias("accident_rate"),
-        (F.lit(100.0) * F.col("speeders") / F.col("vehicles")).alias("speeding_pct"),
-        "mean_velocity",
-        F.try_divide(F.lit(MINUTES_PER_SEGMENT_MPH), F.col("mean_velocity")).alias("implied_minutes"),
-    )
+    return profiles.exploration_indicators(profiles.bucket_indicators(r, ["segment_id", "bucket"]))
 
 
 HISTORY_EXPLORATION_INDICATORS_SQL = f"""
@@ -275,7 +251,7 @@ def segment_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
         "speeders",
         "accidents",
         (F.lit(100.0) * F.col("speeders") / F.col("vehicles")).alias("speeding_pct"),
-        _rate("accidents", "vehicles").alias("accident_rate"),
+        profiles.accident_rate("accidents", "vehicles").alias("accident_rate"),
         "mean_velocity",
         "mean_travel_time",
     )

@@ -13,9 +13,8 @@ _COLUMNS = ["segment_id", "shard_name", "passed_at", "vehicle_type", "velocity",
 def split_readings(spark: SparkSession, root: str, quarantine_path: str, clean_path: str) -> tuple[DataFrame, DataFrame]:
     """Write quarantined ``(reading, reason)`` rows and rule-abiding readings
     to their own Parquet tables; return both, read back."""
-    r = readings(spark, root, _COLUMNS).drop("bucket")
-    quality.quarantine(r).write.mode("overwrite").parquet(quarantine_path)
-    quality.passing(r).write.mode("overwrite").parquet(clean_path)
+    quality.quarantine(readings(spark, root, _COLUMNS).drop("bucket")).write.mode("overwrite").parquet(quarantine_path)
+    quality.passing(readings(spark, root, [*_COLUMNS, "received_at", "diagnostic"]).drop("bucket")).write.mode("overwrite").parquet(clean_path)
     return spark.read.parquet(quarantine_path), spark.read.parquet(clean_path)
 
 

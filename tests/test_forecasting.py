@@ -76,6 +76,16 @@ def test_sample_cluster_respects_shares(spark, sf001):
             assert r["drawn_cluster"] in allowed[key]
 
 
+def test_drawn_regimes_keep_their_shares(spark):
+    shares = spark.createDataFrame([(1, 0, 0, 0.2), (1, 0, 1, 0.5), (1, 0, 2, 0.3), (1, 1, 1, 1.0)], "segment_id long, slot int, cluster_num int, share double")
+    rows = spark.range(4000).select("id", F.lit(1).cast("long").alias("segment_id"), (F.col("id") % 2).cast("int").alias("slot"))
+    drawn = sampling.sample_cluster(rows, sampling.cumulative_shares(shares), 5, ["id"])
+    found = {(r["slot"], r["drawn_cluster"]): r["count"] / 2000 for r in drawn.groupBy("slot", "drawn_cluster").count().collect()}
+    assert set(found) == {(0, 0), (0, 1), (0, 2), (1, 1)}
+    for regime, share in enumerate((0.2, 0.5, 0.3)):
+        assert abs(found[0, regime] - share) < 5 * math.sqrt(share * (1 - share) / 2000)
+
+
 def test_sample_travel_time_moments(spark, sf001):
     rows = forecasts(spark, sf001)
     prof = fc._baseline_profile(rows)

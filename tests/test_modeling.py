@@ -125,3 +125,32 @@ def test_metrics_table_agrees_with_each_metric_job(spark, sf0001):
     assert got[("logistic_regression", "recall_by_label")] == pytest.approx(cls["recall_0"])
     for k in ("rmse", "mse", "mae", "r2"):
         assert got[("linear_regression", k)] == pytest.approx(reg[k])
+
+
+def test_risk_fit_recovers_planted_coefficients(spark):
+    # Made-up readings whose accidents follow known odds; each row repeats in proportion to them.
+    rows = []
+    for velocity in range(0, 10, 2):
+        for slot in range(0, 96, 12):
+            c, s = math.cos(2 * math.pi * slot / 96), math.sin(2 * math.pi * slot / 96)
+            hits = round(400 / (1 + math.exp(-(-1.0 + 0.3 * velocity + 0.8 * c - 0.5 * s))))
+            rows += [(float(velocity), c, s, int(i < hits)) for i in range(400)]
+    fit = md.fit_risk_model(spark.createDataFrame(rows, "velocity double, interval_cos double, interval_sin double, accident int"))
+    want = {"intercept": -1.0, "velocity": 0.3, "cos": 0.8, "sin": -0.5}
+    assert all(fit[k] == pytest.approx(v, abs=0.1) for k, v in want.items())
+
+
+def test_silhouette_of_the_metrics_table_equals_brute_force(spark):
+    from roadlens.operators.models import silhouette_by_group
+
+    rng = np.random.default_rng(4)
+    points, labels = rng.normal(size=(60, 2)) + np.repeat([[0, 0], [4, 0], [0, 4]], 20, axis=0), np.repeat([0, 1, 2], 20)
+    apart = ((points[:, None] - points[None]) ** 2).sum(-1)
+    scores = []
+    for i, own in enumerate(labels):
+        near = min(apart[i, labels == c].mean() for c in range(3) if c != own)
+        within = apart[i, labels == own].sum() / 19
+        scores.append((near - within) / max(near, within))
+    rows = [("a", int(c), float(x), float(y)) for (x, y), c in zip(points, labels)]
+    got = silhouette_by_group(spark.createDataFrame(rows, "scenario string, cluster_num int, velocity double, travel_time double")).first()
+    assert got["silhouette"] == pytest.approx(np.mean(scores))

@@ -35,14 +35,16 @@ def table(spark):
 
 
 def test_rates(table):
-    assert profiles.accident_rate(table, unit="row").first()["accident_rate"] == pytest.approx(100_000.0)
-    assert profiles.accident_rate(table, unit="bucket").first()["accident_rate"] == pytest.approx(66_666.666667)
-    assert profiles.speeding_rate(table).first()["speeding_pct"] == pytest.approx(33.333333)
+    row = profiles.exploration_indicators(profiles.bucket_indicators(table)).first()
+    assert row["accident_rate"] == pytest.approx(66_666.666667)
+    assert row["speeding_pct"] == pytest.approx(33.333333)
+    per_row = profiles.accident_rate(profiles.count_if(F.col("accident") == 1), F.count("*"))
+    assert table.agg(per_row).first()[0] == pytest.approx(100_000.0)
 
 
 def test_weighted_mean_speed(table):
     stats = profiles.bucket_indicators(table, ["segment_id", "bucket"])
-    row = profiles.weighted_mean_speed(stats).first()
+    row = profiles.exploration_indicators(stats).first()
     assert row["implied_minutes"] == pytest.approx(5.901639, rel=1e-6)
     assert table.agg(F.avg("travel_time")).first()[0] == pytest.approx(7.380952, rel=1e-6)
 
