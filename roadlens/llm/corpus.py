@@ -15,9 +15,10 @@ from roadlens.llm.simhash import keep_one_of_each
 
 def with_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and those
-    without a letter.  A missing ``lang`` is filled in."""
-    found = with_languages(docs, learn_languages(docs)).where(F.col("main_language") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "main_language")).select(docs.columns)
+    without a letter.  A missing ``lang`` is filled in; if no document has one
+    to learn from, it stays null and the documents stay all the same."""
+    found = with_languages(docs.where(F.col("text").rlike(r"\p{L}")), learn_languages(docs))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("main_language", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadlens.llm import contamination, simhash
 from roadlens.llm.components import component_roots
 from roadlens.llm.contamination import find_passages, is_contaminated, words_hit
+from roadlens.llm.corpus import with_known_language
 from roadlens.llm.languages import learn_languages, with_languages
 from roadlens.llm.pieces import PieceCodec, Vocabulary, count_pieces, encode_texts
 from roadlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
@@ -167,6 +168,13 @@ def test_languages_of_mixed_and_empty_texts(spark):
     assert found[4]["main_language"] == "el"
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_with_letters_stay_whether_or_not_a_language_is_known(spark, lang):
+    rows = [(1, "the water", lang), (2, "το νερό", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    kept = with_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {1: lang, 2: lang}
+
+
 def test_toxic_terms_are_found_in_disguise(spark):
     rng = random.Random(4)
     # An invented word stands for an insult; "grubnak fish" is a harmless phrase.
