@@ -78,6 +78,23 @@ def test_model_adds_loose_spans_only_beside_strict_ones(spark):
     assert with_personal_data(docs, always).select(named_spans("personal_spans")).first()[0] == "phone:5:17,phone:25:40"
 
 
+def test_only_strict_matches_that_hold_block_added_spans(spark):
+    # Made-up addresses and numbers.
+    always = SpanModel([1.0], [1.0], {KINDS.index("email"): 0.5, KINDS.index("phone"): 0.5})
+    texts = [
+        "card 4111 1111 1111 1111, call (555) 123-4567 or write ann22 (at) b33.org",
+        "no card 4111 1111 1111 1112, mail 41111111111111112 (at) b.org",
+        "call +49 30/1234567 but not +12 345678",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = with_personal_data(docs, always).orderBy("n").select(redacted()).collect()
+    assert [r[0] for r in found] == [
+        "card [CARD], call [PHONE] or write [EMAIL]",
+        "no card 4111 1111 1111 1112, mail [EMAIL]",
+        "call [PHONE] but not +12 345678",
+    ]
+
+
 def test_samples_stay_small_beside_many_copies(spark):
     rows = spark.range(3000).select(F.when(F.col("id") >= 1000, F.col("id")).alias("key"), F.when(F.col("id") >= 1000, F.lit("a")).alias("text"))
     found = [sorted(map(tuple, sample_rows(rows.repartition(n), 300).collect()), key=str) for n in (1, 5)]
