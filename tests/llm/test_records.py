@@ -120,3 +120,15 @@ def test_common_turns_become_one_prompt(turns):
     assert found[2]["prompt"] == "" and [tuple(t) for t in found[2]["rejected"]] == [("user:b;", False)]
     assert found[3]["prompt"] == "user:;" and found[3]["chosen"] == []
     assert set(found) == {1, 2, 3}
+
+
+def test_turns_that_share_a_number_all_stay(spark):
+    # Made-up chats.
+    both = [(0, "user", "hi"), (0, "assistant", "yes"), (0, "assistant", "yes, sure"), (0, "user", "hi")]
+    rows = [(1, side, *t) for side in ("chosen", "rejected") for t in [*both, (1, "user", "why?"), (None, "user", "so?"), (None, "assistant", "well")]]
+    rows += [(1, "chosen", 1, "assistant", "because"), (1, "rejected", 1, "assistant", "no")]
+    turns = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    found = preference_records(preference_turns(turns, "{role}:", ";")).first()
+    assert found["prompt"] == "assistant:yes;assistant:yes, sure;user:hi;"
+    for side, answer in (("chosen", "because"), ("rejected", "no")):
+        assert [t["text"] for t in found[side]] == [f"assistant:{answer};", "user:why?;", "assistant:well;", "user:so?;"]
