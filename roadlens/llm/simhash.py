@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import component_roots
@@ -129,6 +129,15 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     return tiled.groupBy("band", "part", "low", "high").applyInPandas(links, "a long, b long")
 
 
+def _with_roots(docs: DataFrame, least: Column, radius: int) -> DataFrame:
+    """``simhash``, the least of its rows in ``docs``, and the ``root`` that its
+    whole component shares, for each distinct fingerprint."""
+    prints = materialize(docs.groupBy("simhash").agg(F.min(least).alias("least")), "distinct_fingerprints")
+    roots = component_roots(fingerprint_links(prints, radius))
+    rooted = prints.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select("simhash", "least", F.coalesce("root", "simhash").alias("root"))
+    return materialize(rooted, "rooted_fingerprints")
+
+
 def near_duplicates(df: DataFrame, words: int = 3, radius: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``simhash`` and ``component_id`` for each row of ``df``.
 
@@ -138,23 +147,24 @@ def near_duplicates(df: DataFrame, words: int = 3, radius: int = 2, key: str = "
     Null keys count for a component's id only if it has no other.
     """
     docs = materialize(with_fingerprints(df.select(key, text), words, text).drop(text), "fingerprints")
-    prints = materialize(docs.groupBy("simhash").agg(F.min(key).alias("least")), "distinct_fingerprints")
-    roots = component_roots(fingerprint_links(prints, radius))
-    rooted = prints.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select("simhash", "least", F.coalesce("root", "simhash").alias("root"))
-    rooted = materialize(rooted, "rooted_fingerprints")
+    rooted = _with_roots(docs, F.col(key), radius)
     ids = materialize(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "component_ids")
     components = materialize(rooted.join(ids, "root").select("simhash", "component_id"), "fingerprint_components")
     return docs.join(components, "simhash").select(key, "simhash", "component_id")
 
 
 def keep_one_of_each(df: DataFrame, words: int = 3, radius: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose key is the id of its component, so that one
-    document of each group stays.  Of rows that repeat this key one stays.
-    Rows with a null key stay: nothing tells which of them to keep."""
-    members = near_duplicates(df, words, radius, key, text)
-    kept = members.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    named = df.where(F.col(key).isNotNull()).join(materialize(kept, "kept_keys"), key, "left_semi")
-    repeated = materialize(named.groupBy(key).count().where("count > 1").select(key), "repeated_keys")
-    single = named.join(repeated, key, "left_anti")
-    once = named.join(repeated, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(once).unionByName(df.where(F.col(key).isNull()))
+    """One row of each component of near duplicates: the one with the least
+    key, or any key rather than none, and of these the one with the least hash.
+    Keys only rank the rows, so they may be null or repeat."""
+    # Maps have no hash; rows that differ only in them are as good as equal.
+    row = F.xxhash64(*(c for c, kind in df.dtypes if "map<" not in kind))
+    docs = materialize(with_fingerprints(df.select(key, text, row.alias("__row")), words, text).drop(text), "fingerprints")
+    copies = docs.groupBy("simhash", key, "__row").agg(F.count("*").alias("copies"))
+    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "__row", "copies")
+    kept = _with_roots(copies, rank, radius).groupBy("root").agg(F.min("least").alias("least"))
+    kept = materialize(kept.select("least.__row", "least.copies"), "kept_rows")
+    marked = df.withColumn("__row", row)
+    single = marked.join(kept.where("copies = 1"), "__row", "left_semi")
+    once = marked.join(kept.where("copies > 1"), "__row", "left_semi").dropDuplicates(["__row"])
+    return single.unionByName(once).select(df.columns)

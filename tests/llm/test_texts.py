@@ -122,7 +122,14 @@ def test_one_document_of_each_group_stays(spark):
     text = words(random.Random(1), 50, 1000)
     rows = [(5, text), (3, text), (3, text), (9, None), (8, ""), (7, words(random.Random(2), 50, 1000)), (None, text)]
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(r["doc_id"] or -1 for r in kept) == [-1, 3, 7, 8]
+    assert sorted(r["doc_id"] or -1 for r in kept) == [3, 7, 8]
+
+
+def test_groups_keep_one_document_whatever_their_ids(spark):
+    a, b, c = (words(random.Random(i), 50, 1000) for i in range(3))
+    rows = [(1, a, "x"), (1, b, "x"), (2, b, "x"), (None, c, "x"), (None, c, "x"), (None, c, "y")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, a), (1, b), (0, c)])
 
 
 def test_pieces_equal_the_library_and_decode_exactly(spark, model_file, monkeypatch):
