@@ -27,6 +27,8 @@ TRAINING_ROWS, RUNS = 4000, 20_000
 SWITCH = 12.0
 #: Words whose scores a task remembers; beyond that it starts anew.
 REMEMBERED = 500_000
+#: New words scored at a time, so that a very long text needs little more memory.
+AT_ONCE = 8192
 UNKNOWN = "und"
 
 #: First and last letter of the main ranges of each script.
@@ -47,7 +49,11 @@ SCRIPTS = [
     ("hangul", 0xAC00, 0xD7AF),
 ]
 
+#: Letters of a word that are labelled as one; longer words are cut.
+LONGEST = 64
+
 _WORD = re.compile(r"[^\W\d_]+")
+_PIECE = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
 
 
 def script_of(word: str) -> str:
@@ -63,8 +69,23 @@ def _script(letter: str) -> str:
 
 def runs_of(word: str) -> list[str]:
     """Runs of three letters, with the word's edges as letters."""
+    return _runs(f"<{word}>")
+
+
+def _runs(framed: str) -> list[str]:
+    return [framed[i : i + 3] for i in range(len(framed) - 2)]
+
+
+def pieces_of(word: str) -> list[str]:
+    """A long word in pieces, each between the letters or edges beside it, so
+    that together they have all runs of the word."""
     w = f"<{word}>"
-    return [w[i : i + 3] for i in range(len(w) - 2)]
+    return [w[i : i + LONGEST + 2] for i in range(0, len(word), LONGEST)]
+
+
+def _framed(word: str) -> str:
+    """A whole word between its edges; pieces of long words have theirs."""
+    return word if len(word) > LONGEST or word[-1] == ">" else f"<{word}>"
 
 
 @dataclass(frozen=True)
@@ -128,12 +149,12 @@ class Labeller:
 
     def _learn(self, words: list[str]) -> None:
         """Score words that are new to this task."""
-        lower = [w.lower()[:64] for w in words]
-        runs = [runs_of(w) for w in lower]
+        lower = [_framed(w).lower() for w in words]
+        runs = [_runs(w) for w in lower]
         numbers = np.fromiter(map(self.number.get, chain.from_iterable(runs), repeat(len(self.number))), np.int64)
         first = np.cumsum([0, *map(len, runs[:-1])])
         own = np.add.reduceat(self.runs[numbers], first, axis=0)
-        scripts = [script_of(w) for w in lower]
+        scripts = [script_of(w[1]) for w in lower]
         for script in set(scripts):
             allowed = self.model.scripts.get(script)
             if allowed is not None and not allowed.all() and allowed.any():
@@ -152,7 +173,9 @@ class Labeller:
             self._forget()
         rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
         if len(new := np.flatnonzero(rows < 0)):
-            self._learn(list(dict.fromkeys([words[i] for i in new.tolist()])))
+            unknown = list(dict.fromkeys([words[i] for i in new.tolist()]))
+            for at in range(0, len(unknown), AT_ONCE):
+                self._learn(unknown[at : at + AT_ONCE])
             rows[new] = [self.rows[words[i]] for i in new.tolist()]
         scores = self.scores[rows]
         best = int(scores.sum(0).argmax())
@@ -179,15 +202,16 @@ class Labeller:
         words = _WORD.findall(text) if text else []
         if not words or not self.model.languages:
             return UNKNOWN, 0.0, []
-        path = self.path(words)
+        cut = max(map(len, words)) > LONGEST
+        path = self.path([p for w in words for p in (pieces_of(w) if len(w) > LONGEST else [w])] if cut else words)
         if (path == path[0]).all():
             lang = self.model.languages[path[0]]
             return lang, 1.0, [(text.index(words[0]), text.rindex(words[-1]) + len(words[-1]), lang)]
-        letters = np.bincount(path, np.fromiter(map(len, words), np.int64, len(words)), len(self.model.languages))
+        at = [m.span() for m in _PIECE.finditer(text)]
+        letters = np.bincount(path, [end - start for start, end in at], len(self.model.languages))
         main = int(letters.argmax())
         turns = np.flatnonzero(np.diff(path)) + 1
-        at = [m.span() for m in _WORD.finditer(text)]
-        first, last = [0, *turns.tolist()], [*(turns - 1).tolist(), len(words) - 1]
+        first, last = [0, *turns.tolist()], [*(turns - 1).tolist(), len(path) - 1]
         spans = [(at[a][0], at[b][1], self.model.languages[path[a]]) for a, b in zip(first, last)]
         return self.model.languages[main], float(letters[main] / letters.sum()), spans
 

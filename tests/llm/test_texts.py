@@ -15,7 +15,7 @@ from roadlens.llm import contamination, simhash
 from roadlens.llm.components import component_roots
 from roadlens.llm.contamination import find_passages, is_contaminated, words_hit
 from roadlens.llm.corpus import with_known_language
-from roadlens.llm.languages import learn_languages, with_languages
+from roadlens.llm.languages import learn_languages, pieces_of, runs_of, with_languages
 from roadlens.llm.pieces import PieceCodec, Vocabulary, count_pieces, encode_texts
 from roadlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from roadlens.llm.token_counts import length_histogram
@@ -175,6 +175,19 @@ def test_languages_of_mixed_and_empty_texts(spark):
     assert found[4]["main_language"] == "el"
 
 
+def test_long_words_are_labelled_to_their_end(spark):
+    # Made-up languages of a few words each, written without spaces.
+    english, french = "thewaterunderthatbridgewiththem", "unemaisonavecleurchienquenous"
+    docs = spark.createDataFrame([(1, english, "en"), (2, french, "fr")], "doc_id long, text string, lang string")
+    text = f"{english * 3}{french * 9}"
+    found = with_languages(spark.createDataFrame([(text,)], "text string"), learn_languages(docs)).first()
+    first, second = found["language_spans"]
+    assert (found["main_language"], first["lang"], second["lang"]) == ("fr", "en", "fr")
+    assert first["start"] == 0 and first["end"] == second["start"] and second["end"] == len(text)
+    assert found["language_share"] == (second["end"] - second["start"]) / len(text)
+    assert [r for p in pieces_of(text) for r in (p[i : i + 3] for i in range(len(p) - 2))] == runs_of(text)
+
+
 @pytest.mark.parametrize("lang", [None, "en"])
 def test_texts_with_letters_stay_whether_or_not_a_language_is_known(spark, lang):
     rows = [(1, "the water", lang), (2, "το νερό", None), (3, None, None), (4, "12 !", None), (5, "", None)]
