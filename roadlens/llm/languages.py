@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.rows import append_columns, sample_rows
 
-#: Labelled texts that the letter runs are learned from at most, and most runs kept for each language.
+#: For each language, labelled texts that its letter runs are learned from at most, and most runs kept.
 TRAINING_ROWS, RUNS = 4000, 20_000
 #: What a change of language costs, in the logarithm of a probability.
 SWITCH = 12.0
@@ -99,10 +99,10 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", most_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """A model from ``labelled`` (``key``, ``text``, ``lang``), of which at most
-    ``most_rows`` rows, chosen by hash, are used.  Rows with a
-    null text or language teach nothing."""
-    texts = sample_rows(labelled.where("text is not null and lang is not null").select(key, "text", "lang"), most_rows).select("text", "lang")
+    """A model from ``labelled`` (``key``, ``text``, ``lang``), of which about
+    ``most_rows`` rows of each language at most, chosen by hash, are used.  Rows
+    with a null text or language teach nothing."""
+    texts = sample_rows(labelled.where("text is not null and lang is not null").select(key, "text", "lang"), most_rows, "lang").select("text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

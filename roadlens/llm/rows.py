@@ -35,15 +35,24 @@ def append_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.
     return df.select(*kept.columns, *again).mapInArrow(run, schema)
 
 
-def sample_rows(df: DataFrame, most: int) -> DataFrame:
-    """About ``most`` distinct rows of ``df``, or all if it has no more.
+def sample_rows(df: DataFrame, most: int, each: str | None = None) -> DataFrame:
+    """About ``most`` distinct rows of ``df``, or all if it has no more.  With
+    ``each``, a column of few values, as many for each of its values.
 
     A row is taken by the hash of all its columns, so the same rows are taken
     whatever the partitioning.  Of equal rows one stays, so the sample is small
     even if most rows are copies of one.
     """
-    last = min(int(most / max(df.count(), 1) * 2**64), 2**64 - 1) - 2**63
-    chosen = df.withColumn("__hash", F.xxhash64(*df.columns)).where(F.col("__hash") <= F.lit(last))
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    if each is None:
+        last = min(int(most / max(df.count(), 1) * 2**64), 2**64 - 1) - 2**63
+        chosen = hashed.where(F.col("__hash") <= F.lit(last))
+    else:
+        # Copies don't count, or a value with very many of them would have few other rows.
+        rows = F.least(F.count("*"), F.approx_count_distinct("__hash"))
+        large = materialize(hashed.groupBy(F.col(each).alias("__each")).agg(rows.alias("__rows")).where(F.col("__rows") > most), "large_values")
+        last = (most / F.col("__rows") * 2.0**64 - 2.0**63).cast("long")
+        chosen = hashed.join(F.broadcast(large), F.col(each).eqNullSafe(F.col("__each")), "left").where(F.col("__rows").isNull() | (F.col("__hash") <= last)).select(hashed.columns)
     repeated = materialize(chosen.groupBy("__hash").count().where("count > 1").select("__hash"), "repeated_rows")
     once = chosen.join(repeated, "__hash", "left_semi").dropDuplicates(["__hash"])
     return chosen.join(repeated, "__hash", "left_anti").unionByName(once).drop("__hash")

@@ -103,6 +103,13 @@ def test_samples_stay_small_beside_many_copies(spark):
     assert sample_rows(rows.limit(0), 10).count() == 0
 
 
+def test_samples_have_rows_of_each_value(spark):
+    rare = F.when(F.col("id") < 3, "rare").when(F.col("id") < 3000, "copied").otherwise("common")
+    rows = spark.range(9000).select(rare.alias("lang"), F.when(F.col("id").between(100, 2999), 0).otherwise(F.col("id")).alias("key"))
+    found = {r["lang"]: r["count"] for r in sample_rows(rows, 200, "lang").groupBy("lang").count().collect()}
+    assert found["rare"] == 3 and found["copied"] == 98 and 120 < found["common"] < 280
+
+
 @pytest.fixture
 def turns(spark):
     # Made-up chats.
