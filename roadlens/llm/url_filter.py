@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlens.plans.common import materialize
 
-#: Levels of the tree; deeper segments share one wildcard.
+#: Levels of the tree at least; it is as deep as the longest path of a rule.  Deeper segments share one wildcard.
 LEVELS = 4
 #: A branch with more children than this, of which most hold few pages, has a variable segment below it.
 MANY_CHILDREN, PAGES_EACH = 20, 3
@@ -76,24 +76,25 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     host and path, and are judged as such.
     """
     parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
+    levels = max([LEVELS, *(r.path.removeprefix("/").removesuffix("/").count("/") + 1 for r in rules)])
     known = pages.drop("host", "path", "rule", "verdict").select("*", host_of(url).alias("host"), path_of(url).alias("path")).withColumn("__rule", matching_rule(rules))
-    deep = F.when(F.size("__parts") > LEVELS, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    shaped = known.withColumn("__parts", parts).withColumn("__shape", F.concat(F.transform(F.slice("__parts", 1, LEVELS), _segment), deep)).drop("__parts")
+    deep = F.when(F.size("__parts") > levels, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
+    shaped = known.withColumn("__parts", parts).withColumn("__shape", F.concat(F.transform(F.slice("__parts", 1, levels), _segment), deep)).drop("__parts")
     blocked = F.sum((F.col("__rule.verdict") == "block").cast("long"))
     shapes = shaped.groupBy("host", F.col("__shape").alias("shape")).agg(F.count("*").alias("n"), F.count("__rule").alias("judged"), F.coalesce(blocked, F.lit(0)).alias("unwanted"))
-    rated = materialize(_rated(materialize(shapes.withColumn("template", F.col("shape")), "url_shapes")), "url_templates")
+    rated = materialize(_rated(materialize(shapes.withColumn("template", F.col("shape")), "url_shapes"), levels), "url_templates")
     verdicts = rated.select(F.col("host").alias("__host"), F.col("shape").alias("__own"), F.when(F.col("rate") >= REJECT, "block").otherwise("allow").alias("__tree"), F.concat_ws("/", "template").alias("template"))
     joined = shaped.join(verdicts, (F.col("host") == F.col("__host")) & (F.col("__shape") == F.col("__own")), "left")
     return joined.withColumns({"rule": F.col("__rule.rule"), "verdict": F.coalesce("__rule.verdict", "__tree")}).drop("__rule", "__shape", "__host", "__own", "__tree")
 
 
-def _rated(shapes: DataFrame) -> DataFrame:
+def _rated(shapes: DataFrame, levels: int) -> DataFrame:
     """Shapes with their template and its smoothed share of unwanted pages."""
-    for level in range(1, LEVELS + 1):
+    for level in range(1, levels + 1):
         shapes = materialize(_generalised(shapes, level), "general_templates")
     total = shapes.agg(F.coalesce(F.sum("judged"), F.lit(0)).alias("judged"), F.coalesce(F.sum("unwanted"), F.lit(0)).alias("unwanted")).first()
     shapes = shapes.withColumn("rate", F.lit((total["unwanted"] + 1) / (total["judged"] + 2)))
-    for level in range(LEVELS + 2):
+    for level in range(levels + 2):
         shapes = materialize(_with_branch_rates(shapes, level), "branch_rates")
     return shapes
 
@@ -105,7 +106,7 @@ def _generalised(shapes: DataFrame, level: int) -> DataFrame:
     children = shapes.where(child.isNotNull()).groupBy("host", above.alias("above"), child.alias("child")).agg(F.sum("n").alias("n"))
     branches = children.groupBy("host", "above").agg(F.count("*").alias("children"), F.sum("n").alias("pages"))
     varied = branches.where((F.col("children") > MANY_CHILDREN) & (F.col("pages") < PAGES_EACH * F.col("children"))).select("host", "above", F.lit(True).alias("varies"))
-    general = F.concat(above, F.array(F.lit("*")), F.slice("template", level + 1, LEVELS + 1))
+    general = F.concat(above, F.array(F.lit("*")), F.slice("template", level + 1, F.size("template")))
     template = F.when(F.col("varies") & child.isNotNull(), general).otherwise(F.col("template"))
     return shapes.withColumn("above", above).join(varied, ["host", "above"], "left").withColumn("template", template).drop("above", "varies")
 

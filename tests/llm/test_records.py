@@ -35,6 +35,14 @@ def test_templates_take_the_verdict_of_judged_pages(spark):
     assert unruled == {("spam", "block"), ("news", "allow")}
 
 
+def test_templates_reach_as_deep_as_the_rules(spark):
+    rules = [Rule("s.net", f"/a/b/c/d/{part}/{i}", verdict) for part, verdict in (("spam", "block"), ("news", "allow")) for i in range(1, 10)]
+    urls = [f"http://s.net/a/b/c/d/{part}/{i}" for part in ("spam", "news") for i in range(100)]
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    unruled = {tuple(r) for r in found.where("rule is null").select(F.split("path", "/")[5], "verdict").distinct().collect()}
+    assert unruled == {("spam", "block"), ("news", "allow")}
+
+
 def test_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "TREE", 100)
     monkeypatch.setattr(vector_search, "LEAF", 8)
