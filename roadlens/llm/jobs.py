@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.clustering import centroid_clusters
 from roadlens.llm.contamination import find_passages, is_contaminated, words_hit
 from roadlens.llm.languages import learn_languages, with_languages
 from roadlens.llm.personal_data import KINDS, learn_spans, named_spans, with_personal_data
 from roadlens.llm.pieces import Vocabulary, count_pieces, encode_texts
+from roadlens.llm.shingle_join import similar_sets
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.token_counts import length_histogram
 from roadlens.llm.toxicity import learn_lexicon, with_toxicity
 from roadlens.llm.url_filter import Rule, judge_urls
 from roadlens.llm.vector_search import top_matches
+from roadlens.llm.whitening import whitened_vectors
 
 #: Known good and bad parts of the web.
 URL_RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"), Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block")]
@@ -105,3 +108,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
     labelled = with_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~_held_out(4, 2))))
     return labelled.select("doc_id", _held_out(4, 2).alias("held_out"), F.col("main_language").alias("lang_pred"), F.col("language_share").alias("score"), "language_spans")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster, with a digest of the cluster's centroid."""
+    found = centroid_clusters(_table(spark, root, "embeddings"))
+    digits = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.withColumn("centroid_sha256", F.sha2(digits.cast("binary"), 256)).drop("centroid")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_sets(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight strongest whitened components of each vector."""
+    return whitened_vectors(_table(spark, root, "embeddings"))

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from roadlens.plans.common import materialize
 
+#: Hash buckets that tell which rows may match a list of keys.
+BUCKETS = 2**20
+
 
 def append_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` appended.
@@ -56,3 +59,25 @@ def sample_rows(df: DataFrame, most: int, each: str | None = None) -> DataFrame:
     repeated = materialize(chosen.groupBy("__hash").count().where("count > 1").select("__hash"), "repeated_rows")
     once = chosen.join(repeated, "__hash", "left_semi").dropDuplicates(["__hash"])
     return chosen.join(repeated, "__hash", "left_anti").unionByName(once).drop("__hash")
+
+
+def _may_be_among(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+    """Rows of ``df`` that share a hash bucket with ``keys`` (``left_semi``), or
+    don't (``left_anti``).  There are at most ``BUCKETS`` buckets, so their list is
+    small enough to broadcast however many keys there are."""
+    bucket = F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
+    taken = keys.select(bucket.alias("__bucket")).distinct()
+    return df.withColumn("__bucket", bucket).join(F.broadcast(taken), "__bucket", how).drop("__bucket")
+
+
+def rows_among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in ``keys``.  Most others are left out
+    before any shuffle."""
+    return _may_be_among(df, keys, column, "left_semi").join(keys, column, "left_semi")
+
+
+def rows_outside(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is not in ``keys``.  Most of them are never
+    shuffled."""
+    unsure = _may_be_among(df, keys, column, "left_semi").join(keys, column, "left_anti")
+    return _may_be_among(df, keys, column, "left_anti").unionByName(unsure.select(df.columns))
