@@ -51,7 +51,8 @@ def _solve(matrix: np.ndarray, noise: float) -> np.ndarray:
         if 1 < len(group) < len(values):
             # Without their common part, the small differences between close values are solved as precisely.
             span = vectors[:, group]
-            vectors[:, group] = span @ _solve(span.T @ (rest @ span - values[group].mean() * span), noise / scale)
+            inner = span.T @ (rest @ span - values[group].mean() * span)
+            vectors[:, group] = span @ _solve((inner + inner.T) / 2, noise / scale)
     return vectors
 
 
