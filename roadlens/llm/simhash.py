@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import component_roots
-from roadlens.llm.rows import append_columns
+from roadlens.llm.rows import append_columns, rows_among, rows_outside
 from roadlens.plans.common import materialize
 
 SEED = 42
@@ -162,9 +162,12 @@ def keep_one_of_each(df: DataFrame, words: int = 3, radius: int = 2, key: str =
     docs = materialize(with_fingerprints(df.select(key, text, row.alias("__row")), words, text).drop(text), "fingerprints")
     copies = docs.groupBy("simhash", key, "__row").agg(F.count("*").alias("copies"))
     rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "__row", "copies")
-    kept = _with_roots(copies, rank, radius).groupBy("root").agg(F.min("least").alias("least"))
-    kept = materialize(kept.select("least.__row", "least.copies"), "kept_rows")
+    rooted = _with_roots(copies, rank, radius)
+    kept = materialize(rooted.groupBy("root").agg(F.min("least").alias("least")).select("root", F.col("least.__row").alias("kept"), "least.copies"), "kept_rows")
+    others = copies.drop("copies").join(rooted.select("simhash", "root").join(kept, "root"), "simhash").where("__row != kept").select("__row")
+    repeated = kept.where("copies > 1").select(F.col("kept").alias("__row"))
+    # Most rows have no copies, so the rows to look at are far fewer than those to keep.
+    copied = materialize(others.union(repeated), "copied_rows")
     marked = df.withColumn("__row", row)
-    single = marked.join(kept.where("copies = 1"), "__row", "left_semi")
-    once = marked.join(kept.where("copies > 1"), "__row", "left_semi").dropDuplicates(["__row"])
-    return single.unionByName(once).select(df.columns)
+    once = rows_among(marked, repeated, "__row").dropDuplicates(["__row"])
+    return rows_outside(marked, copied, "__row").unionByName(once).select(df.columns)
