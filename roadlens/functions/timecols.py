@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from roadlens.config import BUCKET_MINUTES, SLOTS_PER_DAY, TWO_PI
 
-SHARD_NAME_PATTERN = r"^dt_[0-9]{4}_[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-5][0-9]$"
-FORECAST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.000Z| [0-9]{2}:[0-9]{2}:[0-5][0-9])$"
+SHARD_NAME_PATTERN = r"^dt_[0-9]{4}_[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-5][0-9]\z"
+FORECAST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.000Z| [0-9]{2}:[0-9]{2}:[0-5][0-9])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -71,11 +71,15 @@ def volume_distribution(
     sum(v)``, and the sample deviation is taken over readings.  With
     ``weighting="bucket"`` every observed bucket weighs the same.
 
-    Works on the bucket-volume table (one row per bucket).  The mean is found
-    first, so that the deviation does not suffer cancellation.
+    Works on the bucket-volume table (one row per bucket).
     """
+    return volume_profile(bucket_volume(df, [*keys, ts], "v").withColumn("slot", slot_of(ts)), keys, weighting)
+
+
+def volume_profile(buckets: DataFrame, keys: Sequence[str] = ("segment_id",), weighting: str = "row") -> DataFrame:
+    """:func:`volume_distribution` of buckets whose volumes ``v`` are known.  The
+    mean is found first, so that the deviation does not suffer cancellation."""
     keys = list(keys)
-    buckets = bucket_volume(df, [*keys, ts], "v").withColumn("slot", slot_of(ts))
     if weighting == "bucket":
         out = buckets.groupBy(*keys, "slot").agg(
             F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean_volume"), F.stddev_samp("v").alias("stddev_volume")

@@ -76,6 +76,28 @@ def _lloyd_means(df: DataFrame, centres: Centres, x: str, y: str) -> dict[int, t
     return {r["_c"]: (r["mx"], r["my"], r["n"]) for r in rows}
 
 
+def _farthest(df: DataFrame, centres: Centres, tol: float, x: str, y: str) -> tuple[float, float] | None:
+    """The reading farthest from its nearest centre (of several the greatest),
+    or None if no reading is more than ``tol`` from one."""
+    apart = F.least(*[_sq_distance(c, x, y) for c in centres]) if len(centres) > 1 else _sq_distance(centres[0], x, y)
+    far = df.select(apart.alias("_apart"), x, y).where(F.col("_apart") > F.lit(tol * tol))
+    most = far.agg(F.max("_apart")).first()[0]
+    if most is None:
+        return None
+    return tuple(far.where(F.col("_apart") == F.lit(most)).agg(F.max(F.struct(x, y))).first()[0])
+
+
+def _refilled(df: DataFrame, centres: list, empty: list[int], tol: float, x: str, y: str) -> tuple[list, bool]:
+    """``centres`` with each empty one moved to the reading farthest from all
+    others, and whether any moved."""
+    placed = {i: c for i, c in enumerate(centres) if i not in empty}
+    for i in empty:
+        found = _farthest(df, list(placed.values()), tol, x, y) if placed else None
+        if found:
+            placed[i] = found
+    return [placed.get(i, c) for i, c in enumerate(centres)], any(i in placed for i in empty)
+
+
 def fit_regimes(
     df: DataFrame,
     start: Centres = DEFAULT_CENTRES,
@@ -89,18 +111,25 @@ def fit_regimes(
 
     The rounds begin at ``start``, so the same readings give the same regimes
     whatever their partitioning.  Each round is one aggregate over k keys; they
-    end after ``max_iter`` or when no centre moves by more than ``tol``.
+    end after ``max_iter`` or when no centre moves by more than ``tol``.  A
+    centre that has no readings moves to the reading farthest from the others, so
+    no regime is empty where as many readings as centres are more than ``tol``
+    apart; such rounds are not counted, up to ``max_iter`` of them.
     """
     points = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     centres = [(float(a), float(b)) for a, b in start]
+    done = refills = 0
     try:
-        for _ in range(max_iter):
+        while done < max_iter and refills < max_iter:
             means = _lloyd_means(points, centres, x, y)
             moved = [(means[i][0], means[i][1]) if i in means else c for i, c in enumerate(centres)]
+            empty = [i for i in range(len(centres)) if i not in means]
+            moved, refilled = _refilled(points, moved, empty, tol, x, y) if empty else (moved, False)
             settled = all(abs(a - b) <= tol for m, c in zip(moved, centres) for a, b in zip(m, c))
             centres = moved
-            if settled:
+            done, refills = done + (not refilled), refills + refilled
+            if settled and not refilled:
                 break
     finally:
         points.unpersist()

@@ -23,7 +23,8 @@ from roadlens.config import (
 from roadlens.functions.timecols import cyclic_cos, cyclic_sin, slot_of
 from roadlens.operators import profiles
 from roadlens.operators.models import risk_probability, silhouette_by_group
-from roadlens.plans.common import forecasts, readings, work_dir
+from roadlens.operators.moments import merge_moments, moments
+from roadlens.plans.common import forecasts, materialize, readings, work_dir
 from roadlens.sources.files import json_summary_scan, json_summary_sink
 from roadlens.sources.forecasts import parse_forecasts, unparsed_time_count
 from roadlens.sources.tables import read_table
@@ -374,15 +375,6 @@ WHERE fs.cluster_num IS NOT NULL
 """
 
 
-def forecast_time_distribution(f: DataFrame) -> DataFrame:
-    """Per scenario, segment, slot and regime: rows and the eight statistics,
-    over rows with a regime, velocity and travel time."""
-    clean = f.where(F.col("cluster_num").isNotNull() & F.col("velocity").isNotNull() & F.col("travel_time").isNotNull())
-    return profiles.time_of_day_summary(
-        clean.withColumnRenamed("slot", "interval_index"), ["scenario", "segment_id", "interval_index", "cluster_num"]
-    )
-
-
 SUMMARY_SCHEMAS = {
     "time_distribution": "segment_id bigint, interval_index int, cluster_num int, count bigint, mean_vel double, stddev_vel double, "
     "min_vel double, max_vel double, mean_time double, stddev_time double, min_time double, max_time double",
@@ -395,19 +387,39 @@ SUMMARY_SCHEMAS = {
 }
 
 
+def bucket_parts(f: DataFrame) -> DataFrame:
+    """The finest table of a forecast: per scenario, segment, bucket and regime
+    the mergeable statistics of its vehicles, those with both velocity and
+    travel time apart from others.  ``accidents`` lists the velocities of the few
+    vehicles in accidents."""
+    both = F.col("velocity").isNotNull() & F.col("travel_time").isNotNull()
+    return f.groupBy("scenario", "segment_id", "bucket", "slot", "cluster_num", both.alias("complete")).agg(
+        F.count(F.lit(1)).alias("n"),
+        profiles.count_if(F.col("velocity") >= SPEEDER_MPH).alias("speeders"),
+        *moments("velocity"),
+        *moments("travel_time"),
+        F.collect_list(F.when(F.col("accident") == 1, F.struct("velocity"))).alias("accidents"),
+    )
+
+
 def summary_results(f: DataFrame) -> dict[str, DataFrame]:
-    """The five published result sets of a forecast, each keyed by scenario."""
-    regimes = f.where(F.col("cluster_num").isNotNull())
+    """The five published result sets of a forecast, each keyed by scenario.
+
+    The forecast is read once, into its :func:`bucket_parts`; all result sets
+    are merged from these."""
+    parts = materialize(bucket_parts(f), "bucket_parts")
+    regimes = parts.where(F.col("cluster_num").isNotNull()).withColumnRenamed("slot", "interval_index")
+    both, rows = {"velocity": "vel", "travel_time": "time"}, F.sum("n").alias("count")
     return {
-        "time_distribution": forecast_time_distribution(f),
-        "cluster_summary": profiles.regime_summary(regimes, ["scenario", "segment_id", "cluster_num"]),
-        "cluster_frequencies": regimes.groupBy("scenario", "segment_id", "cluster_num", F.col("slot").alias("interval_index")).agg(
-            F.count(F.lit(1)).alias("frequency")
+        "time_distribution": merge_moments(regimes.where("complete"), ["scenario", "segment_id", "interval_index", "cluster_num"], both, rows),
+        "cluster_summary": merge_moments(regimes, ["scenario", "segment_id", "cluster_num"], both, rows, F.sum("speeders").alias("speeders_count")),
+        "cluster_frequencies": regimes.groupBy("scenario", "segment_id", "cluster_num", "interval_index").agg(F.sum("n").alias("frequency")),
+        "accidents_details": parts.select("scenario", "segment_id", F.col("bucket").alias("datetime"), "cluster_num", F.inline("accidents")).select(
+            "scenario", "segment_id", "datetime", "velocity", "cluster_num"
         ),
-        "accidents_details": f.where(F.col("accident") == 1).select(
-            "scenario", "segment_id", F.col("bucket").alias("datetime"), "velocity", "cluster_num"
+        "volume_distribution": profiles.volume_profile(
+            parts.where(F.col("bucket").isNotNull()).groupBy("scenario", "segment_id", "bucket", "slot").agg(F.sum("n").alias("v")), ["scenario", "segment_id"]
         ),
-        "volume_distribution": profiles.volume_distribution(f.where(F.col("bucket").isNotNull()), ["scenario", "segment_id"]),
     }
 
 

@@ -81,3 +81,19 @@ def test_results_of_a_scenario_are_replaced_as_a_whole(spark, tmp_path):
     paths = json_summary_sink({"summary": rows("a", "b"), "accidents": rows("b")}, str(tmp_path))
     left = spark.read.schema("n int, scenario string").json(paths["accidents"])
     assert {r["scenario"] for r in left.collect()} == {"b", "c"}
+
+
+def test_a_failed_load_leaves_the_old_table_whole(spark):
+    url = "jdbc:derby:memory:roadlens_swap;create=true"
+    jdbc.jdbc_sink(spark.range(3), url, "NUMBERS", "id BIGINT")
+    broken = spark.range(50).select(F.when(F.col("id") < 40, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).cast("long").alias("id"))
+    try:
+        jdbc.jdbc_sink(broken, url, "NUMBERS", "id BIGINT")
+    except Exception as e:
+        assert "lost" in str(e)
+    else:
+        raise AssertionError("the load should have failed")
+    count = lambda: jdbc.jdbc_query(spark, url, "SELECT COUNT(*) AS n FROM NUMBERS").first()["n"]
+    assert count() == 3
+    jdbc.jdbc_sink(spark.range(7), url, "NUMBERS", "id BIGINT")
+    assert count() == 7
