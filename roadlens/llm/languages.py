@@ -16,13 +16,13 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.rows import append_columns, sample_rows
 
-#: For each language, labelled texts that its letter runs are learned from at most, and most runs kept.
-TRAINING_ROWS, RUNS = 4000, 20_000
+#: Labelled texts of each language that its letter runs are learned from at most.
+TRAINING_ROWS = 4000
 #: What a change of language costs, in the logarithm of a probability.
 SWITCH = 12.0
 #: Words whose scores a task remembers; beyond that it starts anew.
@@ -52,8 +52,10 @@ SCRIPTS = [
 #: Letters of a word that are labelled as one; longer words are cut.
 LONGEST = 64
 
-_WORD = re.compile(r"[^\W\d_]+")
-_PIECE = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
+#: Signs for numbers that regular expressions take for letters, such as ½ and ².
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_PIECE = re.compile(rf"[^\W\d_{_NUMBERS}]{{1,{LONGEST}}}")
 
 
 def script_of(word: str) -> str:
@@ -90,10 +92,18 @@ def _framed(word: str) -> str:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of letter runs by language, and each script's languages."""
+    """Log-probabilities of letter runs by language, and each script's languages.
+
+    Most runs are known in few languages.  So a run's number leads to its part of
+    ``known``, the languages that have it, and of ``gains``, by how much it is
+    likelier there than a run that is ``unseen``.
+    """
 
     languages: list[str]
-    runs: dict[str, np.ndarray]
+    runs: dict[str, int]
+    starts: np.ndarray
+    known: np.ndarray
+    gains: np.ndarray
     unseen: np.ndarray
     scripts: dict[str, np.ndarray]
 
@@ -119,19 +129,22 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", most_rows: int = T
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(runs, pa.string()), pa.array(counts.values(), pa.int64())], ["lang", "run", "n"])
 
     counted = texts.mapInArrow(count, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    often = Window.partitionBy("lang").orderBy(F.startswith("run", F.lit("#")).desc(), F.desc("n"), "run")
-    found = counted.withColumn("place", F.row_number().over(often)).where(F.col("place") <= RUNS).collect()
+    found = counted.orderBy("run", "lang").collect()
     languages = sorted({r["lang"] for r in found})
     number = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[str, np.ndarray] = {}
+    scripts: dict[str, np.ndarray] = {}
     for r in found:
-        counts.setdefault(r["run"], np.zeros(len(languages)))[number[r["lang"]]] = r["n"]
-    scripts = {k[1:]: v for k, v in counts.items() if k[0] == "#"}
-    runs = {k: v for k, v in counts.items() if k[0] != "#"}
-    totals = sum(runs.values(), np.zeros(len(languages))) + 0.5 * (len(runs) + 1)
+        if r["run"][0] == "#":
+            scripts.setdefault(r["run"][1:], np.zeros(len(languages)))[number[r["lang"]]] = r["n"]
+    seen = [r for r in found if r["run"][0] != "#"]
+    runs = {run: i for i, run in enumerate(dict.fromkeys(r["run"] for r in seen))}
+    known, n = np.array([number[r["lang"]] for r in seen], np.int64), np.array([r["n"] for r in seen], float)
+    totals = np.bincount(known, n, len(languages)) + 0.5 * (len(runs) + 1)
+    starts = np.concatenate([[0], np.cumsum(np.bincount([runs[r["run"]] for r in seen], minlength=len(runs)))]).astype(np.int64)
     # A script belongs to a language if at least one in a thousand of its words is written in it.
     words = sum(scripts.values(), np.zeros(len(languages)))
-    return LanguageModel(languages, {k: np.log((v + 0.5) / totals).astype(np.float32) for k, v in runs.items()}, np.log(0.5 / totals).astype(np.float32), {k: v * 1000 >= np.maximum(words, 1) for k, v in scripts.items()})
+    allowed = {k: v * 1000 >= np.maximum(words, 1) for k, v in scripts.items()}
+    return LanguageModel(languages, runs, starts, known.astype(np.int32), np.log((n + 0.5) / 0.5).astype(np.float32), np.log(0.5 / totals).astype(np.float32), allowed)
 
 
 class Labeller:
@@ -139,8 +152,8 @@ class Labeller:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.number = {run: i for i, run in enumerate(model.runs)}
-        self.runs = np.array([*model.runs.values(), model.unseen])
+        # A run that no language has comes last, with nothing known.
+        self.starts = np.append(model.starts, model.starts[-1])
         self._forget()
 
     def _forget(self) -> None:
@@ -151,9 +164,13 @@ class Labeller:
         """Score words that are new to this task."""
         lower = [_framed(w).lower() for w in words]
         runs = [_runs(w) for w in lower]
-        numbers = np.fromiter(map(self.number.get, chain.from_iterable(runs), repeat(len(self.number))), np.int64)
-        first = np.cumsum([0, *map(len, runs[:-1])])
-        own = np.add.reduceat(self.runs[numbers], first, axis=0)
+        lengths, size = np.fromiter(map(len, runs), np.int64), len(self.model.languages)
+        numbers = np.fromiter(map(self.model.runs.get, chain.from_iterable(runs), repeat(len(self.model.runs))), np.int64)
+        each = self.starts[numbers + 1] - self.starts[numbers]
+        entries = np.repeat(self.starts[numbers] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        cells = np.repeat(np.repeat(np.arange(len(words)) * size, lengths), each) + self.model.known[entries]
+        gains = np.bincount(cells, self.model.gains[entries], len(words) * size).reshape(-1, size)
+        own = (gains + lengths[:, None] * self.model.unseen).astype(np.float32)
         scripts = [script_of(w[1]) for w in lower]
         for script in set(scripts):
             allowed = self.model.scripts.get(script)

@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -27,8 +29,6 @@ from roadlens.plans.common import materialize
 
 #: Labelled texts that a lexicon is learned from at most.
 TRAINING_ROWS = 20_000
-#: Most terms and exception phrases of a lexicon; those with the largest weights stay.
-LEXICON_TERMS = 5000
 #: A term must be this many times as frequent among toxic texts (as a logarithm), and be in so many of them.
 LEAST_WEIGHT, LEAST_TEXTS = 2.5, 4
 #: Lengths of word beginnings that can be terms; such a term ends with ``*`` and stands for all its forms.
@@ -92,11 +92,13 @@ class Scorer:
         found = list(self.automaton.iter(folded)) if len(self.automaton) else []
         if not found:
             return 0.0, 0
-        excused = [(end - size, end) for end, (size, weight) in found if not weight]
+        excused = sorted((end - size, end) for end, (size, weight) in found if not weight)
+        starts, upto = [a for a, _ in excused], list(accumulate((b for _, b in excused), max))
         words: dict[int, float] = {}  # by where a word begins, the greatest weight of its terms
         for end, (size, weight) in found:
             begin = end - size
-            if weight and not any(a <= begin and end <= b for a, b in excused):
+            before = bisect_right(starts, begin)
+            if weight and not (before and end <= upto[before - 1]):
                 words[begin] = max(weight, words.get(begin, 0.0))
         return 100 * sum(words.values()) / folded.count(" "), len(words)
 
@@ -143,7 +145,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
         return Lexicon({}, [], 1.0, -5.0)
     weight = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1)))
     terms = _counted(texts, _terms).where(F.col("toxic") >= LEAST_TEXTS).withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
-    weights = {r["term"]: r["weight"] for r in terms.orderBy(F.desc("weight"), "term").limit(LEXICON_TERMS).collect()}
+    weights = {r["term"]: r["weight"] for r in terms.collect()}
 
     def phrases(folded: str) -> set[str]:
         words = folded.split()
@@ -151,7 +153,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_
         return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in known or b in known}
 
     harmless = _counted(texts, phrases).where(F.col("clean") >= F.greatest(F.lit(3), F.col("toxic") * n_clean / n_toxic))
-    exceptions = [r["term"] for r in harmless.orderBy(F.desc("clean"), "term").limit(LEXICON_TERMS).collect()]
+    exceptions = [r["term"] for r in harmless.collect()]
     rough = Lexicon(weights, exceptions, 1.0, 0.0)
     scored = with_toxicity(texts, rough).select("toxic_density", "label").toPandas()
     return Lexicon(weights, exceptions, *_calibrated(np.log1p(scored["toxic_density"].to_numpy()), scored["label"].to_numpy(float)))

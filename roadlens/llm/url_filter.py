@@ -22,7 +22,7 @@ LEVELS = 4
 MANY_CHILDREN, PAGES_EACH = 20, 3
 #: Judged pages that the rate of the branch above counts for, and the deviation up to which siblings count as alike.
 PRIOR, ALIKE = 4.0, 1.96
-#: Share of unwanted pages from which a template is rejected.
+#: Share of unwanted pages above which a template is rejected; without judged pages it is just this.
 REJECT = 0.5
 
 
@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     Where no rule fits, the verdict comes from the tree: rules mark pages as
     wanted or not, each template has the smoothed share of unwanted ones, and a
     template without judged pages takes the share of the branch above, up to
-    the host and all hosts.  A null url and one without ``://`` have an empty
+    the host and all hosts.  If no page is judged at all, every one is allowed.  A null url and one without ``://`` have an empty
     host and path, and are judged as such.
     """
     parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     blocked = F.sum((F.col("__rule.verdict") == "block").cast("long"))
     shapes = shaped.groupBy("host", F.col("__shape").alias("shape")).agg(F.count("*").alias("n"), F.count("__rule").alias("judged"), F.coalesce(blocked, F.lit(0)).alias("unwanted"))
     rated = materialize(_rated(materialize(shapes.withColumn("template", F.col("shape")), "url_shapes"), levels), "url_templates")
-    verdicts = rated.select(F.col("host").alias("__host"), F.col("shape").alias("__own"), F.when(F.col("rate") >= REJECT, "block").otherwise("allow").alias("__tree"), F.concat_ws("/", "template").alias("template"))
+    verdicts = rated.select(F.col("host").alias("__host"), F.col("shape").alias("__own"), F.when(F.col("rate") > REJECT, "block").otherwise("allow").alias("__tree"), F.concat_ws("/", "template").alias("template"))
     joined = shaped.join(verdicts, (F.col("host") == F.col("__host")) & (F.col("__shape") == F.col("__own")), "left")
     return joined.withColumns({"rule": F.col("__rule.rule"), "verdict": F.coalesce("__rule.verdict", "__tree")}).drop("__rule", "__shape", "__host", "__own", "__tree")
 

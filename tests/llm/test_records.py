@@ -35,6 +35,12 @@ def test_templates_take_the_verdict_of_judged_pages(spark):
     assert unruled == {("spam", "block"), ("news", "allow")}
 
 
+def test_without_judged_pages_every_page_is_allowed(spark):
+    urls = [f"http://s{i % 3}.net/a/{i}" for i in range(30)]
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), [Rule("org", "/", "allow")])
+    assert {r["verdict"] for r in found.collect()} == {"allow"}
+
+
 def test_templates_reach_as_deep_as_the_rules(spark):
     rules = [Rule("s.net", f"/a/b/c/d/{part}/{i}", verdict) for part, verdict in (("spam", "block"), ("news", "allow")) for i in range(1, 10)]
     urls = [f"http://s.net/a/b/c/d/{part}/{i}" for part in ("spam", "news") for i in range(100)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from roadlens.llm.languages import learn_languages, pieces_of, runs_of, with_lan
 from roadlens.llm.pieces import PieceCodec, Vocabulary, count_pieces, encode_texts
 from roadlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from roadlens.llm.token_counts import length_histogram
-from roadlens.llm.toxicity import fold, learn_lexicon, with_toxicity
+from roadlens.llm.toxicity import Lexicon, Scorer, fold, learn_lexicon, with_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -206,3 +207,28 @@ def test_toxic_terms_are_found_in_disguise(spark):
     assert min(scores[:3]) > 0.7 > 0.3 > max(scores[3:]) and scores[5] == scores[6]
     assert fold("Tr4sh$$$, Ünd") == " trash und "
     assert with_toxicity(docs, learn_lexicon(docs, docs.where("label = 0"))).where("toxic_terms > 0").count() == 0
+
+
+def test_signs_for_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat", "en"), (2, "der Hund und die Katze", "de"), (3, "½ ² ⅷ ① 42", None), (4, "½the²", None)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: (r["main_language"], r["language_share"]) for r in with_languages(docs, learn_languages(docs)).collect()}
+    assert found == {1: ("en", 1.0), 2: ("de", 1.0), 3: ("und", 0.0), 4: ("en", 1.0)}
+
+
+def test_many_languages_need_little_memory(spark):
+    # Made-up languages, each with an alphabet of its own.
+    letters = [chr(0x4E00 + i) for i in range(4000)]
+    rng = random.Random(8)
+    texts = [(i, " ".join("".join(rng.choices(letters[i * 20 : i * 20 + 20], k=5)) for _ in range(200)), f"l{i:03}") for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = learn_languages(docs)
+    assert len(model.runs) > 50_000 and model.gains.nbytes + model.known.nbytes < 2_000_000
+    assert all(r["main_language"] == r["lang"] for r in with_languages(docs, model).collect())
+
+
+def test_long_texts_of_excused_terms_take_little_time():
+    scorer = Scorer(Lexicon({"bad": 3.0}, ["bad luck"], 1.0, 0.0))
+    begun = time.monotonic()
+    assert scorer.density("bad luck " * 60_000) == (0.0, 0)
+    assert scorer.density("bad luck " * 60_000 + "bad")[1] == 1
+    assert time.monotonic() - begun < 20
