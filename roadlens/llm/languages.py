@@ -52,10 +52,19 @@ SCRIPTS = [
 #: Letters of a word that are labelled as one; longer words are cut.
 LONGEST = 64
 
-#: Signs for numbers that regular expressions take for letters, such as ½ and ².
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
-_PIECE = re.compile(rf"[^\W\d_{_NUMBERS}]{{1,{LONGEST}}}")
+_WORD = re.compile(r"[^\W\d_]+")
+_PIECE = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
+#: Signs for numbers, such as ½ and ², that these patterns take for letters.
+_NUMBER = re.compile(f"[{''.join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())}]")
+
+
+def _words(text: str) -> tuple[list[str], str]:
+    """The words of a text, and the text with a space for each sign for a number."""
+    words = _WORD.findall(text)
+    if not all(map(str.isalpha, words)):
+        text = _NUMBER.sub(" ", text)
+        words = _WORD.findall(text)
+    return words, text
 
 
 def script_of(word: str) -> str:
@@ -118,7 +127,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", most_rows: int = T
         for batch in batches:
             words: dict[str, Counter] = defaultdict(Counter)
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words[lang].update(_WORD.findall(text.lower()))
+                words[lang].update(_words(text.lower())[0])
             counts: Counter = Counter()
             for lang, found in words.items():
                 for word, n in found.items():
@@ -216,7 +225,7 @@ class Labeller:
     def label(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
         """The main language, the share of letters in it, and the spans
         (start, end, language) of the text."""
-        words = _WORD.findall(text) if text else []
+        words, text = _words(text or "")
         if not words or not self.model.languages:
             return UNKNOWN, 0.0, []
         cut = max(map(len, words)) > LONGEST
