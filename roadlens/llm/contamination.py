@@ -3,12 +3,11 @@
 Texts become sequences of word numbers.  Of every window of word runs only the
 one with the least hash is kept as a fingerprint, for benchmark items and for
 texts alike, so any span long enough to count shares a fingerprint.  Where one
-meets, the match is extended to both sides word by word.
+meets, the match is extended to both sides as far as a span that holds it can reach.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -25,6 +24,11 @@ RUN = 7
 #: Characters of benchmark text that a task holds at a time; a larger benchmark takes several passes.
 BLOCK_CHARS = 20_000_000
 
+#: Stands between items; no word has this number.
+GAP = 2**32 - 1
+#: Places of one fingerprint that are compared at a time.
+PLACES_AT_ONCE = 65_536
+
 #: Lower-cases ASCII letters and turns all ASCII signs into spaces; other characters belong to words.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -41,7 +45,7 @@ def _run_hashes(numbers: np.ndarray, run: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     h = np.zeros(n, np.uint64)
     for k in range(run):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + numbers[k : k + n]
+        h = h * np.uint64(0x9E3779B97F4A7C15) + numbers[k : k + n].astype(np.uint64)
         h ^= h >> np.uint64(29)
     return h * np.uint64(0xBF58476D1CE4E5B9)
 
@@ -67,69 +71,92 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 class Passages:
-    """Fingerprints of benchmark items, and the search for them in a text."""
+    """Fingerprints of benchmark items, and the search for them in a text.
+
+    All items lie in one array of word numbers, each between gaps that match no
+    word.  The words around a text's fingerprint decide which shared spans run
+    through it, so equal surroundings are compared with the items only once and
+    repeated words cost no more than others.
+    """
 
     def __init__(self, items: list[tuple[int | None, bytes | None]], span: int):
-        self.span, self.window = span, max(1, span - min(RUN, span) + 1)
-        self.run = min(RUN, span)
+        self.span, self.run = span, min(RUN, span)
+        self.reach = span - self.run
         self.numbers: dict[bytes, int] = {}
-        self.items: list[tuple[int | None, np.ndarray]] = []
-        self.at: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        #: For runs of each length, the whole items shorter than a span that begin with it.
-        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.keys: list[int | None] = []
+        #: For each length, the whole items shorter than a span, with their keys.
+        self.short: dict[int, dict[bytes, set[int | None]]] = {}
+        gap = np.full(self.reach, GAP, np.uint32)
+        parts, hashes, places, owners, at = [gap], [], [], [], self.reach
         for key, text in items:
             if not (words := words_of(text)):
                 continue
-            own = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64)
-            i = len(self.items)
-            self.items.append((key, own))
+            own = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint32)
             if len(own) < span:
-                run = min(RUN, len(own))
-                self.short[run][int(_run_hashes(own[:run], run)[0])].append(i)
-            else:
-                hashes = _run_hashes(own, self.run)
-                for at in winnow(hashes, self.window):
-                    self.at[int(hashes[at])].append((i, int(at)))
-        self.short = {run: dict(found) for run, found in self.short.items()}
-        self.at = dict(self.at)
-        self.known = np.array(sorted(self.at), np.uint64)
-        self.known_short = {run: np.array(sorted(found), np.uint64) for run, found in self.short.items()}
+                self.short.setdefault(len(own), {}).setdefault(own.tobytes(), set()).add(key)
+                continue
+            found = _run_hashes(own, self.run)
+            chosen = winnow(found, self.reach + 1)
+            hashes.append(found[chosen])
+            places.append(chosen + at)
+            owners.append(np.full(len(chosen), len(self.keys)))
+            self.keys.append(key)
+            parts += [own, gap]
+            at += len(own) + self.reach
+        self.words = np.concatenate(parts)
+        joined = lambda arrays, kind: np.concatenate(arrays).astype(kind) if arrays else np.zeros(0, kind)
+        hashes = joined(hashes, np.uint64)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places, self.owners = hashes[order], joined(places, np.int64)[order], joined(owners, np.int64)[order]
+        self.known_short = {n: np.unique(_run_hashes(np.frombuffer(b"".join(found), np.uint32), n)[::n]) for n, found in self.short.items()}
+
+    def _through(self, print_hash: np.uint64, around: np.ndarray) -> tuple[tuple[int, int], set[int]]:
+        """How many words before and after the start of a fingerprint lie in
+        shared spans that run through it, and the items that share them.
+        ``around`` holds its words and those within reach on both sides."""
+        low, high = np.searchsorted(self.hashes, print_hash), np.searchsorted(self.hashes, print_hash, "right")
+        most, owners = (0, 0), set()
+        for a in range(low, high, PLACES_AT_ONCE):
+            places = self.places[a : min(high, a + PLACES_AT_ONCE)]
+            same = self.words[places[:, None] + np.arange(-self.reach, self.run + self.reach)] == around
+            before = np.logical_and.accumulate(same[:, : self.reach][:, ::-1], axis=1).sum(1)
+            after = np.logical_and.accumulate(same[:, self.reach :], axis=1).sum(1)
+            shared = (after >= self.run) & (before + after >= self.span)
+            if shared.any():
+                most = max(most[0], int(before[shared].max())), max(most[1], int(after[shared].max()))
+            owners.update(self.owners[a : a + len(places)][shared].tolist())
+        return most, owners
 
     def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int | None]]:
         """Spans of ``words`` (end exclusive, apart and in order) that some
         item shares, and the keys of these items."""
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
-        spans, keys = [], set()
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint32, len(words))
+        spans, owners, keys = [], set(), set()
         hashes = _run_hashes(numbers, self.run)
-        chosen = winnow(hashes, self.window)
-        seen: dict[tuple[int, int], int] = {}
-        for at in chosen[_among(hashes[chosen], self.known)].tolist():
-            for i, start in self.at[int(hashes[at])]:
-                if seen.get((i, at - start), -1) >= at:
-                    continue
-                key, own = self.items[i]
-                a, b = at - start, 0
-                low, high = max(0, -a), min(len(own), len(numbers) - a)
-                apart = np.flatnonzero(numbers[a + low : a + high] != own[low:high]) + low
-                cut = np.searchsorted(apart, start)
-                low = int(apart[cut - 1]) + 1 if cut else low
-                high = int(apart[cut]) if cut < len(apart) else high
-                seen[i, a] = a + high
-                if high - low >= self.span:
-                    spans.append((a + low, a + high))
-                    keys.add(key)
-        for run, found in self.short.items():
-            hashes = _run_hashes(numbers, run)
-            for at in np.flatnonzero(_among(hashes, self.known_short[run])).tolist():
-                for i in found[int(hashes[at])]:
-                    key, own = self.items[i]
-                    if np.array_equal(numbers[at : at + len(own)], own):
-                        spans.append((at, at + len(own)))
-                        keys.add(key)
-        return merged(spans), keys
+        chosen = winnow(hashes, self.reach + 1)
+        edge = np.zeros(self.reach, np.uint32)
+        padded, width = np.concatenate([edge, numbers, edge]), self.run + 2 * self.reach
+        met: dict[bytes, tuple[int, int]] = {}
+        for at in chosen[_among(hashes[chosen], self.hashes)].tolist():
+            around = padded[at : at + width]
+            if (same := around.tobytes()) not in met:
+                met[same], found = self._through(hashes[at], around)
+                owners |= found
+            before, after = met[same]
+            if after:
+                spans.append((at - before, at + after))
+        for n, found in self.short.items():
+            whole = set()
+            for at in np.flatnonzero(_among(_run_hashes(numbers, n), self.known_short[n])).tolist():
+                if (text := numbers[at : at + n].tobytes()) in found:
+                    spans.append((at, at + n))
+                    whole.add(text)
+            keys.update(*(found[text] for text in whole))
+        return merged(spans), keys | {self.keys[i] for i in owners}
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, a sorted array."""
     if not len(known):
         return np.zeros(len(values), bool)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
@@ -175,7 +202,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, span: int = 13, text: str
     for number, block in enumerate(_first(_blocks(benchmark, item_key, item_text))):
         if number:
             result = materialize(result, "passages_so_far")
-        result = _search_block(result, fields, spark.sparkContext.broadcast((block, span)), text)
+        result = _search_block(result, fields, spark.sparkContext.broadcast(Passages(block, span)), text)
     return result
 
 
@@ -187,7 +214,7 @@ def _first(blocks: Iterator[list]) -> Iterator[list]:
 
 def _search_block(df: DataFrame, fields: str, sent, text: str) -> DataFrame:
     def start():
-        passages = Passages(*sent.value)
+        passages = sent.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             column = lambda name: batch.column(batch.schema.get_field_index(name))

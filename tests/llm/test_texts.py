@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import contamination, simhash
 from roadlens.llm.components import component_roots
-from roadlens.llm.contamination import find_passages, is_contaminated, words_hit
+from roadlens.llm.contamination import Passages, find_passages, is_contaminated, words_hit, words_of
 from roadlens.llm.corpus import with_known_language
 from roadlens.llm.languages import learn_languages, pieces_of, runs_of, with_languages
 from roadlens.llm.pieces import PieceCodec, Vocabulary, count_pieces, encode_texts
@@ -62,6 +62,15 @@ def test_passages_match_brute_force(spark, monkeypatch, block):
     assert {r[0]: (r[1], r[2], r[3]) for r in found} == {i: passages_by_hand(t, items, 13) for i, t in enumerate(texts)}
 
 
+def test_long_repetitive_texts_are_searched_quickly():
+    """Made-up texts of a few words over and over, a megabyte each."""
+    passages = Passages([(1, b"a " * 20_000), (2, b"b a " * 20_000)], 13)
+    for text, spans, keys in [(b"a " * 500_000, [(0, 500_000)], {1}), (b"a b " * 250_000, [(0, 500_000)], {2}), ((b"a " * 12 + b"b ") * 40_000, [], set())]:
+        began = time.monotonic()
+        assert passages.search(words_of(text)) == (spans, keys)
+        assert time.monotonic() - began < 20
+
+
 def test_contamination_needs_a_twentieth_of_the_words(spark):
     item = " ".join(f"x{i}" for i in range(13))
     docs = spark.createDataFrame([(n, f"{item} {'y ' * n}") for n in (0, 247, 248)], "doc_id long, text string")
