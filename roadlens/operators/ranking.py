@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: A value is common if one row in so many holds it.
+COMMON_SHARE = 1000
+
+
 def _ranges(spark_df: DataFrame, requested: int | None) -> int:
     if requested:
         return int(requested)
@@ -117,11 +121,21 @@ def value_ranks(
 
 def percent_rank(df: DataFrame, value: str, name: str = "percent_rank") -> DataFrame:
     """Each row's ``(rows with a strictly smaller value) / (n - 1)``, 0 when
-    ``n = 1``; ties share the lowest rank.  Rows with a null value get null."""
+    ``n = 1``; ties share the lowest rank.  Rows with a null value get null.
+
+    Values held by at least one row in ``COMMON_SHARE`` are looked up in a
+    broadcast list, so their rows are never gathered in one task; there can be
+    at most ``COMMON_SHARE`` of them.  All other rows are joined by value.
+    """
     ranks, total = value_ranks(df, value, with_total=True)
     denom = max(total - 1, 1)
-    ranked = ranks.select(value, (F.col("below") / F.lit(float(denom))).alias(name))
-    return df.join(ranked, value, "left")
+    ranked = ranks.select(value, "rows", (F.col("below") / F.lit(float(denom))).alias(name))
+    common = ranked.where(F.col("rows") * COMMON_SHARE >= total).drop("rows").collect()
+    if not common:
+        return df.join(ranked.drop("rows"), value, "left")
+    looked_up = F.broadcast(df.sparkSession.createDataFrame(common, ranked.drop("rows").schema))
+    others = df.join(looked_up, value, "left_anti").join(ranked.drop("rows"), value, "left")
+    return df.join(looked_up, value).unionByName(others)
 
 
 class NoQualifyingValue(ValueError):

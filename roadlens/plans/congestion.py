@@ -1,15 +1,16 @@
-"""Jams and the drift of the congested regime."""
+"""Jams, peak hours and the drift of the congested regime."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.config import BUCKET_MINUTES
-from roadlens.functions.timecols import is_grid_time
+from roadlens.config import BUCKET_MINUTES, SLOTS_PER_DAY
+from roadlens.functions.timecols import is_grid_time, slot_of
 from roadlens.operators.regimes import assign_regimes
-from roadlens.plans.common import materialize
+from roadlens.plans.common import materialize, readings
 from roadlens.plans.modeling import _REGIME_CTE, _USABLE_CTE, usable
+from roadlens.sources.tables import read_table
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +101,54 @@ p AS (SELECT segment_id, count(*) FILTER (WHERE cluster_num = 0) / count(*) AS p
 SELECT w.*, w.congested_share - b.congested_share AS share_change, w.congested_time - b.congested_time AS time_change, profile_share, profile_time
 FROM w LEFT JOIN w b ON b.segment_id = w.segment_id AND b.week = w.week - 7 JOIN p ON p.segment_id = w.segment_id
 """
+
+
+def peak_hour_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each segment's busiest hour of every day, how evenly traffic fills it
+    and how close it comes to the segment's capacity.
+
+    An hour is any four buckets in a row within the day; of equal ones the
+    earliest counts.  Each bucket is copied to the at most four hours it lies in,
+    after readings have been summed to buckets.
+    """
+    moving = F.when(F.col("velocity") > 0, F.col("velocity"))
+    buckets = (
+        readings(spark, root, ["segment_id", "shard_name", "velocity"])
+        .where(is_grid_time("bucket"))
+        .groupBy("segment_id", "bucket")
+        .agg(F.count("*").alias("n"), F.sum(moving).alias("speed"), F.count(moving).alias("moving"))
+    )
+    slot, last = slot_of("bucket"), SLOTS_PER_DAY - 4
+    first = F.explode(F.sequence(F.greatest(slot - 3, F.lit(0)), F.least(slot, F.lit(last))))
+    hours = buckets.withColumn("first", first).groupBy("segment_id", F.to_date("bucket").alias("day"), "first").agg(
+        F.sum("n").alias("vehicles"), F.max("n").alias("fullest"), F.sum("speed").alias("speed"), F.sum("moving").alias("moving")
+    )
+    # Every fourth hour together cover the day once.
+    whole = F.sum(F.when(F.col("first") % 4 == 0, F.col("vehicles")))
+    peak = F.max_by(F.struct("first", "vehicles", "fullest", "speed", "moving"), F.struct(F.col("vehicles"), -F.col("first")))
+    days = hours.groupBy("segment_id", "day").agg(peak.alias("peak"), whole.alias("readings")).select("segment_id", "day", "peak.*", "readings")
+    capacity = read_table(spark, root, "road_segments").select("segment_id", "capacity_per_bucket")
+    return days.join(capacity, "segment_id", "left").select(
+        "segment_id",
+        "day",
+        F.timestamp_add("MINUTE", F.col("first") * BUCKET_MINUTES, F.col("day").cast("timestamp_ntz")).alias("peak_start"),
+        F.col("vehicles").alias("peak_vehicles"),
+        (F.col("vehicles") / F.col("readings")).alias("day_share"),
+        (F.col("vehicles") / (4 * F.col("fullest"))).alias("peak_hour_factor"),
+        F.try_divide("vehicles", 4 * F.col("capacity_per_bucket")).alias("capacity_use"),
+        F.try_divide("speed", "moving").alias("mean_velocity"),
+    )
+
+
+PEAK_HOUR_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, segment_id, try_strptime(shard_name, 'dt_%Y_%m_%d_%H_%M_%S') AS bucket, velocity FROM sensor_readings),
+t AS (SELECT *, bucket::DATE AS day, hour(bucket) * 4 + minute(bucket) // 15 AS slot FROM r WHERE minute(bucket) % 15 = 0 AND second(bucket) = 0),
+b AS (SELECT segment_id, day, slot, count(*) AS n FROM t GROUP BY ALL),
+h AS (SELECT segment_id, day, s.first, sum(n) AS vehicles, max(n) AS fullest FROM b, range(93) s(first) WHERE slot BETWEEN s.first AND s.first + 3 GROUP BY ALL),
+p AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY segment_id, day ORDER BY vehicles DESC, first) = 1)
+SELECT p.segment_id, p.day, p.day + to_minutes(15 * p.first::INT) AS peak_start, p.vehicles::BIGINT AS peak_vehicles, p.vehicles / count(*) AS day_share,
+       p.vehicles / (4 * p.fullest) AS peak_hour_factor, p.vehicles / nullif(4 * g.capacity_per_bucket, 0) AS capacity_use,
+       avg(velocity) FILTER (WHERE velocity > 0 AND slot BETWEEN p.first AND p.first + 3) AS mean_velocity
+FROM p JOIN t USING (segment_id, day) LEFT JOIN road_segments g ON g.segment_id = p.segment_id
+GROUP BY p.segment_id, p.day, p.first, p.vehicles, p.fullest, g.capacity_per_bucket
+"""

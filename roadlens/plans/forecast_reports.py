@@ -158,24 +158,23 @@ FROM s GROUP BY scenario
 """
 
 
-def scenario_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Per scenario: accidents per million vehicle-miles, speeding share and
-    the row-weighted mean of regime mean travel times."""
-    f = _with_regime(spark, root)
-    per_regime = f.groupBy("scenario", "cluster_num").agg(
+def scores(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Accidents per million vehicle-miles, speeding share and the row-weighted
+    mean of regime mean travel times, for each group of stored forecast rows."""
+    per_regime = _with_regime(spark, root).groupBy(*keys, "cluster_num").agg(
         F.count(F.lit(1)).alias("n"),
         profiles.count_if(F.col("velocity") >= SPEEDER_MPH).alias("sp"),
         profiles.count_if(F.col("accident") == 1).alias("acc"),
         F.avg("travel_time").alias("m"),
     )
-    out = per_regime.groupBy("scenario").agg(
+    out = per_regime.groupBy(*keys).agg(
         F.sum("n").alias("vehicles"),
         F.sum("sp").alias("speeders"),
         F.sum("acc").alias("accidents"),
         (F.sum(F.col("m") * F.col("n")) / F.sum(F.when(F.col("m").isNotNull(), F.col("n")))).alias("mean_minutes"),
     )
     return out.select(
-        "scenario",
+        *keys,
         F.col("vehicles").cast("long"),
         F.col("speeders").cast("long"),
         F.coalesce("accidents", F.lit(0)).cast("long").alias("accidents"),
@@ -185,6 +184,12 @@ def scenario_scorecard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scenario_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario: accidents per million vehicle-miles, speeding share and
+    the row-weighted mean of regime mean travel times."""
+    return scores(spark, root, ["scenario"])
+
+
 SCENARIO_SCORECARD_SQL = f"""
 WITH {_FORECAST_CTE},
 c AS (SELECT scenario, cluster_num, count(*) AS n, count(*) FILTER (WHERE velocity >= 70) AS sp,

@@ -3,9 +3,11 @@ responds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.measures import travel_time
+from roadlens.functions.timecols import is_grid_time, slot_of, weekday_flag
 from roadlens.operators.rules import incident_impact as impact
 from roadlens.operators.rules import incident_steps
 from roadlens.plans.common import readings
@@ -107,3 +109,53 @@ SELECT s.lanes_open::INT AS lanes_open, s.step::INT AS step, count(DISTINCT s.in
 FROM s LEFT JOIN b USING (segment_id, bucket)
 GROUP BY ALL
 """
+
+
+def incident_delay_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What each incident cost drivers: the vehicles in the buckets it affects
+    and the minutes they lost against normal traffic.
+
+    Normal is the segment's mean travel time in the same slot on the same kind
+    of day, over buckets that no incident affects; ``uncompared`` vehicles have
+    none.  Incidents that affect one bucket share its delay, so that all delays
+    add up to the delay of all affected vehicles.  Readings are summed to
+    buckets before anything is joined.
+    """
+    incidents = read_table(spark, root, "incidents")
+    timed = readings(spark, root, ["segment_id", "shard_name", "velocity"], F.col("velocity") > 0).where(is_grid_time("bucket"))
+    per_bucket = timed.groupBy("segment_id", "bucket").agg(F.count("*").alias("n"), F.sum(travel_time("velocity")).alias("minutes"))
+    affected = impact(incidents).select("segment_id", "bucket", F.col("incidents").alias("sharing"))
+    alike = Window.partitionBy("segment_id", slot_of("bucket"), weekday_flag("bucket"))
+    free = lambda c: F.sum(F.when(F.col("sharing").isNull(), F.col(c))).over(alike)
+    normal = per_bucket.join(affected, ["segment_id", "bucket"], "left").withColumn("normal", free("minutes") / free("n"))
+    caught = normal.where("sharing is not null").select(
+        "segment_id", "bucket", "n", F.when(F.col("normal").isNull(), F.col("n")).alias("unknown"), ((F.col("minutes") - F.col("n") * F.col("normal")) / F.col("sharing")).alias("delay")
+    )
+    costs = incident_steps(incidents).join(caught, ["segment_id", "bucket"]).groupBy("incident_id").agg(F.sum("n").alias("n"), F.sum("unknown").alias("unknown"), F.sum("delay").alias("delay"))
+    once = incidents.where("lanes_open is not null and duration_minutes is not null").select("incident_id", "segment_id", "reported_at").dropDuplicates(["incident_id"])
+    return once.join(costs, "incident_id", "left").select(
+        "incident_id",
+        "segment_id",
+        "reported_at",
+        F.coalesce("n", F.lit(0)).cast("long").alias("vehicles"),
+        F.coalesce("unknown", F.lit(0)).cast("long").alias("uncompared"),
+        F.coalesce("delay", F.lit(0.0)).alias("delay_minutes"),
+    )
+
+
+_DELAY_CTE = f"""{_IMPACT_CTE},
+r AS (SELECT DISTINCT reading_id, segment_id, try_strptime(shard_name, 'dt_%Y_%m_%d_%H_%M_%S') AS bucket, 300 / velocity AS travel_time
+      FROM sensor_readings WHERE velocity > 0),
+t AS (SELECT r.*, impact.incidents AS sharing, bucket::TIME AS clock, isodow(bucket) < 6 AS weekday
+      FROM r LEFT JOIN impact USING (segment_id, bucket) WHERE minute(bucket) % 15 = 0 AND second(bucket) = 0),
+p AS (SELECT segment_id, clock, weekday, avg(travel_time) AS normal FROM t WHERE sharing IS NULL GROUP BY ALL),
+d AS (SELECT t.*, normal FROM t LEFT JOIN p USING (segment_id, clock, weekday) WHERE sharing IS NOT NULL)
+"""
+
+INCIDENT_DELAY_COST_SQL = f"""
+WITH {_DELAY_CTE}
+SELECT i.incident_id, i.segment_id, i.reported_at, count(d.reading_id) AS vehicles,
+       count(d.reading_id) FILTER (WHERE normal IS NULL) AS uncompared, coalesce(sum((travel_time - normal) / sharing), 0) AS delay_minutes
+FROM i LEFT JOIN e ON e.incident_id = i.incident_id LEFT JOIN d ON d.segment_id = e.segment_id AND d.bucket = e.bucket
+GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ CASES = [
     (incidents.incident_impact, incidents.INCIDENT_IMPACT_SQL),
     (incidents.incident_slowdown_report, incidents.INCIDENT_SLOWDOWN_REPORT_SQL),
     (incidents.incident_recovery_profile, incidents.INCIDENT_RECOVERY_PROFILE_SQL),
+    (incidents.incident_delay_cost, incidents.INCIDENT_DELAY_COST_SQL),
 ]
 
 
@@ -37,3 +38,10 @@ def test_split_readings_writes_both_sides(spark, sf0001, tmp_path):
     bad_ids = {r["reading_id"] for r in bad.select("reading_id").collect()}
     good_ids = {r["reading_id"] for r in good.select("reading_id").collect()}
     assert bad_ids and good_ids and not (bad_ids & good_ids)
+
+
+def test_incident_delays_add_up(spark, sf001):
+    """The delay of a bucket is counted once, however many incidents affect it."""
+    got = incidents.incident_delay_cost(spark, sf001).agg({"delay_minutes": "sum"}).first()[0]
+    once = f"WITH {incidents._DELAY_CTE} SELECT sum(travel_time - normal) FROM d"
+    assert got == pytest.approx(duck(sf001).sql(once).fetchall()[0][0])

@@ -15,6 +15,7 @@ REPORTS = [
     (reliability, "forecast_backtest"),
     (policy, "forecast_csv_export"),
     (policy, "scenario_history_comparison"),
+    (policy, "policy_effect_report"),
 ]
 
 

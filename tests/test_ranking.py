@@ -8,6 +8,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.operators import ranking
 
@@ -71,3 +72,13 @@ def test_percent_rank_matches_brute_force(spark):
     n = len(values)
     for k, v in enumerate(values):
         assert got[k] == pytest.approx(sum(1 for x in values if x < v) / (n - 1))
+
+
+def test_rows_of_a_very_common_value_are_not_gathered(spark):
+    """Half of all rows hold one value; no partition of the result
+    may hold much more than its share."""
+    df = spark.range(0, 40_000, 1, 8).selectExpr("id as k", "cast(if(id % 2 = 0, 5, id) as double) as t")
+    ranked = ranking.percent_rank(df, "t")
+    sizes = [r[0] for r in ranked.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+    assert ranked.where("t = 5").select("percent_rank").distinct().collect()[0][0] == pytest.approx(2 / 39_999)
