@@ -195,6 +195,26 @@ def predicted_velocity(root: Column) -> Column:
     return fourth_power(root)
 
 
+def silhouette(moments: Column, cluster: Column, x: Column, y: Column) -> Column:
+    """A point's silhouette from its group's ``moments``: an array with one
+    struct per cluster ``c`` of its number of points ``n``, their sums ``sx``
+    and ``sy``, and the sum ``q`` of their squared norms."""
+    norm = x * x + y * y
+
+    def mean_d(m):
+        return norm - F.lit(2.0) * (x * m["sx"] + y * m["sy"]) / m["n"] + m["q"] / m["n"]
+
+    own = F.filter(moments, lambda m: m["c"] == cluster)[0]
+    a = (own["n"] * norm - F.lit(2.0) * (x * own["sx"] + y * own["sy"]) + own["q"]) / (own["n"] - F.lit(1))
+    b = F.array_min(F.transform(F.filter(moments, lambda m: m["c"] != cluster), mean_d))
+    return (
+        F.when(own["n"] <= 1, F.lit(0.0))
+        .when(F.greatest(a, b) <= 0, F.lit(0.0))
+        .when(a == b, F.lit(0.0))
+        .otherwise((b - a) / F.greatest(a, b))
+    )
+
+
 def silhouette_by_group(
     df: DataFrame,
     group: Sequence[str] = ("scenario",),
@@ -224,22 +244,7 @@ def silhouette_by_group(
         F.collect_list(F.struct(F.col("_c").alias("c"), "n", "sx", "sy", "q")).alias("cl")
     )
     joined = pts.join(per_group, group, "inner")
-    norm = F.col("_x") * F.col("_x") + F.col("_y") * F.col("_y")
-
-    def mean_d(m):
-        return norm - F.lit(2.0) * (F.col("_x") * m["sx"] + F.col("_y") * m["sy"]) / m["n"] + m["q"] / m["n"]
-
-    own = F.filter("cl", lambda m: m["c"] == F.col("_c"))[0]
-    a = (own["n"] * norm - F.lit(2.0) * (F.col("_x") * own["sx"] + F.col("_y") * own["sy"]) + own["q"]) / (own["n"] - F.lit(1))
-    others = F.transform(F.filter("cl", lambda m: m["c"] != F.col("_c")), mean_d)
-    b = F.array_min(others)
-    s = (
-        F.when(own["n"] <= 1, F.lit(0.0))
-        .when(F.greatest(a, b) <= 0, F.lit(0.0))
-        .when(a == b, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    scored = joined.withColumn("_s", s).withColumn("_k", F.size("cl"))
+    scored = joined.withColumn("_s", silhouette(F.col("cl"), F.col("_c"), F.col("_x"), F.col("_y"))).withColumn("_k", F.size("cl"))
     return scored.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
         F.when(F.max("_k") > 1, F.avg("_s")).alias("silhouette"),

@@ -252,3 +252,30 @@ def group_percentiles(
         .groupBy(*keys, "rows", "mean")
         .agg(*[F.min(F.when(holds[name] & (F.col("_upto") >= p), F.col(value))).alias(name) for name, p in place.items()])
     )
+
+
+def group_auc(df: DataFrame, keys: Sequence[str], score: str, label: str, pieces: int | None = None) -> DataFrame:
+    """Per ``keys`` group, ``auc``: the chance that a row with ``label`` 1 has a
+    higher ``score`` than one with label 0, ties counting half; null without
+    both kinds.
+
+    Equal scores are counted before they are shuffled and then cut into ranges.
+    Pairs within a range are counted there, those across ranges from the ranges'
+    totals, so no task sorts a whole group.
+    """
+    ones, zeros = (F.count(F.when(F.col(label) == v, 1)) for v in (1, 0))
+    counts = df.groupBy(*keys, score).agg(ones.alias("_ones"), zeros.alias("_zeros"))
+    splits = _splits(df, score, _ranges(df, pieces))
+    cut = Bucketizer(splits=splits, inputCol=score, outputCol="_range", handleInvalid="keep").transform(counts)
+    lower = lambda window, order: F.coalesce(F.sum("_zeros").over(window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = lower(Window.partitionBy(*keys, "_range"), score)
+    won = F.col("_ones") * (F.col("_lower") + F.col("_zeros") / 2)
+    ranges = cut.withColumn("_lower", inside).groupBy(*keys, "_range").agg(
+        F.sum(won).alias("_won"), F.sum("_ones").alias("_ones"), F.sum("_zeros").alias("_zeros")
+    )
+    pairs = F.sum("_ones").cast("double") * F.sum("_zeros")
+    return (
+        ranges.withColumn("_lower", lower(Window.partitionBy(*keys), "_range"))
+        .groupBy(*keys)
+        .agg((F.sum(F.col("_won") + F.col("_ones") * F.col("_lower")) / F.nullif(pairs, F.lit(0.0))).alias("auc"))
+    )

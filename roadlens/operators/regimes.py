@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,6 +137,61 @@ def fit_regimes(
     return sorted(centres, key=lambda c: c[0])
 
 
+def _widest_half(df: DataFrame, centres: Centres, x: str, y: str) -> tuple[float, float] | None:
+    """Mean of the readings on that side (slower or faster) of a centre that lie
+    farthest from it in total, or None if every reading lies on a centre."""
+    named = df.withColumn("_c", nearest_centre(centres, x, y))
+    sides = [F.when(F.col("_c") == i, _sq_distance(c, x, y)) for i, c in enumerate(centres)]
+    faster = [F.when(F.col("_c") == i, F.col(x) > F.lit(float(c[0]))) for i, c in enumerate(centres)]
+    halves = named.groupBy("_c", F.coalesce(*faster).alias("faster")).agg(
+        F.sum(F.coalesce(*sides)).alias("spread"), F.avg(x).alias("mx"), F.avg(y).alias("my")
+    )
+    widest = max(halves.collect(), key=lambda h: (h["spread"], h["_c"], h["faster"]), default=None)
+    return (widest["mx"], widest["my"]) if widest and widest["spread"] > 0 else None
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: list, max_iter: int) -> list[tuple[float, float]]:
+    """``centres`` after k-means rounds on a few weighted points."""
+    at = np.array(centres, dtype=float)
+    for _ in range(max_iter):
+        near = ((points[:, None] - at[None]) ** 2).sum(axis=2).argmin(axis=1)
+        size = np.bincount(near, weights, len(at))
+        sums = np.stack([np.bincount(near, weights * p, len(at)) for p in points.T], axis=1)
+        moved = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], at)
+        if np.allclose(moved, at, rtol=0, atol=1e-9):
+            break
+        at = moved
+    return [tuple(map(float, c)) for c in at]
+
+
+def fit_regime_counts(
+    df: DataFrame, most: int, max_iter: int = 1000, tol: float = 3e-3, x: str = "velocity", y: str = "travel_time"
+) -> dict[int, list[tuple[float, float]]]:
+    """Centres of every number of regimes from 1 to ``most``, by ascending
+    velocity; numbers above that of distinct readings are left out.
+
+    Each fit starts from the one before and splits its widest regime, so more
+    regimes don't fit worse.  The many rounds run on readings summed up by
+    speed in steps of a ten-thousandth: some ten thousand sums, however long
+    the history.  From there, few rounds over all readings are left until no centre
+    moves by more than ``tol``.
+    """
+    step = F.round(F.log(x) * 10_000).alias("step")
+    sums = np.array(df.groupBy(step).agg(F.avg(x), F.avg(y), F.count(F.lit(1))).drop("step").toPandas(), dtype=float)
+    distinct = df.select(x, y).distinct().limit(most).count()
+    fits: dict[int, list[tuple[float, float]]] = {}
+    for k in range(1, distinct + 1):
+        if k == 1:
+            start = [tuple(np.average(sums[:, :2], axis=0, weights=sums[:, 2]))]
+        else:
+            added = _widest_half(df, fits[k - 1], x, y)
+            if added is None:
+                break
+            start = _settle(sums[:, :2], sums[:, 2], [*fits[k - 1], added], max_iter)
+        fits[k] = fit_regimes(df, start, max_iter, tol, x, y)
+    return fits
+
+
 def label_with_centres(df: DataFrame, centres: Centres, x: str = "velocity", y: str = "travel_time") -> DataFrame:
     """Label rows with fitted centres (already ordered by velocity) and carry
     each row's centre."""

@@ -441,14 +441,16 @@ FROM uf, thr WHERE travel_time <= thr.t
 """
 
 
-def fit_risk_model(train: DataFrame) -> dict[str, float]:
+def fit_risk_model(train: DataFrame, max_iter: int = LOGISTIC_MAX_ITER, tol: float = 1e-6) -> dict[str, float]:
     """Logistic regression of ``accident`` on velocity and the cyclic slot
-    encoding, with a light L2 penalty, by MLlib; returns the coefficients."""
+    encoding, with a light L2 penalty, by MLlib; returns the coefficients.
+    Training ends after ``max_iter`` steps or when one improves the fit by less
+    than ``tol``."""
     data = VectorAssembler(
         inputCols=["velocity", "interval_cos", "interval_sin"], outputCol="_features", handleInvalid="skip"
     ).transform(train.where(F.col("accident").isin(0, 1)).withColumn("_label", F.col("accident").cast("double")))
     model = LogisticRegression(
-        featuresCol="_features", labelCol="_label", maxIter=LOGISTIC_MAX_ITER, regParam=LOGISTIC_REG_PARAM
+        featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=LOGISTIC_REG_PARAM, tol=tol
     ).fit(data)
     w = model.coefficients.toArray()
     return {"intercept": float(model.intercept), "velocity": float(w[0]), "cos": float(w[1]), "sin": float(w[2])}

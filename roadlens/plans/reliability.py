@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from roadlens.config import MINUTES_PER_SEGMENT_MPH, SLOTS_PER_DAY
 from roadlens.functions.timecols import bucket_at_slot, is_grid_time, slot_of
 from roadlens.operators import profiles
-from roadlens.operators.ranking import group_percentiles
+from roadlens.operators.models import risk_probability
+from roadlens.operators.ranking import group_auc, group_percentiles
 from roadlens.operators.rules import tag_periods
 from roadlens.plans.common import materialize, readings
 from roadlens.plans.history import _PERIODS_VALUES
-from roadlens.plans.modeling import _USABLE_CTE, usable
+from roadlens.plans.modeling import _USABLE_CTE, fit_risk_model, usable
 from roadlens.sources.tables import read_table
 
-#: The week that volume forecasts are tested on, and the start of the history.
+#: The week that forecasts are tested on, and the start of the history.
 TEST_START, TEST_DAYS, TRAINING_START = "2024-06-24 00:00:00", 7, "2024-06-01 00:00:00"
 
 
@@ -100,3 +101,34 @@ SELECT segment_id, sum(a)::BIGINT AS actual_vehicles, sum(f) AS forecast_vehicle
        sqrt(avg((f - a) * (f - a))) AS rmse, avg(abs(n - a))::DOUBLE AS naive_mae
 FROM t GROUP BY segment_id
 """
+
+
+def accident_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the accident-risk model on the weeks before the last of June and
+    report per segment how well it foresaw that week's accidents, beside a
+    risk that is the same for every reading.
+
+    Raises ``ValueError`` when the earlier weeks hold only one kind of reading.
+    """
+    start = F.lit(TEST_START).cast("timestamp_ntz")
+    end = F.timestamp_add("DAY", F.lit(TEST_DAYS), start)
+    r = usable(spark, root, ["accident"]).where(F.col("accident").isin(0, 1) & is_grid_time("bucket"))
+    r = r.where((F.col("bucket") >= F.lit(TRAINING_START).cast("timestamp_ntz")) & (F.col("bucket") < end))
+    r = materialize(r.select("segment_id", "bucket", "velocity", "interval_cos", "interval_sin", "accident"), "risk_readings")
+    train = r.where(F.col("bucket") < start)
+    share = train.agg(F.avg("accident")).first()[0]
+    if not share or share == 1:
+        raise ValueError("the accident-risk model needs training readings with and without accidents")
+    model = fit_risk_model(train, max_iter=200, tol=1e-12)
+    tested = r.where(F.col("bucket") >= start).select("segment_id", "accident", risk_probability(model=model).alias("p"))
+    tested = materialize(tested, "risk_scores")
+    loss = lambda p: -F.log(F.when(F.col("accident") == 1, p).otherwise(F.lit(1.0) - p))
+    scores = tested.groupBy("segment_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("accident").alias("accidents"),
+        F.sum("p").alias("expected_accidents"),
+        F.avg(loss(F.col("p"))).alias("log_loss"),
+        F.avg(loss(F.lit(share))).alias("naive_log_loss"),
+    )
+    auc = group_auc(tested, ["segment_id"], "p", "accident")
+    return scores.join(auc, "segment_id")
