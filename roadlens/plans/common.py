@@ -91,3 +91,9 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     p, fs = _hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         fs.delete(p, False)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job wrote and no longer needs."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)

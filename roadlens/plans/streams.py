@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans.common import is_dir, work_dir
 from roadlens.sources.tables import read_table, table_path
-from roadlens.streaming import feeds
+from roadlens.streaming import closures, feeds
 
 
-def _source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+def _source(spark: SparkSession, root: str, table: str = "sensor_readings") -> tuple[str, str | None]:
     """A folder of arriving files is the stream source itself; a single file
     is read from its folder with a file-name filter."""
-    path = table_path(root, "sensor_readings")
+    path = table_path(root, table)
     if is_dir(spark, path):
         return path, None
-    return root, "sensor_readings.parquet"
+    return root, f"{table}.parquet"
 
 
 def stream_observation_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +70,26 @@ SELECT segment_id, bucket, count(*) AS volume, count(*) FILTER (WHERE velocity >
 FROM r WHERE NOT coalesce(received_at > bucket + INTERVAL 135 MINUTE, false)
 GROUP BY ALL
 """
+
+
+def stream_closure_report(spark: SparkSession, root: str, lateness_minutes: int = 120) -> DataFrame:
+    """Vehicles that passed during each lane closure and their mean speed, from
+    the incidents and readings streams; closures that outlast both streams are
+    reported with what was seen."""
+    base = work_dir(spark, "stream_closures")
+    incidents, incidents_filter = _source(spark, root, "incidents")
+    source, glob = _source(spark, root)
+    report = closures.closure_report(
+        spark, incidents, source, f"{base}/out", f"{base}/checkpoint", lateness_minutes, incidents_filter=incidents_filter, readings_filter=glob
+    )
+    return report.unionByName(closures.unfinished_closures(spark, f"{base}/out"))
+
+
+STREAM_CLOSURE_REPORT_SQL = """
+WITH i AS (SELECT DISTINCT incident_id, segment_id, reported_at, reported_at + to_minutes(duration_minutes) AS ended_at, lanes_open
+           FROM incidents WHERE duration_minutes IS NOT NULL),
+r AS (SELECT DISTINCT reading_id, segment_id, passed_at, velocity FROM sensor_readings WHERE received_at <= passed_at + INTERVAL 2 HOUR)
+SELECT i.*, count(r.reading_id) AS vehicles, avg(r.velocity) FILTER (r.velocity > 0) AS mean_velocity
+FROM i LEFT JOIN r ON r.segment_id = i.segment_id AND r.passed_at >= i.reported_at AND r.passed_at < i.ended_at
+GROUP BY ALL
+"""
