@@ -2,11 +2,11 @@
 
 Sources are folders of Parquet files read with the declared reading schema.
 Retransmitted readings (same ``reading_id``, every column equal, so also
-the same ``received_at``) are dropped, however late they arrive: the state
-keeps the id of every reading.
-Sinks are exactly-once on restart: file sinks commit through their metadata
-log, and ``foreachBatch`` writes each micro-batch to a folder named by its
-batch id, which a replayed batch simply overwrites.  Every job keeps its
+the same ``received_at``) are dropped, however late they arrive: each
+micro-batch is compared with what earlier ones wrote for the same days, so no
+memory grows with the number of readings.
+Sinks are exactly-once on restart: each micro-batch writes to a folder named
+by its batch id, which a replayed batch simply overwrites.  Every job keeps its
 progress in a checkpoint folder, so a restart after a stop resumes where
 the last committed batch ended.
 """
@@ -23,10 +23,19 @@ from roadlens.config import BUCKET_MINUTES, SPEEDER_MPH
 from roadlens.functions.measures import travel_time
 from roadlens.functions.text import clean_vehicle_type
 from roadlens.functions.timecols import shard_time
+from roadlens.plans.common import path_exists
 from roadlens.sources.tables import SENSOR_READINGS
 
 LOG = logging.getLogger(__name__)
 
+OBSERVATIONS = (
+    "reading_id long, segment_id long, day date, datetime timestamp_ntz, vehicle_type string, velocity double, travel_time double, accident int"
+)
+ACCIDENTS = (
+    "reading_id long, segment_id long, road_name string, bucket timestamp_ntz, passed_at timestamp_ntz, received_at timestamp_ntz, "
+    "vehicle_type string, velocity double"
+)
+
 
 def readings_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings from a folder of Parquet files, with the declared schema;
@@ -39,11 +48,35 @@ def readings_stream(spark: SparkSession, source: str, file_glob: str | None = No
     return reader.parquet(source)
 
 
-def drop_retransmissions(stream: DataFrame) -> DataFrame:
-    """Keep the first arrival of each ``reading_id``, however late a reading or
-    its copy arrives.  The state holds the id of every reading so far, so use
-    the RocksDB state store for long-running streams."""
-    return stream.dropDuplicates(["reading_id"])
+def first_arrivals(batch: DataFrame, batch_id: int, written: str) -> DataFrame:
+    """Readings of a micro-batch that neither repeat within it nor were written by
+    an earlier one, with the ``day`` of their bucket.
+
+    ``written`` holds ``reading_id`` in folders by batch and day.  A repeated
+    reading has the same day, so only the days of this batch are read.
+    """
+    rows = batch.dropDuplicates(["reading_id"]).withColumn("day", F.to_date(shard_time("shard_name")))
+    spark = batch.sparkSession
+    if not path_exists(spark, written):
+        return rows
+    days = [r["day"] for r in batch.select(F.to_date(shard_time("shard_name")).alias("day")).distinct().collect()]
+    earlier = spark.read.schema("reading_id long, batch long, day date").parquet(written).where(F.col("batch") < batch_id)
+    same_days = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days))
+    return rows.join(earlier.where(same_days).select("reading_id"), "reading_id", "left_anti")
+
+
+def _write_by_day(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch's rows by day, in files that follow the days' sizes."""
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
+
+
+def _append_new(stream: DataFrame, shape, path: str, checkpoint: str) -> None:
+    """Process what has arrived: write ``shape(readings)`` of all new readings."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_by_day(shape(first_arrivals(batch, batch_id, path)), batch_id, path)
+
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def _run(query: StreamingQuery) -> None:
@@ -72,19 +105,9 @@ def ingest_observations(
     """Append newly arrived readings, deduplicated and enriched with bucket
     time, day and travel time, to a table partitioned by day; process what
     has arrived, then return the table."""
-    rows = observation_rows(drop_retransmissions(readings_stream(spark, source, file_glob, max_files_per_trigger)))
-    query = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("day")
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
-    _run(query)
-    return spark.read.parquet(out_path).select(
-        "reading_id", "segment_id", "day", "datetime", "vehicle_type", "velocity", "travel_time", "accident"
-    )
+    stream = readings_stream(spark, source, file_glob, max_files_per_trigger)
+    _append_new(stream, observation_rows, out_path, checkpoint)
+    return spark.read.schema(f"{OBSERVATIONS}, batch long").parquet(out_path).drop("batch")
 
 
 def accident_feed(
@@ -97,11 +120,11 @@ def accident_feed(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Emit each accident reading once, enriched with its segment's road name
-    (a stream-static join with the small segment table); process what has
+    (joined from the small segment table); process what has
     arrived, then return everything emitted so far."""
     accidents = readings_stream(spark, source, file_glob, max_files_per_trigger).where(F.col("accident") == 1)
     names = segments.select("segment_id", "road_name")
-    rows = drop_retransmissions(accidents).join(names, "segment_id", "left").select(
+    columns = [
         "reading_id",
         "segment_id",
         "road_name",
@@ -110,21 +133,21 @@ def accident_feed(
         "received_at",
         clean_vehicle_type("vehicle_type").alias("vehicle_type"),
         "velocity",
-    )
-    query = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start(out_path)
-    _run(query)
-    return spark.read.parquet(out_path)
+        "day",
+    ]
+    _append_new(accidents, lambda new: new.join(names, "segment_id", "left").select(*columns), out_path, checkpoint)
+    return spark.read.schema(f"{ACCIDENTS}, batch long, day date").parquet(out_path).drop("batch", "day")
 
 
 def _bucket_partials(batch: DataFrame, lateness_minutes: int, out_root: str, batch_id: int) -> None:
     deadline = F.timestamp_add("MINUTE", F.lit(BUCKET_MINUTES + lateness_minutes), F.col("bucket"))
-    tagged = batch.withColumn("bucket", shard_time("shard_name")).withColumn(
+    ids = f"{out_root}/ids"
+    tagged = first_arrivals(batch, batch_id, ids).withColumn("bucket", shard_time("shard_name")).withColumn(
         "_late", F.coalesce(F.col("received_at") > deadline, F.lit(False))
     )
-    tagged.persist()
+    tagged = tagged.select("reading_id", "segment_id", "bucket", "velocity", "accident", "day", "_late").persist()
     try:
+        _write_by_day(tagged.select("reading_id", "day"), batch_id, ids)
         partial = (
             tagged.where(~F.col("_late"))
             .groupBy("segment_id", "bucket")
@@ -160,7 +183,7 @@ def bucket_stats_stream(
     :func:`dropped_late`).  Each micro-batch writes partial sums to a folder
     named by its batch id; the current result sums the partials.
     """
-    stream = drop_retransmissions(readings_stream(spark, source, file_glob, max_files_per_trigger))
+    stream = readings_stream(spark, source, file_glob, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _bucket_partials(batch, lateness_minutes, out_root, batch_id)

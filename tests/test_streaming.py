@@ -112,6 +112,19 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, tmp_path):
     assert sorted(ids) == sorted({r[0] for r in rows})
 
 
+def test_copies_are_dropped_days_later_without_state(spark, tmp_path):
+    rows = _rows()
+    src, out, ck = (str(tmp_path / name) for name in ("src", "table", "ck"))
+    _write_files(src, rows[:30], 3)
+    later = [(200 + d, 7, f"dt_2024_06_{d:02d}_08_00_00", None, None, "car", 50.0, 0, None) for d in range(4, 9)]
+    _write_files(src, [*later, (300, 7, "no time", None, None, "car", 50.0, 0, None)], 2, first=3)
+    _write_files(src, [*rows, (300, 7, "no time", None, None, "car", 50.0, 0, None)], 1, first=5)
+    table = feeds.ingest_observations(spark, src, out, ck, max_files_per_trigger=1)
+    ids = [r["reading_id"] for r in table.select("reading_id").collect()]
+    assert sorted(ids) == sorted({r[0] for r in rows} | {r[0] for r in later} | {300})
+    assert not (tmp_path / "ck" / "state").exists()
+
+
 def test_accident_feed_emits_each_once(spark, tmp_path):
     rows = _rows()
     src = str(tmp_path / "src")
