@@ -137,59 +137,72 @@ def fit_regimes(
     return sorted(centres, key=lambda c: c[0])
 
 
-def _widest_half(df: DataFrame, centres: Centres, x: str, y: str) -> tuple[float, float] | None:
-    """Mean of the readings on that side (slower or faster) of a centre that lie
-    farthest from it in total, or None if every reading lies on a centre."""
-    named = df.withColumn("_c", nearest_centre(centres, x, y))
-    sides = [F.when(F.col("_c") == i, _sq_distance(c, x, y)) for i, c in enumerate(centres)]
-    faster = [F.when(F.col("_c") == i, F.col(x) > F.lit(float(c[0]))) for i, c in enumerate(centres)]
-    halves = named.groupBy("_c", F.coalesce(*faster).alias("faster")).agg(
-        F.sum(F.coalesce(*sides)).alias("spread"), F.avg(x).alias("mx"), F.avg(y).alias("my")
-    )
-    widest = max(halves.collect(), key=lambda h: (h["spread"], h["_c"], h["faster"]), default=None)
-    return (widest["mx"], widest["my"]) if widest and widest["spread"] > 0 else None
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    apart = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+    near = apart.argmin(axis=1)
+    return near, apart[np.arange(len(points)), near]
+
+
+def _split_widest(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """``centres`` and one more: the mean of the points on that side (slower or
+    faster) of a centre that lie farthest from it in total."""
+    near, apart = _nearest(points, centres)
+    side = 2 * near + (points[:, 0] > centres[near, 0])
+    widest = side == np.bincount(side, weights * apart).argmax()
+    return np.vstack([centres, np.average(points[widest], axis=0, weights=weights[widest])])
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: list, max_iter: int) -> list[tuple[float, float]]:
-    """``centres`` after k-means rounds on a few weighted points."""
-    at = np.array(centres, dtype=float)
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iter: int) -> np.ndarray:
+    """``centres`` after k-means rounds on weighted points."""
     for _ in range(max_iter):
-        near = ((points[:, None] - at[None]) ** 2).sum(axis=2).argmin(axis=1)
-        size = np.bincount(near, weights, len(at))
-        sums = np.stack([np.bincount(near, weights * p, len(at)) for p in points.T], axis=1)
-        moved = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], at)
-        if np.allclose(moved, at, rtol=0, atol=1e-9):
+        near, _ = _nearest(points, centres)
+        size = np.bincount(near, weights, len(centres))[:, None]
+        sums = np.stack([np.bincount(near, weights * p, len(centres)) for p in points.T], axis=1)
+        moved = np.where(size > 0, sums / np.maximum(size, 1), centres)
+        if np.allclose(moved, centres, rtol=0, atol=1e-9):
             break
-        at = moved
-    return [tuple(map(float, c)) for c in at]
+        centres = moved
+    return centres
 
 
 def fit_regime_counts(
-    df: DataFrame, most: int, max_iter: int = 1000, tol: float = 3e-3, x: str = "velocity", y: str = "travel_time"
+    df: DataFrame, fewest: int, most: int, max_iter: int = 1000, tol: float = 3e-3, x: str = "velocity", y: str = "travel_time"
 ) -> dict[int, list[tuple[float, float]]]:
-    """Centres of every number of regimes from 1 to ``most``, by ascending
-    velocity; numbers above that of distinct readings are left out.
-
-    Each fit starts from the one before and splits its widest regime, so more
-    regimes don't fit worse.  The many rounds run on readings summed up by
-    speed in steps of a ten-thousandth: some ten thousand sums, however long
-    the history.  From there, few rounds over all readings are left until no centre
-    moves by more than ``tol``.
+    """Centres of every number of regimes from ``fewest`` to ``most``, by
+    ascending velocity; numbers above that of distinct speeds are left out
+    (speeds within a ten-thousandth of each other may count as one).
+
+    The many rounds run on readings summed up by speed in steps of a
+    ten-thousandth: some ten thousand sums, however long the history.  There each
+    fit starts from the one before and splits its widest regime, so more regimes
+    don't fit worse.  A few rounds over all readings follow, each one aggregate
+    for all fits, until no centre moves by more than ``tol``.
     """
     step = F.round(F.log(x) * 10_000).alias("step")
     sums = np.array(df.groupBy(step).agg(F.avg(x), F.avg(y), F.count(F.lit(1))).drop("step").toPandas(), dtype=float)
-    distinct = df.select(x, y).distinct().limit(most).count()
-    fits: dict[int, list[tuple[float, float]]] = {}
-    for k in range(1, distinct + 1):
-        if k == 1:
-            start = [tuple(np.average(sums[:, :2], axis=0, weights=sums[:, 2]))]
-        else:
-            added = _widest_half(df, fits[k - 1], x, y)
-            if added is None:
+    points, weights = sums[:, :2], sums[:, 2]
+    fits, centres = {}, np.empty((0, 2))
+    for k in range(1, min(most, len(points)) + 1):
+        centres = _split_widest(points, weights, centres) if k > 1 else np.average(points, axis=0, weights=weights)[None]
+        centres = _settle(points, weights, centres, max_iter)
+        if k >= fewest:
+            fits[k] = [tuple(map(float, c)) for c in centres]
+    moving = dict(fits)
+    rows = df.select(x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max_iter):
+            if not moving:
                 break
-            start = _settle(sums[:, :2], sums[:, 2], [*fits[k - 1], added], max_iter)
-        fits[k] = fit_regimes(df, start, max_iter, tol, x, y)
-    return fits
+            labels = F.array(*[F.struct(F.lit(k).alias("k"), nearest_centre(c, x, y).alias("c")) for k, c in moving.items()])
+            found = rows.select(x, y, F.explode(labels).alias("fit")).groupBy("fit.k", "fit.c").agg(F.avg(x).alias("mx"), F.avg(y).alias("my"))
+            means = {(r["k"], r["c"]): (r["mx"], r["my"]) for r in found.collect()}
+            for k, old in list(moving.items()):
+                fits[k] = moving[k] = [means.get((k, i), c) for i, c in enumerate(old)]
+                if all(abs(a - b) <= tol for m, c in zip(fits[k], old) for a, b in zip(m, c)):
+                    del moving[k]
+    finally:
+        rows.unpersist()
+    return {k: sorted(c) for k, c in fits.items()}
 
 
 def label_with_centres(df: DataFrame, centres: Centres, x: str = "velocity", y: str = "travel_time") -> DataFrame:

@@ -22,7 +22,7 @@ def regime_count_study(spark: SparkSession, root: str) -> DataFrame:
     """
     speeds = readings(spark, root, ["velocity"], F.col("velocity") > 0)
     points = materialize(speeds.select("velocity", (F.lit(300.0) / F.col("velocity")).alias("travel_time")), "regime_points")
-    fits = {k: c for k, c in fit_regime_counts(points, MOST).items() if k >= FEWEST}
+    fits = fit_regime_counts(points, FEWEST, MOST)
     x, y = F.col("velocity"), F.col("travel_time")
     labelled = points
     for k, centres in fits.items():
