@@ -7,9 +7,10 @@ the congested regime.  Only the k centres and k means reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from roadlens.config import DEFAULT_CENTRES, KMEANS_MAX_ITER, KMEANS_TOL, REGIMES
 
 Centres = Sequence[tuple[float, float]]
+#: The centres of each number of regimes.
+Fits = Mapping[int, Centres]
 
 
 def _sq_distance(centre: tuple[float, float], x: str, y: str) -> Column:
@@ -138,9 +141,14 @@ def fit_regimes(
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    apart = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-    near = apart.argmin(axis=1)
-    return near, apart[np.arange(len(points)), near]
+    """Each point's nearest centre, ties going to the earlier one, and its
+    squared distance from there."""
+    near, least = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.inf)
+    for i, (cx, cy) in enumerate(centres):
+        apart = (points[:, 0] - cx) ** 2 + (points[:, 1] - cy) ** 2
+        near[apart < least] = i
+        least = np.minimum(apart, least)
+    return near, least
 
 
 def _split_widest(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -165,6 +173,63 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_it
     return centres
 
 
+def _added_up(df: DataFrame, x: str, y: str, fits: Fits, figures: Callable[[np.ndarray, np.ndarray, int], np.ndarray], width: int) -> dict[int, np.ndarray]:
+    """For every number ``k`` of regimes in ``fits`` the sum over all points of
+    ``figures(points, centres, k)``, which gives ``width`` sums for each regime.
+
+    Each task adds up its own points, so only a few rows of it are shuffled."""
+    names = [f"s{i}" for i in range(width)]
+    centres = {k: np.array(c, dtype=float) for k, c in fits.items()}
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((k, width)) for k in centres}
+        for batch in batches:
+            points = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            for k, c in centres.items():
+                sums[k] += figures(points, c, k)
+        keys = [pa.array([v for k in sums for v in vs(k)], pa.int32()) for vs in (lambda k: [k] * k, range)]
+        yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, np.concatenate(list(sums.values())).T)], names=["k", "c", *names])
+
+    parts = df.select(F.col(x).cast("double"), F.col(y).cast("double")).mapInArrow(add_up, "k int, c int, " + ", ".join(f"{n} double" for n in names))
+    out = {k: np.zeros((k, width)) for k in fits}
+    for k, c, *sums in parts.groupBy("k", "c").agg(*map(F.sum, names)).collect():
+        out[k][c] = sums
+    return out
+
+
+def regime_sums(df: DataFrame, fits: Fits, x: str = "velocity", y: str = "travel_time") -> dict[int, np.ndarray]:
+    """For every fit a row per regime: its number of points, the sums of their
+    ``x``, ``y`` and squared norms, and that of their squared distances from the
+    centre.  One pass over the points serves all fits."""
+
+    def figures(points: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
+        near, apart = _nearest(points, centres)
+        return np.stack([np.bincount(near, w, k) for w in (None, *points.T, (points**2).sum(axis=1), apart)], axis=1)
+
+    return _added_up(df, x, y, fits, figures, 5)
+
+
+def mean_silhouettes(df: DataFrame, fits: Fits, sums: dict[int, np.ndarray], x: str = "velocity", y: str = "travel_time") -> dict[int, float]:
+    """Mean silhouette of every fit under squared Euclidean distance, from its
+    :func:`regime_sums`, in one pass for all fits.  A point alone in its regime
+    scores 0."""
+
+    def figures(points: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
+        near, _ = _nearest(points, centres)
+        norm, own, other = (points**2).sum(axis=1), np.zeros(len(points)), np.full(len(points), np.inf)
+        for c, (n, sx, sy, q, _) in enumerate(sums[k]):
+            if n == 0:
+                continue
+            total, inside = n * norm - 2 * (points[:, 0] * sx + points[:, 1] * sy) + q, near == c
+            own[inside] = total[inside] / max(n - 1, 1)
+            other = np.where(inside, other, np.minimum(other, total / n))
+        most = np.maximum(own, other)
+        scored = (sums[k][near, 0] > 1) & (most > 0) & np.isfinite(most)
+        return np.bincount(near, np.where(scored, (other - own) / np.where(scored, most, 1), 0), k)[:, None]
+
+    return {k: float(s.sum() / sums[k][:, 0].sum()) for k, s in _added_up(df, x, y, fits, figures, 1).items()}
+
+
 def fit_regime_counts(
     df: DataFrame, fewest: int, most: int, max_iter: int = 1000, tol: float = 3e-3, x: str = "velocity", y: str = "travel_time"
 ) -> dict[int, list[tuple[float, float]]]:
@@ -175,8 +240,8 @@ def fit_regime_counts(
     The many rounds run on readings summed up by speed in steps of a
     ten-thousandth: some ten thousand sums, however long the history.  There each
     fit starts from the one before and splits its widest regime, so more regimes
-    don't fit worse.  A few rounds over all readings follow, each one aggregate
-    for all fits, until no centre moves by more than ``tol``.
+    don't fit worse.  A few rounds over all readings follow, each one pass for
+    all fits, until no centre moves by more than ``tol``.
     """
     step = F.round(F.log(x) * 10_000).alias("step")
     sums = np.array(df.groupBy(step).agg(F.avg(x), F.avg(y), F.count(F.lit(1))).drop("step").toPandas(), dtype=float)
@@ -188,20 +253,14 @@ def fit_regime_counts(
         if k >= fewest:
             fits[k] = [tuple(map(float, c)) for c in centres]
     moving = dict(fits)
-    rows = df.select(x, y).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(max_iter):
-            if not moving:
-                break
-            labels = F.array(*[F.struct(F.lit(k).alias("k"), nearest_centre(c, x, y).alias("c")) for k, c in moving.items()])
-            found = rows.select(x, y, F.explode(labels).alias("fit")).groupBy("fit.k", "fit.c").agg(F.avg(x).alias("mx"), F.avg(y).alias("my"))
-            means = {(r["k"], r["c"]): (r["mx"], r["my"]) for r in found.collect()}
-            for k, old in list(moving.items()):
-                fits[k] = moving[k] = [means.get((k, i), c) for i, c in enumerate(old)]
-                if all(abs(a - b) <= tol for m, c in zip(fits[k], old) for a, b in zip(m, c)):
-                    del moving[k]
-    finally:
-        rows.unpersist()
+    for _ in range(max_iter):
+        if not moving:
+            break
+        found = regime_sums(df, moving, x, y)
+        for k, old in list(moving.items()):
+            fits[k] = moving[k] = [(sx / n, sy / n) if n else c for (n, sx, sy, *_), c in zip(found[k].tolist(), old)]
+            if all(abs(a - b) <= tol for m, c in zip(fits[k], old) for a, b in zip(m, c)):
+                del moving[k]
     return {k: sorted(c) for k, c in fits.items()}
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.models import silhouette
-from roadlens.operators.regimes import fit_regime_counts, label_with_centres
+from roadlens.operators.regimes import fit_regime_counts, mean_silhouettes, regime_sums
 from roadlens.plans.common import materialize, readings
 
 #: Numbers of regimes that are compared.
@@ -20,30 +19,16 @@ def regime_count_study(spark: SparkSession, root: str) -> DataFrame:
     After the fits, two passes over the readings serve all numbers of regimes:
     one sums up each regime, the other scores every reading against those sums.
     """
-    speeds = readings(spark, root, ["velocity"], F.col("velocity") > 0)
-    points = materialize(speeds.select("velocity", (F.lit(300.0) / F.col("velocity")).alias("travel_time")), "regime_points")
+    speeds = materialize(readings(spark, root, ["velocity"], F.col("velocity") > 0).select("velocity"), "regime_speeds")
+    points = speeds.withColumn("travel_time", F.lit(300.0) / F.col("velocity"))
     fits = fit_regime_counts(points, FEWEST, MOST)
-    x, y = F.col("velocity"), F.col("travel_time")
-    labelled = points
-    for k, centres in fits.items():
-        near = label_with_centres(labelled, centres)
-        dx, dy = x - F.col("centre_velocity"), y - F.col("centre_time")
-        labelled = near.select(*labelled.columns, F.struct(F.lit(k).alias("k"), F.col("cluster_num").alias("c"), (dx * dx + dy * dy).alias("apart")).alias(f"fit_{k}"))
     columns = "k int, cluster_num int, centre_velocity double, centre_time double, readings long, cost double, silhouette double"
     if not fits:
         return spark.createDataFrame([], columns)
-    sums = (
-        labelled.select("velocity", "travel_time", F.explode(F.array(*[f"fit_{k}" for k in fits])).alias("fit"))
-        .groupBy("fit.k", "fit.c")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x + y * y).alias("q"), F.sum("fit.apart").alias("apart"))
-        .collect()
-    )
-    regimes = {k: {s["c"]: s for s in sums if s["k"] == k} for k in fits}
-    moments = {k: F.array(*[F.struct(*[F.lit(s[f]).alias(f) for f in ("c", "n", "sx", "sy", "q")]) for s in r.values()]) for k, r in regimes.items()}
-    scores = labelled.agg(*[F.avg(silhouette(m, F.col(f"fit_{k}.c"), x, y)).alias(str(k)) for k, m in moments.items()]).first()
-    total = sum(s["n"] for s in regimes[FEWEST].values())
+    sums = regime_sums(points, fits)
+    scores = mean_silhouettes(points, fits, sums)
     rows = [
-        (k, c, *map(float, centre), regimes[k][c]["n"], sum(s["apart"] for s in regimes[k].values()) / total, scores[str(k)])
+        (k, c, *map(float, centre), int(sums[k][c, 0]), float(sums[k][:, 4].sum() / sums[k][:, 0].sum()), scores[k])
         for k, centres in fits.items()
         for c, centre in enumerate(centres)
     ]

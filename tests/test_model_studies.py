@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from roadlens.operators.ranking import group_auc
+from roadlens.operators.regimes import mean_silhouettes, regime_sums
 from roadlens.plans import modeling, regime_study, reliability
 from roadlens.sources.tables import SENSOR_READINGS
 
@@ -79,3 +80,22 @@ def test_regime_counts_stop_at_the_distinct_speeds(spark, tmp_path):
     got = regime_study.regime_count_study(spark, _store(spark, tmp_path, rows)).collect()
     assert [(r["k"], r["cluster_num"]) for r in got] == [(2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
     assert [r["readings"] for r in got if r["k"] == 3] == [2, 1, 2] and got[-1]["cost"] == pytest.approx(0)
+
+
+def test_one_pass_adds_up_and_scores_all_fits(spark):
+    v = np.random.default_rng(3).uniform(5, 90, 300).round(2)
+    points = np.column_stack([v, 300 / v])
+    fits = {2: [(20.0, 15.0), (60.0, 5.0)], 3: [(10.0, 30.0), (40.0, 7.5), (89.0, 3.4)]}
+    df = spark.createDataFrame([tuple(map(float, p)) for p in points], "velocity double, travel_time double").repartition(7)
+    sums = regime_sums(df, fits)
+    scores = mean_silhouettes(df, fits, sums)
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    for k, centres in fits.items():
+        far = ((points[:, None] - np.array(centres)[None]) ** 2).sum(axis=2)
+        near = far.argmin(axis=1)
+        for c in range(k):
+            mine = near == c
+            assert sums[k][c] == pytest.approx([mine.sum(), *points[mine].sum(axis=0), (points[mine] ** 2).sum(), far[mine, c].sum()])
+        own = np.array([apart[i, near == c].sum() / ((near == c).sum() - 1) for i, c in enumerate(near)])
+        other = np.array([min(apart[i, near == o].mean() for o in range(k) if o != c) for i, c in enumerate(near)])
+        assert scores[k] == pytest.approx(((other - own) / np.maximum(own, other)).mean())
