@@ -82,3 +82,9 @@ def test_rows_of_a_very_common_value_are_not_gathered(spark):
     sizes = [r[0] for r in ranked.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(sizes) == 40_000 and max(sizes) < 10_000
     assert ranked.where("t = 5").select("percent_rank").distinct().collect()[0][0] == pytest.approx(2 / 39_999)
+
+
+def test_rows_are_shuffled_once_to_be_numbered(spark):
+    df = spark.range(500).selectExpr("id % 3 AS day", "id % 7 AS bucket", "id AS rid")
+    plan = ranking.gapless_row_number(df, ["day"], ["bucket", "rid"], "id", pieces=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
