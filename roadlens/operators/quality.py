@@ -7,6 +7,9 @@ table for inspection.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +39,13 @@ def with_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reasons", F.filter(F.array(*checks), lambda x: x.isNotNull()))
 
 
+def breaks_rule() -> Column:
+    """Whether a reading breaks any rule."""
+    return reduce(or_, [F.coalesce(broken, F.lit(True)) for _, broken in reading_rules()])
+
+
 def quarantine(df: DataFrame) -> DataFrame:
     """One row per ``(reading_id, reason)`` broken."""
     return with_reasons(df).select(
         "reading_id", F.explode("reasons").alias("reason"), "segment_id", "shard_name"
     )
-
-
-def passing(df: DataFrame) -> DataFrame:
-    """Readings that break no rule."""
-    return with_reasons(df).where(F.size("reasons") == 0).drop("reasons")

@@ -12,9 +12,13 @@ _COLUMNS = ["segment_id", "shard_name", "passed_at", "vehicle_type", "velocity",
 
 def split_readings(spark: SparkSession, root: str, quarantine_path: str, clean_path: str) -> tuple[DataFrame, DataFrame]:
     """Write quarantined ``(reading, reason)`` rows and rule-abiding readings
-    to their own Parquet tables; return both, read back."""
-    quality.quarantine(readings(spark, root, _COLUMNS).drop("bucket")).write.mode("overwrite").parquet(quarantine_path)
-    quality.passing(readings(spark, root, [*_COLUMNS, "received_at", "diagnostic"]).drop("bucket")).write.mode("overwrite").parquet(clean_path)
+    to their own Parquet tables; return both, read back.
+
+    Copies break the same rules, so readings are told apart before copies are
+    dropped, and each side only shuffles its own."""
+    broken = quality.breaks_rule()
+    quality.quarantine(readings(spark, root, _COLUMNS, broken).drop("bucket")).write.mode("overwrite").parquet(quarantine_path)
+    readings(spark, root, [*_COLUMNS, "received_at", "diagnostic"], ~broken).drop("bucket").write.mode("overwrite").parquet(clean_path)
     return spark.read.parquet(quarantine_path), spark.read.parquet(clean_path)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from roadlens.operators import quality as rules
 from roadlens.plans import catalog, incidents, quality
+from roadlens.plans.common import readings
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -45,3 +47,9 @@ def test_incident_delays_add_up(spark, sf001):
     got = incidents.incident_delay_cost(spark, sf001).agg({"delay_minutes": "sum"}).first()[0]
     once = f"WITH {incidents._DELAY_CTE} SELECT sum(travel_time - normal) FROM d"
     assert got == pytest.approx(duck(sf001).sql(once).fetchall()[0][0])
+
+
+def test_readings_are_told_apart_before_copies_are_dropped(spark, sf0001):
+    """Only readings that break a rule are shuffled to find their copies."""
+    broken = readings(spark, sf0001, ["segment_id", "shard_name", "passed_at", "vehicle_type", "velocity", "accident"], rules.breaks_rule())
+    assert rules.quarantine(broken).select("reading_id").distinct().count() == broken.count() > 0
