@@ -16,12 +16,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.rows import sample_rows
 from roadlens.plans.common import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Texts that the trees are trained on at most.
-TRAINING_ROWS = 20_000
 #: Precision that a threshold must reach on settled spans.
 PRECISION = 0.98
 
@@ -172,20 +169,27 @@ def _nested(lines: list[str]):
     return int(feature), float(threshold), left, _nested(lines)
 
 
-def learn_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", most_rows: int = TRAINING_ROWS) -> SpanModel:
-    """Train the trees on candidates that the checks settle, from at most
-    ``most_rows`` texts chosen by hash.  Without both wanted and
-    unwanted spans there is no model, and no span is added."""
-    sample = _with_candidates(_with_strict(sample_rows(docs.select(key, text), most_rows), text), text)
+def settled_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The candidates of all texts that the checks settle: kind number
+    (``order``), ``features``, ``label`` (1 if the check holds) and ``fold``.
+    Equal ones are one row with their number ``n``."""
     # Written before they are unfolded, or Spark would find them anew for each use.
-    sample = materialize(sample.select("__candidates"), "candidate_spans")
-    settled = materialize(sample.select(F.explode("__candidates").alias("c")).where("c.holds is not null").select("c.order", "c.features", F.col("c.holds").cast("double").alias("label"), F.pmod(F.xxhash64("c"), F.lit(4)).alias("fold")), "settled_spans")
+    found = materialize(_with_candidates(_with_strict(docs.select(text), text), text).select("__candidates"), "candidate_spans")
+    settled = found.select(F.explode("__candidates").alias("c")).where("c.holds is not null")
+    return settled.groupBy("c.order", "c.features", F.col("c.holds").cast("double").alias("label"), F.pmod(F.xxhash64("c"), F.lit(4)).alias("fold")).agg(F.count("*").alias("n"))
+
+
+def learn_spans(docs: DataFrame, text: str = "text") -> SpanModel:
+    """Train the trees on the candidates that the checks settle, in all texts:
+    three quarters fit the trees, the others set the thresholds.  Without both
+    wanted and unwanted spans there is no model, and no span is added."""
+    settled = materialize(settled_candidates(docs, text), "settled_spans")
     training = settled.where("fold > 0")
     if training.select("label").distinct().count() < 2:
         return SpanModel()
-    fitted = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(training.select(array_to_vector("features").alias("features"), "label"))
+    fitted = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7, weightCol="n").fit(training.select(array_to_vector("features").alias("features"), "label", F.col("n").cast("double").alias("n")))
     model = SpanModel([_nested(t.toDebugString.splitlines()[1:]) for t in fitted.trees], list(fitted.treeWeights))
-    held_out = settled.where("fold = 0").groupBy("order", F.round(model.probability(F.col("features")), 2).alias("p")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    held_out = settled.where("fold = 0").groupBy("order", F.round(model.probability(F.col("features")), 2).alias("p")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     return SpanModel(model.trees, model.weights, _thresholds([tuple(r) for r in held_out.collect()]))
 
 

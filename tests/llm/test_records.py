@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.llm import vector_search
-from roadlens.llm.personal_data import KINDS, SpanModel, learn_spans, named_spans, redacted, with_personal_data
+from roadlens.llm.personal_data import KINDS, SpanModel, learn_spans, named_spans, redacted, settled_candidates, with_personal_data
 from roadlens.llm.preference import preference_records, preference_turns
 from roadlens.llm.rows import sample_rows
 from roadlens.llm.url_filter import Rule, judge_urls
@@ -68,6 +68,13 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     assert vector_search.top_matches(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_spans_are_learned_from_every_text(spark):
+    # Made-up addresses, one in each of more texts than a small training set would hold.
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('write to user', id, '@mail.example') AS text")
+    found = settled_candidates(docs).groupBy("order", "label").agg(F.sum("n")).collect()
+    assert [tuple(r) for r in found] == [(0, 1.0, 25_000)]
+
+
 def test_base_spans_and_redaction(spark):
     # Made-up addresses and numbers.
     texts = [
