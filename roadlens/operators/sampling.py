@@ -33,6 +33,9 @@ VOLUME_ATTEMPTS = 64
 # Vehicles per generated chunk when expanding bucket volumes into rows, so a
 # very busy bucket is spread over many tasks.
 EXPANSION_CHUNK = 1 << 16
+# Vehicles that one task expands, about.  Writing a forecast sorts a task's rows
+# by folder, so a task that grew with the forecast would spill to disk.
+VEHICLES_PER_TASK = 200_000
 
 
 def forecast_cells(segments: DataFrame, start: str = FORECAST_START, days: int = FORECAST_DAYS) -> DataFrame:
@@ -108,7 +111,16 @@ def sample_volume(cells: DataFrame, profile: DataFrame, seed: int, keys: Sequenc
     ).drop("_m", "_s")
 
 
-def expand_vehicle_rows(volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra: Sequence[str] = ()) -> DataFrame:
+def expansion_tasks(volumes: DataFrame, each: int = VEHICLES_PER_TASK) -> int:
+    """Number of tasks for :func:`expand_vehicle_rows` that each get about
+    ``each`` vehicles, and at least the session's number of shuffle partitions."""
+    vehicles = volumes.agg(F.sum("volume")).first()[0] or 0
+    return max(int(volumes.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-vehicles // each))
+
+
+def expand_vehicle_rows(
+    volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """One row per vehicle from per-bucket counts (``segment_id,
     forecast_day, bucket, volume``).
 
@@ -118,7 +130,8 @@ def expand_vehicle_rows(volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra:
     ``chunk`` vehicles and the chunks range-partitioned by time before
     expansion, so a bucket holding a large share of all vehicles is expanded
     by many tasks, and each task covers few days (few output folders when
-    the rows are written per day).
+    the rows are written per day).  ``tasks`` is their number (default: the
+    session's shuffle partitions).
     """
     extra = list(extra)
     day = Window.partitionBy("segment_id", "forecast_day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,7 +139,7 @@ def expand_vehicle_rows(volumes: DataFrame, chunk: int = EXPANSION_CHUNK, extra:
     chunks = counted.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("volume") - 1) / F.lit(chunk)).cast("long")))
     )
-    n = int(volumes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = tasks or int(volumes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartitionByRange(n, "forecast_day", "bucket", "segment_id", "_chunk")
     lo = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk), F.col("volume"))
@@ -163,16 +176,23 @@ def sample_cluster(
     group: Sequence[str] = ("segment_id", "slot"),
     name: str = "drawn_cluster",
     fallback: Column | None = None,
+    regimes: int | None = None,
 ) -> DataFrame:
     """Draw each row's regime from its group's shares: the first regime whose
     cumulative bound exceeds a keyed uniform.  A row whose group has no
     profile uses ``fallback`` bounds (a column of the same shape) when
-    given, else gets null; a regime with share 0 is never drawn."""
+    given, else gets null; a regime with share 0 is never drawn.  If the most
+    regimes that any group has are known (``regimes``), Spark compiles the
+    comparisons with the bounds."""
     u = keyed_uniform(seed, "regime", *keys)
     joined = rows.join(bounds, list(group), "left").withColumn("_u", u)
     if fallback is not None:
         joined = joined.withColumn("_bounds", F.coalesce(F.col("_bounds"), fallback))
-    pick = F.filter("_bounds", lambda b: F.col("_u") < b["hi"])[0]["c"]
+    if regimes:
+        bound = [F.get("_bounds", F.lit(i)) for i in range(regimes)]
+        pick = F.coalesce(*[F.when(F.col("_u") < b["hi"], b["c"]) for b in bound])
+    else:
+        pick = F.filter("_bounds", lambda b: F.col("_u") < b["hi"])[0]["c"]
     return joined.withColumn(name, pick.cast("int")).drop("_bounds", "_u")
 
 

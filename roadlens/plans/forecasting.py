@@ -181,7 +181,7 @@ def project_forecast(
     regime_profile = spark.read.parquet(f"{out}/regime_profile")
     cells = sampling.forecast_cells(volume_profile.select("segment_id").distinct(), start, days)
     volumes = sampling.sample_volume(cells, volume_profile, seed)
-    vehicles = sampling.expand_vehicle_rows(volumes).withColumn("slot", (F.hour("bucket") * 4 + F.floor(F.minute("bucket") / 15)).cast("int"))
+    vehicles = sampling.expand_vehicle_rows(volumes, tasks=sampling.expansion_tasks(volumes)).withColumn("slot", (F.hour("bucket") * 4 + F.floor(F.minute("bucket") / 15)).cast("int"))
     # Regime shares and travel-time profiles come from the segment's slot; a
     # segment-slot with no usable history falls back to the slot pooled over
     # all segments, then to the whole history (three regimes, inlined).
@@ -196,7 +196,7 @@ def project_forecast(
     vehicles = vehicles.join(cdf_slot, ["slot"], "left")
     fallback = F.coalesce(F.col("_slot_bounds"), F.array(*overall_bounds)) if overall_bounds else F.col("_slot_bounds")
     vehicles = sampling.sample_cluster(
-        vehicles, cdf, seed, ["segment_id", "forecast_day", "id"], name="cluster_num", fallback=fallback
+        vehicles, cdf, seed, ["segment_id", "forecast_day", "id"], name="cluster_num", fallback=fallback, regimes=len(overall)
     ).drop("_slot_bounds")
     key = [F.col("segment_id"), F.col("forecast_day"), F.col("id")]
     vehicles = vehicles.withColumns(
@@ -231,9 +231,11 @@ def project_forecast(
         .withColumn("_s", F.when(F.col("_use_segment"), F.col("_s")).otherwise(F.coalesce("_ss", by_regime(overall_s))))
         .drop("_ms", "_ss", "_use_segment")
     )
-    names = sampling.scenario_names(scenarios)
-    mult = scenario_multipliers(scenarios)
-    rows = _with_multiplier(sampling.fan_out_scenarios(vehicles, names), mult)
+    # Each vehicle looks up the multipliers of all scenarios at once.
+    rule = F.struct("scenario", F.coalesce("multiplier", F.lit(1.0)).alias("multiplier"))
+    rules = scenario_multipliers(scenarios).groupBy("slot", "cluster_num").agg(F.collect_list(rule).alias("_rules"))
+    unchanged = F.array(*[F.struct(F.lit(n).alias("scenario"), F.lit(1.0).alias("multiplier")) for n in sampling.scenario_names(scenarios)])
+    rows = vehicles.join(F.broadcast(rules), ["slot", "cluster_num"], "left").select(*vehicles.columns, F.inline(F.coalesce("_rules", unchanged)))
 
     m, s = params.get("slow_log_mean"), params.get("slow_log_stddev")
     if m is None or s is None:
@@ -262,11 +264,13 @@ def project_forecast(
 
 def write_forecast(forecast: DataFrame, path: str) -> None:
     """Write one folder per scenario and day; dynamic partition overwrite
-    replaces exactly the (scenario, day) folders being written."""
+    replaces exactly the (scenario, day) folders being written.  Ids rise by one
+    from row to row, so they are stored as differences."""
     (
         forecast.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scenario", "forecast_day")
+        .options(**{"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#id": "false"})
         .parquet(path)
     )
 

@@ -87,10 +87,10 @@ def usable(spark: SparkSession, root: str, extra=()) -> DataFrame:
     ).withColumns({"interval_cos": cyclic_cos("slot"), "interval_sin": cyclic_sin("slot")})
 
 
-def model_features(df: DataFrame) -> DataFrame:
-    """Add the velocity models' inputs: bucket volume among usable readings,
-    weekday as 0/1, fourth roots."""
-    return with_bucket_volume(df, ["segment_id", "bucket"], "count").withColumns(
+def model_features(df: DataFrame, volumes: DataFrame | None = None) -> DataFrame:
+    """Add the velocity models' inputs: bucket volume among usable readings
+    (``volumes``, if known already), weekday as 0/1, fourth roots."""
+    return with_bucket_volume(df, ["segment_id", "bucket"], "count", volumes).withColumns(
         {
             "weekday": weekday_flag("bucket").cast("int"),
             "root4_travel_time": root4("travel_time"),
@@ -497,34 +497,44 @@ def model_metrics_table(spark: SparkSession, root: str) -> DataFrame:
     return metrics_rows(spark, sil, cls, error_metrics(predict_velocity(inputs, t)))
 
 
+def labelled_history(spark: SparkSession, params: dict) -> DataFrame:
+    """Usable readings of a fitted history with their regime and their part in
+    fitting.  All of it follows from the speed, the bucket and the id, so it is
+    worked out from the written readings whenever it is needed."""
+    out = params["out_root"]
+    u = spark.read.parquet(f"{out}/readings").where(F.col("velocity") > 0).withColumns(
+        {"travel_time": F.lit(300.0) / F.col("velocity"), "slot": slot_of("bucket")}
+    ).withColumns({"interval_cos": cyclic_cos("slot"), "interval_sin": cyclic_sin("slot")})
+    return label_with_centres(u, params["centres"]).withColumn("split", split_column())
+
+
 def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:
     """Fit regimes, the accident-risk classifier and the two-segment velocity
     model on the history, write the profiles the forecast draws from and the
     model-quality table under ``out_root``, and return the fitted
     parameters.
 
-    Readings are deduplicated once and written; the labelled feature table is
-    written once too.  Every fit and profile scans those files, so passes
-    are cheap and a lost executor re-reads files instead of recomputing.
+    Readings are deduplicated once and written, and so are the volumes of their
+    buckets.  Every fit and profile scans those files, so no pass shuffles
+    readings and a lost executor re-reads files instead of recomputing.
     """
     out_root = out_root.rstrip("/")
     readings(spark, root, ["segment_id", "shard_name", "velocity", "accident"]).write.mode("overwrite").parquet(f"{out_root}/readings")
     once = spark.read.parquet(f"{out_root}/readings")
-    u = once.where(F.col("velocity") > 0).withColumns(
-        {"travel_time": F.lit(300.0) / F.col("velocity"), "slot": slot_of("bucket")}
-    ).withColumns({"interval_cos": cyclic_cos("slot"), "interval_sin": cyclic_sin("slot")})
-
-    centres = fit_regimes(u.select("velocity", "travel_time"))
-    labelled = label_with_centres(u, centres)
-    feats = model_features(labelled).withColumn("split", split_column())
-    feats.write.mode("overwrite").parquet(f"{out_root}/features")
-    feats = spark.read.parquet(f"{out_root}/features")
+    once.groupBy("segment_id", "bucket").agg(F.count(F.lit(1)).alias("v"), profiles.count_if(F.col("velocity") > 0).alias("usable")).write.mode(
+        "overwrite"
+    ).parquet(f"{out_root}/bucket_volumes")
+    centres = fit_regimes(once.where(F.col("velocity") > 0).select("velocity", (F.lit(300.0) / F.col("velocity")).alias("travel_time")))
+    feats = labelled_history(spark, {"out_root": out_root, "centres": centres})
+    volumes = spark.read.parquet(f"{out_root}/bucket_volumes")
+    usable_volumes = volumes.select("segment_id", "bucket", F.col("usable").alias("count"))
 
     threshold, _ = rank_threshold(feats.select("travel_time"), "travel_time", THRESHOLD_RANK)
     train = feats.where(F.col("split") == "train")
-    test = feats.where(F.col("split") == "test")
-    primary, _ = fit_primary(train, threshold)
-    secondary, _ = fit_secondary(train, threshold)
+    test = model_features(feats.where(F.col("split") == "test"), usable_volumes)
+    inputs = model_features(train, usable_volumes)
+    primary, _ = fit_primary(inputs, threshold)
+    secondary, _ = fit_secondary(inputs, threshold)
     risk = fit_risk_model(train.where(F.col("interval_cos").isNotNull()))
 
     sil = silhouette_by_group(feats.withColumn("_all", F.lit(1)), ["_all"]).first()["silhouette"]
@@ -533,9 +543,8 @@ def fit_history_models(spark: SparkSession, root: str, out_root: str) -> dict:
     metrics = metrics_rows(spark, sil, confusion_metrics(scored), error_metrics(predicted))
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/model_metrics")
 
-    profiles.volume_distribution(once.where(F.col("bucket").isNotNull()), ["segment_id"]).write.mode("overwrite").parquet(
-        f"{out_root}/volume_profile"
-    )
+    buckets = volumes.where(F.col("bucket").isNotNull()).withColumn("slot", slot_of("bucket"))
+    profiles.volume_profile(buckets, ["segment_id"]).write.mode("overwrite").parquet(f"{out_root}/volume_profile")
     profiles.regime_slot_shares(feats, ["segment_id", "slot"], share_name="share").write.mode("overwrite").parquet(
         f"{out_root}/regime_profile"
     )

@@ -154,3 +154,24 @@ def test_forecast_summaries_are_consistent(spark, sf001):
     times = out.where(F.col("scenario") == "no_solution").groupBy("cluster_num").agg(F.avg("travel_time").alias("t")).collect()
     ordered = [r["t"] for r in sorted(times, key=lambda r: r["cluster_num"])]
     assert ordered == sorted(ordered, reverse=True)
+
+
+def test_no_task_expands_much_more_vehicles_than_others(spark):
+    cells = sampling.forecast_cells(spark.range(3).withColumnRenamed("id", "segment_id"), days=2)
+    volumes = cells.select("segment_id", "forecast_day", "bucket", F.lit(20).cast("long").alias("volume"))
+    total = 3 * 2 * 96 * 20
+    assert sampling.expansion_tasks(volumes) == 8
+    tasks = sampling.expansion_tasks(volumes, each=500)
+    assert tasks == -(-total // 500)
+    rows = sampling.expand_vehicle_rows(volumes, tasks=tasks)
+    sizes = [r["count"] for r in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()]
+    assert sum(sizes) == total and max(sizes) <= 1000
+
+
+def test_fitting_the_history_writes_its_readings_once(spark, sf0001, tmp_path):
+    from roadlens.plans.modeling import fit_history_models
+
+    fit_history_models(spark, sf0001, str(tmp_path))
+    readings = spark.read.parquet(f"{sf0001}/sensor_readings.parquet").select("reading_id").distinct().count()
+    tables = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
+    assert sum("velocity" in t.columns and t.count() >= readings * 0.9 for t in tables) == 1
