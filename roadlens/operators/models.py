@@ -195,26 +195,6 @@ def predicted_velocity(root: Column) -> Column:
     return fourth_power(root)
 
 
-def silhouette(moments: Column, cluster: Column, x: Column, y: Column) -> Column:
-    """A point's silhouette from its group's ``moments``: an array with one
-    struct per cluster ``c`` of its number of points ``n``, their sums ``sx``
-    and ``sy``, and the sum ``q`` of their squared norms."""
-    norm = x * x + y * y
-
-    def mean_d(m):
-        return norm - F.lit(2.0) * (x * m["sx"] + y * m["sy"]) / m["n"] + m["q"] / m["n"]
-
-    own = F.filter(moments, lambda m: m["c"] == cluster)[0]
-    a = (own["n"] * norm - F.lit(2.0) * (x * own["sx"] + y * own["sy"]) + own["q"]) / (own["n"] - F.lit(1))
-    b = F.array_min(F.transform(F.filter(moments, lambda m: m["c"] != cluster), mean_d))
-    return (
-        F.when(own["n"] <= 1, F.lit(0.0))
-        .when(F.greatest(a, b) <= 0, F.lit(0.0))
-        .when(a == b, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-
-
 def silhouette_by_group(
     df: DataFrame,
     group: Sequence[str] = ("scenario",),
@@ -229,7 +209,7 @@ def silhouette_by_group(
     and ``Q_B`` the sum of their squared norms; the mean to the rest of its
     own cluster A is ``(n_A |p|^2 - 2 p.S_A + Q_A) / (n_A - 1)``.  So each
     point only needs its group's per-cluster moments: a small table (groups x
-    clusters rows, size-checked) broadcast to the points.  A point alone in
+    clusters rows) broadcast to the points.  A point alone in
     its cluster scores 0; a group with one cluster gets null.
     """
     group = list(group)
@@ -240,11 +220,28 @@ def silhouette_by_group(
         F.sum("_y").alias("sy"),
         F.sum(F.col("_x") * F.col("_x") + F.col("_y") * F.col("_y")).alias("q"),
     )
-    per_group = moments.groupBy(*group).agg(
-        F.collect_list(F.struct(F.col("_c").alias("c"), "n", "sx", "sy", "q")).alias("cl")
+    found = moments.collect()
+    clusters = sorted({r["_c"] for r in found} - {None})
+    if not clusters:
+        return pts.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("double").alias("silhouette"))
+    # One row per group with columns for each cluster, so that points meet their
+    # group's clusters in short compiled expressions: the cluster's mean point
+    # (doubled), its mean squared norm, and what its mean distance is multiplied by
+    # when a point doesn't count itself (-1 for a lone point).
+    n = F.col("n")
+    figures = {"mx": 2 * F.col("sx") / n, "my": 2 * F.col("sy") / n, "mq": F.col("q") / n, "own": F.when(n > 1, n / F.nullif(n - 1, F.lit(0))).otherwise(-1.0)}
+    per_group = df.sparkSession.createDataFrame(found, moments.schema).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_k"),
+        *[F.max(F.when(F.col("_c") == F.lit(c), v)).alias(f"_{name}{i}") for i, c in enumerate(clusters) for name, v in figures.items()],
     )
-    joined = pts.join(per_group, group, "inner")
-    scored = joined.withColumn("_s", silhouette(F.col("cl"), F.col("_c"), F.col("_x"), F.col("_y"))).withColumn("_k", F.size("cl"))
+    x, y, numbered = F.col("_x"), F.col("_y"), list(enumerate(clusters))
+    apart = {f"_d{i}": x * x + y * y - x * F.col(f"_mx{i}") - y * F.col(f"_my{i}") + F.col(f"_mq{i}") for i, _ in numbered}
+    of_own = lambda name: F.coalesce(*[F.when(F.col("_c") == F.lit(c), F.col(f"{name}{i}")) for i, c in numbered])
+    others = [F.when(F.col("_c") != F.lit(c), F.col(f"_d{i}")) for i, c in numbered]
+    joined = pts.join(F.broadcast(per_group), group, "inner").withColumns(apart)
+    sides = joined.select(*group, "_k", of_own("_own").alias("_own"), of_own("_d").alias("_a"), F.least(*others, F.lit(None).cast("double")).alias("_b"))
+    most = sides.withColumn("_a", F.col("_a") * F.col("_own")).withColumn("_most", F.greatest("_a", "_b"))
+    scored = most.withColumn("_s", F.when((F.col("_own") < 0) | (F.col("_most") <= 0), F.lit(0.0)).otherwise((F.col("_b") - F.col("_a")) / F.col("_most")))
     return scored.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
         F.when(F.max("_k") > 1, F.avg("_s")).alias("silhouette"),

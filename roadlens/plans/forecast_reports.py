@@ -395,15 +395,17 @@ SUMMARY_SCHEMAS = {
 def bucket_parts(f: DataFrame) -> DataFrame:
     """The finest table of a forecast: per scenario, segment, bucket and regime
     the mergeable statistics of its vehicles, those with both velocity and
-    travel time apart from others.  ``accidents`` lists the velocities of the few
-    vehicles in accidents."""
+    travel time apart from others.  The few vehicles in accidents are parts of
+    their own for each ``accident_velocity``.  Lists of them would make Spark sort
+    all rows; so it only adds them up."""
     both = F.col("velocity").isNotNull() & F.col("travel_time").isNotNull()
-    return f.groupBy("scenario", "segment_id", "bucket", "slot", "cluster_num", both.alias("complete")).agg(
+    accident = F.coalesce(F.col("accident") == 1, F.lit(False))
+    keys = [both.alias("complete"), accident.alias("accident"), F.when(accident, F.col("velocity")).alias("accident_velocity")]
+    return f.groupBy("scenario", "segment_id", "bucket", "slot", "cluster_num", *keys).agg(
         F.count(F.lit(1)).alias("n"),
         profiles.count_if(F.col("velocity") >= SPEEDER_MPH).alias("speeders"),
         *moments("velocity"),
         *moments("travel_time"),
-        F.collect_list(F.when(F.col("accident") == 1, F.struct("velocity"))).alias("accidents"),
     )
 
 
@@ -412,16 +414,20 @@ def summary_results(f: DataFrame) -> dict[str, DataFrame]:
 
     The forecast is read once, into its :func:`bucket_parts`; all result sets
     are merged from these."""
-    parts = materialize(bucket_parts(f), "bucket_parts")
+    return merged_results(materialize(bucket_parts(f), "bucket_parts"))
+
+
+def merged_results(parts: DataFrame) -> dict[str, DataFrame]:
+    """The :func:`summary_results` of a forecast from its :func:`bucket_parts`."""
     regimes = parts.where(F.col("cluster_num").isNotNull()).withColumnRenamed("slot", "interval_index")
     both, rows = {"velocity": "vel", "travel_time": "time"}, F.sum("n").alias("count")
     return {
         "time_distribution": merge_moments(regimes.where("complete"), ["scenario", "segment_id", "interval_index", "cluster_num"], both, rows),
         "cluster_summary": merge_moments(regimes, ["scenario", "segment_id", "cluster_num"], both, rows, F.sum("speeders").alias("speeders_count")),
         "cluster_frequencies": regimes.groupBy("scenario", "segment_id", "cluster_num", "interval_index").agg(F.sum("n").alias("frequency")),
-        "accidents_details": parts.select("scenario", "segment_id", F.col("bucket").alias("datetime"), "cluster_num", F.inline("accidents")).select(
-            "scenario", "segment_id", "datetime", "velocity", "cluster_num"
-        ),
+        "accidents_details": parts.where("accident")
+        .withColumn("_each", F.explode(F.sequence(F.lit(1), F.col("n"))))
+        .select("scenario", "segment_id", F.col("bucket").alias("datetime"), F.col("accident_velocity").alias("velocity"), "cluster_num"),
         "volume_distribution": profiles.volume_profile(
             parts.where(F.col("bucket").isNotNull()).groupBy("scenario", "segment_id", "bucket", "slot").agg(F.sum("n").alias("v")), ["scenario", "segment_id"]
         ),

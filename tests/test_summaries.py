@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.operators.models import silhouette_by_group
 from roadlens.operators.moments import merge_moments, moments
 from roadlens.operators.profiles import eight_stats
 from roadlens.operators.regimes import fit_regimes, nearest_centre
-from roadlens.plans.forecast_reports import export_summaries, read_summary
+from roadlens.plans.forecast_reports import bucket_parts, export_summaries, read_summary
 
 
 def test_merged_statistics_equal_those_of_all_rows(spark):
@@ -67,3 +68,18 @@ def test_no_regime_is_empty(spark, low, high, distinct):
         assert len(own) == min(3, distinct)
         assert all(r["v"] == pytest.approx(centres[r["c"]][0], rel=1e-3) for r in own)
     assert len(found) == 1
+
+
+def test_a_forecast_is_added_up_without_sorting_its_vehicles(spark, forecast, capsys):
+    bucket_parts(forecast).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan
+    assert "ObjectHashAggregate" not in plan and "Sort" not in plan
+
+
+def test_silhouettes_are_compiled(spark, forecast, capsys):
+    rows = forecast.where("cluster_num is not null")
+    scored = silhouette_by_group(rows, ["scenario"])
+    scored.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert {r["scenario"]: r["rows"] for r in scored.collect()} == {r["scenario"]: r["count"] for r in rows.groupBy("scenario").count().collect()}
